@@ -8,12 +8,19 @@ NASDAQ, top 37 over six months with a minimum price of 2.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions import keys
 from marketlake.operators.graph import walk_to_root
-from marketlake.plans import reconcile, report, summary
+from marketlake.operators.ids import assign_ids, max_id
+from marketlake.operators.upsert import BAR_COLS, MEASURES, Audit, upsert_bars
+from marketlake.plans import catalog, loads, reconcile, report, summary
+from marketlake.session import work_root
 from marketlake.sources.tables import Tables
+from marketlake.sources.warehouse import Warehouse
 
 # Standard gainers report: exchange, rows, look-back unit and length, minimum price.
 REPORT_EXCHANGE = "NASDAQ"
@@ -170,3 +177,255 @@ def approx_tickers_per_exchange_job(spark: SparkSession, root: str) -> DataFrame
 
 def source_lineage_tree_job(spark: SparkSession, root: str) -> DataFrame:
     return walk_to_root(_t(spark, root).feed_sources, "source_id", "parent_id", "name")
+
+
+# ---------------------------------------------------------------- catalog
+
+def path_parts_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.path_parts(_t(spark, root).file_log)
+
+
+def map_files_to_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.map_files_to_exchanges(t.file_log, t.exchange_dim)
+
+
+def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.check_constraints(t.feed_sources, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history)
+
+
+def normalize_tickers_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.normalize_tickers(_t(spark, root).eod_stage)
+
+
+def assign_surrogate_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ids the daily batch's unseen tickers would get, in order of first appearance."""
+    t = _t(spark, root)
+    staged = (t.eod_stage.select(keys.ticker_or_null("ticker").alias("ticker"), "row_seq")
+              .where(F.col("ticker").isNotNull())
+              .join(t.symbol_dim.select(keys.key("ticker").alias("ticker")).distinct(), "ticker", "left_anti")
+              .groupBy("ticker").agg(F.min("row_seq").alias("first_row_seq")))
+    return assign_ids(staged, ["first_row_seq"], "symbol_id", max_id(t.symbol_dim, "symbol_id"))
+
+
+def retag_etf_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.retag_etf_rows(t.ticker_stage, t.file_log).select("row_seq", "old_source_id", "source_id")
+
+
+def retag_etf_files_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    files = catalog.retag_etf_files(t.file_log)
+    wh = Warehouse(spark, work_root(spark, "retag_etf_files"))
+    wh.publish({"file_log": files})
+    return wh.read("file_log").select("file_id", "path", "source_id")
+
+
+def pending_files_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.pending_files(t.landed_files, t.file_log)
+
+
+def route_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.route_files(_t(spark, root).landed_files)
+
+
+def backfill_symbol_source_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    symbols = loads.backfill_symbol_source(t.symbol_dim, t.manual_stage)
+    wh = Warehouse(spark, work_root(spark, "backfill_symbol_source"))
+    wh.publish({"symbol_dim": symbols})
+    return wh.read("symbol_dim").select("symbol_id", "ticker", "source_id")
+
+
+# ---------------------------------------------------------------- loads
+
+# Audit stamp of the registered loads; fixed so that reruns are reproducible.
+LOAD_AUDIT = Audit("loader", datetime(2027, 1, 2))
+BAR_OUT = list(BAR_COLS)
+
+
+def _eod_rows(t: Tables) -> DataFrame:
+    return loads.eod_rows(t.eod_stage, t.file_log, t.exchange_dim)
+
+
+def discover_eod_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.discover_eod_symbols(_eod_rows(t), t.symbol_dim)
+
+
+def _eod_winners_on_stored_symbols(t: Tables) -> DataFrame:
+    return loads.winners(loads.resolve_eod_rows(_eod_rows(t), t.symbol_dim))
+
+
+def update_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = upsert_bars(t.bar_history, _eod_winners_on_stored_symbols(t), t.file_log, ["file_id", *MEASURES],
+                      LOAD_AUDIT, require_change=True, insert=False)
+    return res.bars.select(*BAR_OUT)
+
+
+def insert_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = upsert_bars(t.bar_history, _eod_winners_on_stored_symbols(t), t.file_log, ["file_id", *MEASURES],
+                      LOAD_AUDIT, require_change=True)
+    return res.inserted.select(*BAR_OUT)
+
+
+def eod_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    rows = _eod_rows(t)
+    found = loads.discover_eod_symbols(rows, t.symbol_dim).select("ticker", "exchange_id")
+    symbols = t.symbol_dim.select("ticker", "exchange_id").unionByName(found)
+    return loads.eod_rejects(rows, symbols)
+
+
+def locked_bar_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.locked_bar_conflicts(_eod_winners_on_stored_symbols(t), t.bar_history, t.file_log)
+
+
+def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables,
+                  check: bool = False) -> Warehouse:
+    if check:
+        violations = catalog.check_load(t.feed_sources, result.files or t.file_log, t.exchange_dim,
+                                        result.symbols, result.new_symbols, result.inserted)
+        catalog.raise_on_violations(violations)
+    wh = Warehouse(spark, work_root(spark, purpose))
+    tables = {"symbol_dim": result.symbols}
+    if result.files is not None:
+        tables["file_log"] = result.files
+    wh.publish(tables, bars=result.bars)
+    return wh
+
+
+def _eod_load(t: Tables, stage: DataFrame | None = None) -> loads.BarLoad:
+    return loads.load_eod_bars(t.eod_stage if stage is None else stage, t.file_log, t.exchange_dim,
+                               t.symbol_dim, t.bar_history, LOAD_AUDIT)
+
+
+def load_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    wh = _publish_load(spark, "load_eod_bars", _eod_load(t), t, check=True)
+    return wh.read("bar_history").select(*BAR_OUT)
+
+
+def load_eod_bars_by_ticker_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = loads.load_eod_bars_by_ticker(t.eod_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT)
+    return _publish_load(spark, "load_eod_bars_by_ticker", res, t).read("bar_history").select(*BAR_OUT)
+
+
+def load_ticker_files_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = loads.load_ticker_files(t.ticker_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT)
+    return _publish_load(spark, "load_ticker_files", res, t).read("bar_history").select(*BAR_OUT)
+
+
+def load_crypto_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = loads.load_crypto_bars(t.crypto_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT)
+    return _publish_load(spark, "load_crypto_bars", res, t).read("bar_history").select(*BAR_OUT)
+
+
+def update_crypto_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = loads.load_crypto_bars(t.crypto_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT,
+                                 add_symbol=False, insert=False)
+    return res.bars.select(*BAR_OUT)
+
+
+def insert_crypto_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = loads.load_crypto_bars(t.crypto_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT,
+                                 add_symbol=False)
+    return res.inserted.select(*BAR_OUT)
+
+
+def ensure_crypto_symbol_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.ensure_crypto_symbol(t.crypto_stage, t.symbol_dim)
+
+
+def discover_file_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.discover_file_symbols(loads.ticker_rows(t.ticker_stage, t.file_log), t.symbol_dim)
+
+
+def _ticker_winners(t: Tables) -> DataFrame:
+    return loads.winners(loads.resolve_by_ticker(loads.ticker_rows(t.ticker_stage, t.file_log), t.symbol_dim))
+
+
+def update_ticker_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = upsert_bars(t.bar_history, _ticker_winners(t), t.file_log, ["file_id", *MEASURES], LOAD_AUDIT,
+                      require_change=False, insert=False)
+    return res.bars.select(*BAR_OUT)
+
+
+def insert_ticker_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    res = upsert_bars(t.bar_history, _ticker_winners(t), t.file_log, ["file_id", *MEASURES], LOAD_AUDIT,
+                      require_change=False)
+    return res.inserted.select(*BAR_OUT)
+
+
+def resolve_listing_exchange_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.listing_rows(t.listing_stage, t.file_log, t.exchange_dim).select("row_seq", "folder", "exchange_id")
+
+
+def rename_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.rename_symbols(loads.listing_rows(t.listing_stage, t.file_log, t.exchange_dim), t.symbol_dim)
+
+
+def insert_listed_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    rows = loads.listing_rows(t.listing_stage, t.file_log, t.exchange_dim)
+    return loads.insert_listed_symbols(rows, t.symbol_dim).drop("row_seq")
+
+
+def load_symbol_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    symbols, _ = loads.load_symbol_listings(t.listing_stage, t.file_log, t.exchange_dim, t.symbol_dim, LOAD_AUDIT)
+    wh = Warehouse(spark, work_root(spark, "load_symbol_listings"))
+    wh.publish({"symbol_dim": symbols})
+    return wh.read("symbol_dim").select(*loads.SYMBOL_COLS)
+
+
+def update_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.update_exchanges(t.exchange_stage, t.file_log, t.exchange_dim)
+
+
+def insert_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.insert_exchanges(t.exchange_stage, t.exchange_dim).drop("row_seq")
+
+
+def load_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    exchanges = loads.load_exchanges(t.exchange_stage, t.file_log, t.exchange_dim, LOAD_AUDIT)
+    wh = Warehouse(spark, work_root(spark, "load_exchanges"))
+    wh.publish({"exchange_dim": exchanges})
+    return wh.read("exchange_dim").select(*loads.EXCHANGE_COLS)
+
+
+def update_manual_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.update_manual_symbols(t.manual_stage, t.file_log, t.exchange_dim, t.symbol_dim)
+
+
+def insert_manual_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loads.insert_manual_symbols(t.manual_stage, t.file_log, t.exchange_dim, t.symbol_dim).drop("row_seq")
+
+
+def load_manual_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    symbols, _ = loads.load_manual_symbols(t.manual_stage, t.file_log, t.exchange_dim, t.symbol_dim, LOAD_AUDIT)
+    wh = Warehouse(spark, work_root(spark, "load_manual_symbols"))
+    wh.publish({"symbol_dim": symbols})
+    return wh.read("symbol_dim").select(*loads.SYMBOL_COLS)
