@@ -17,7 +17,7 @@ from marketlake.functions import keys
 from marketlake.operators.graph import walk_to_root
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.upsert import BAR_COLS, MEASURES, Audit, upsert_bars
-from marketlake.plans import catalog, loads, reconcile, report, summary
+from marketlake.plans import catalog, loads, reconcile, report, runs, summary
 from marketlake.session import work_root
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import Warehouse
@@ -429,3 +429,58 @@ def load_manual_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, work_root(spark, "load_manual_symbols"))
     wh.publish({"symbol_dim": symbols})
     return wh.read("symbol_dim").select(*loads.SYMBOL_COLS)
+
+
+# ---------------------------------------------------------------- publish and restartable runs
+
+def publish_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bars written to a year-partitioned, versioned table and read back with their year."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "publish_warehouse"))
+    wh.publish({}, bars=t.bar_history.select(*BAR_OUT))
+    return wh.read("bar_history").select(*BAR_OUT, "year")
+
+
+def resume_eod_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily load run, then run again on its own result: the replay changes nothing."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "resume_eod_load"))
+    runs.bootstrap(wh, t)
+    runs.run_eod_load(wh, t.eod_stage, LOAD_AUDIT)
+    runs.run_eod_load(wh, t.eod_stage, LOAD_AUDIT)
+    return wh.read("bar_history").select(*BAR_OUT)
+
+
+def load_then_top_n_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily load published, then the standard gainers report over the refreshed state."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "load_then_top_n"))
+    runs.bootstrap(wh, t)
+    runs.run_eod_load(wh, t.eod_stage, LOAD_AUDIT)
+    cur = runs.current(wh)
+    return report.top_n_by_exchange(cur.exchange_dim, cur.bar_history, cur.symbol_dim, REPORT_EXCHANGE,
+                                    REPORT_N, REPORT_UNIT, REPORT_INTERVAL, REPORT_MIN_PRICE)
+
+
+def historic_rows(stage: DataFrame, files: DataFrame) -> DataFrame:
+    """Staged daily rows that came from the yearly history archives."""
+    hist = files.where(F.instr(F.col("path"), "\\History\\") > 0).select("file_id")
+    return stage.join(hist, "file_id", "left_semi")
+
+
+def load_historic_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """History archives loaded like a daily batch; only the touched years are rewritten."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "load_historic_archives"))
+    runs.bootstrap(wh, t)
+    runs.run_eod_load(wh, historic_rows(t.eod_stage, t.file_log), LOAD_AUDIT)
+    return wh.read("bar_history").select(*BAR_OUT)
+
+
+def load_all_feeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed applied in dependency order and published together; returns the bars."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "load_all_feeds"))
+    runs.bootstrap(wh, t)
+    runs.run_all_feeds(wh, t, LOAD_AUDIT)
+    return wh.read("bar_history").select(*BAR_OUT)

@@ -10,7 +10,8 @@ Given the stored bars and one winning incoming row per logical key
   not count).
 
 Keys absent from the store are inserted. Repeated stored rows of one key are
-all updated alike.
+all updated alike. Keys match null-safely (a null source is a value of its
+own), so replaying a batch never inserts a bar twice.
 
 Plan shape: the batch covers a bounded set of trading days, so stored bars
 are split by a broadcast semi/anti join on those dates. Only bars of touched
@@ -54,6 +55,16 @@ def unlocked_file(files: DataFrame, file_col: Column) -> tuple[DataFrame, Column
     return lock, file_col.isNotNull() & (F.col("_lock") == F.lit(False))
 
 
+def _key_match(left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe match on the bar key: a null source or symbol is a value of its own, so a
+    bar stored with a null source is found again when the same batch is replayed."""
+    cond = None
+    for k in BAR_KEY:
+        c = left[k].eqNullSafe(right[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 @dataclass
 class UpsertResult:
     bars: DataFrame        # every bar afterwards
@@ -72,8 +83,9 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
     touched = bars.join(F.broadcast(dates), "bar_date", "left_semi")
     untouched = bars.join(F.broadcast(dates), "bar_date", "left_anti")
 
-    inc = incoming.select(*key, *[F.col(c).alias(f"_n_{c}") for c in set_cols], F.lit(True).alias("_hit"))
-    j = touched.join(inc, key, "left")
+    inc = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in key],
+                          *[F.col(c).alias(f"_n_{c}") for c in set_cols], F.lit(True).alias("_hit"))
+    j = touched.join(inc, _key_match(touched, inc), "left")
     lock, ok = unlocked_file(files, F.col("file_id"))
     j = j.join(lock, F.col("file_id") == F.col("_lock_fid"), "left")
     cond = F.coalesce(F.col("_hit"), F.lit(False)) & F.coalesce(ok, F.lit(False))
@@ -92,8 +104,8 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
         for c in BAR_COLS])
 
     if insert:
-        stored_keys = touched.select(*key)
-        new = incoming.join(stored_keys, key, "left_anti")
+        stored_keys = touched.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+        new = incoming.join(stored_keys, _key_match(incoming, stored_keys), "left_anti")
         inserted = new.select(*[
             (F.col(c) if c in new.columns and c not in ("is_altered", "is_locked", "changed_by", "changed_at")
              else F.lit(False).alias(c) if c in ("is_altered", "is_locked")

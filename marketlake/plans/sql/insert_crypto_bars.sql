@@ -12,5 +12,6 @@ inserted AS (
          'loader' AS changed_by, TIMESTAMP '2027-01-02 00:00:00' AS changed_at
   FROM win w
   WHERE NOT EXISTS (SELECT 1 FROM bar_history b
-                    WHERE b.source_id = w.source_id AND b.symbol_id = w.symbol_id AND b.bar_date = w.bar_date))
+                    WHERE b.source_id IS NOT DISTINCT FROM w.source_id
+                      AND b.symbol_id IS NOT DISTINCT FROM w.symbol_id AND b.bar_date = w.bar_date))
 SELECT * FROM inserted

@@ -13,7 +13,8 @@ win AS (
 j AS (
   SELECT b.*, w.file_id AS n_file_id, w.open AS n_open, w.high AS n_high, w.low AS n_low, w.close AS n_close, w.volume AS n_volume, w.row_seq IS NOT NULL AS hit, fl.is_locked AS lk
   FROM bar_history b
-  LEFT JOIN win w ON b.source_id = w.source_id AND b.symbol_id = w.symbol_id AND b.bar_date = w.bar_date
+  LEFT JOIN win w ON b.source_id IS NOT DISTINCT FROM w.source_id AND b.symbol_id IS NOT DISTINCT FROM w.symbol_id
+                   AND b.bar_date = w.bar_date
   LEFT JOIN file_log fl ON fl.file_id = b.file_id),
 a AS (SELECT j.*, coalesce(j.hit AND j.file_id IS NOT NULL AND j.lk = false, false) AS ap FROM j),
 updated AS (SELECT source_id, symbol_id, CASE WHEN ap THEN n_file_id ELSE file_id END AS file_id, bar_date, CASE WHEN ap THEN n_open ELSE open END AS open, CASE WHEN ap THEN n_high ELSE high END AS high, CASE WHEN ap THEN n_low ELSE low END AS low, CASE WHEN ap THEN n_close ELSE close END AS close, CASE WHEN ap THEN n_volume ELSE volume END AS volume, open_interest, is_altered, is_locked, CASE WHEN ap THEN 'loader' ELSE changed_by END AS changed_by, CASE WHEN ap THEN TIMESTAMP '2027-01-02 00:00:00' ELSE changed_at END AS changed_at FROM a),
@@ -23,5 +24,6 @@ inserted AS (
          'loader' AS changed_by, TIMESTAMP '2027-01-02 00:00:00' AS changed_at
   FROM win w
   WHERE NOT EXISTS (SELECT 1 FROM bar_history b
-                    WHERE b.source_id = w.source_id AND b.symbol_id = w.symbol_id AND b.bar_date = w.bar_date))
+                    WHERE b.source_id IS NOT DISTINCT FROM w.source_id
+                      AND b.symbol_id IS NOT DISTINCT FROM w.symbol_id AND b.bar_date = w.bar_date))
 SELECT * FROM updated UNION ALL SELECT * FROM inserted
