@@ -21,6 +21,7 @@ from marketlake.plans import catalog, loads, reconcile, report, runs, summary
 from marketlake.session import work_root
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import Warehouse
+from marketlake.streaming import eod as eod_stream
 
 # Standard gainers report: exchange, rows, look-back unit and length, minimum price.
 REPORT_EXCHANGE = "NASDAQ"
@@ -484,3 +485,27 @@ def load_all_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     runs.bootstrap(wh, t)
     runs.run_all_feeds(wh, t, LOAD_AUDIT)
     return wh.read("bar_history").select(*BAR_OUT)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_eod_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """The staged daily rows consumed as a stream and loaded continuously; the bars at the end."""
+    t = _t(spark, root)
+    work = work_root(spark, "stream_eod_files")
+    out = Warehouse(spark, f"{work}/warehouse")
+    stream = eod_stream.stage_stream(spark, root, t.eod_stage.schema, "eod_stage.parquet")
+    q = eod_stream.stream_eod_load(spark, stream, t, out, f"{work}/staged", f"{work}/checkpoint", LOAD_AUDIT)
+    q.awaitTermination()
+    return eod_stream.read_bars(out)
+
+
+def stream_last_close_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest close per ticker and exchange, kept by a streaming aggregation over the staged rows."""
+    t = _t(spark, root)
+    work = work_root(spark, "stream_last_close")
+    out = Warehouse(spark, f"{work}/warehouse")
+    stream = eod_stream.stage_stream(spark, root, t.eod_stage.schema, "eod_stage.parquet")
+    q = eod_stream.stream_last_close(spark, stream, t.file_log, out, f"{work}/checkpoint")
+    q.awaitTermination()
+    return out.read(eod_stream.LAST_CLOSE)
