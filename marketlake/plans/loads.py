@@ -242,12 +242,14 @@ def ensure_crypto_symbol(stage: DataFrame, symbols: DataFrame) -> DataFrame:
                         F.lit(UNKNOWN_EXCHANGE).cast("long").alias("exchange_id"),
                         F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"),
                         F.col("_f.source_id").alias("source_id"), F.col("_f.file_id").alias("file_id"))
-    return cand.join(_symbol_keys(symbols), "ticker", "left_anti")
+    existing = _symbol_keys(symbols).where(F.col("ticker") == COIN_TICKER)
+    return cand.join(F.broadcast(existing), "ticker", "left_anti")
 
 
 def resolve_coin(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Every coin row for every BTC symbol; the BTC symbols are a handful of rows, broadcast."""
     s = symbols.select("symbol_id", keys.key("ticker").alias("_t")).where(F.col("_t") == COIN_TICKER)
-    return rows.withColumn("_t", F.lit(COIN_TICKER)).join(s, "_t").drop("_t")
+    return rows.withColumn("_t", F.lit(COIN_TICKER)).join(F.broadcast(s), "_t").drop("_t")
 
 
 def load_crypto_bars(stage: DataFrame, files: DataFrame, symbols: DataFrame, bars: DataFrame,
