@@ -16,11 +16,15 @@ staged values, inserted keys exist).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.ids import assign_ids
 from marketlake.operators.upsert import BAR_COLS, Audit
 from marketlake.plans import catalog, loads
+from marketlake.sources import files as readers
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import BARS, Warehouse
 
@@ -73,3 +77,80 @@ def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     years = _touched_years(eod.dates.unionByName(tick.dates).unionByName(coin.dates))
     return wh.publish({"exchange_dim": exchanges, "symbol_dim": coin.symbols, "file_log": tick.files},
                       bars=coin.bars, years=years)
+
+
+@dataclass
+class IngestResult:
+    version: int
+    registered: DataFrame   # newly registered files
+    unrouted: DataFrame     # pending files no routing rule accepts
+    rejected: DataFrame     # manifest entries registration refused
+    quarantine: DataFrame   # unparsable lines, with file and line
+
+
+# Feed that registers each kind of routed file: daily files and history archives.
+FEED_FOR_KIND = {"daily": 3, "historic": 5}
+
+
+def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audit,
+               feed_for_kind: dict[str, int] | None = None) -> IngestResult:
+    """Whole run from landed files to a published warehouse.
+
+    ``landed`` lists the landing folders (path, size_bytes, modified_at);
+    ``storage`` maps each landed vendor ``path`` to the ``location`` where its
+    bytes can be read. Routed files not yet consumed are registered, parsed
+    (daily CSV of both layouts, yearly zip archives), staged in file-then-line
+    order and loaded like a daily batch; files, symbols and bars publish
+    together."""
+    spark = wh.spark
+    kinds = feed_for_kind or FEED_FOR_KIND
+    t = current(wh)
+    routed = catalog.route_files(landed)
+    pending = catalog.pending_files(landed, t.file_log).join(routed, "path")
+    todo = pending.where(F.col("layout").isNotNull())
+    unrouted = pending.where(F.col("layout").isNull()).select("path", "kind")
+    feed = None
+    for kind, source in kinds.items():
+        cond = F.col("kind") == kind
+        feed = F.when(cond, F.lit(source)) if feed is None else feed.when(cond, F.lit(source))
+    manifest = todo.select(feed.cast("long").alias("source_id"), "path", "size_bytes", "modified_at")
+    files, rejected = catalog.register_files(t.file_log, manifest, t.feed_sources)
+    files = files.checkpoint()
+    new_files = files.join(t.file_log.select("file_id"), "file_id", "left_anti")
+    located = (new_files.join(todo.select("path", "kind"), "path").join(storage.select("path", "location"), "path")
+               .select("file_id", "source_id", "path", "kind", "location"))
+    plan = located.collect()   # one row per newly registered file: the read list
+    norm = F.regexp_replace(F.col("file_path"), "^file:", "")
+    loc_map = located.select("file_id", "source_id", F.regexp_replace("location", "^file:", "").alias("_loc"))
+    parts, quarantine = [], []
+    daily = [r["location"] for r in plan if r["kind"] == "daily"]
+    if daily:
+        res = readers.read_eod_csv(spark, daily)
+        parts.append(res.rows.withColumn("_loc", norm).withColumn("member", F.lit("")))
+        quarantine.append(res.quarantine.select("file_path", "line_no", "line"))
+    zips = [r["location"] for r in plan if r["kind"] == "historic"]
+    if zips:
+        res = readers.expand_archives(spark, zips)
+        parts.append(res.rows.withColumnRenamed("archive_path", "file_path").withColumn("_loc", norm))
+        quarantine.append(res.quarantine.withColumnRenamed("archive_path", "file_path")
+                          .select("file_path", "line_no", "line"))
+    stage_cols = ["file_id", "source_id", "member", "line_no", "ticker", "bar_date", "open", "high", "low", "close",
+                  "volume", "open_interest"]
+    if parts:
+        rows = parts[0].select(*[c for c in parts[0].columns])
+        rows = rows.unionByName(parts[1], allowMissingColumns=True) if len(parts) > 1 else rows
+        rows = rows.join(loc_map, "_loc").select(*stage_cols)
+    else:
+        rows = spark.createDataFrame([], "file_id long, source_id long, member string, line_no int, ticker string, "
+                                         "bar_date date, open decimal(38,8), high decimal(38,8), low decimal(38,8), "
+                                         "close decimal(38,8), volume decimal(38,8), open_interest decimal(38,8)")
+    stage = assign_ids(rows, ["file_id", "member", "line_no"], "row_seq", 0).drop("member", "line_no")
+    res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, t.bar_history, audit)
+    catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, res.symbols,
+                                                   res.new_symbols, res.inserted))
+    version = wh.publish({"file_log": files, "symbol_dim": res.symbols}, bars=res.bars,
+                         years=_touched_years(res.dates))
+    q = quarantine[0] if quarantine else spark.createDataFrame([], "file_path string, line_no int, line string")
+    for extra in quarantine[1:]:
+        q = q.unionByName(extra)
+    return IngestResult(version, new_files, unrouted, rejected, q)
