@@ -74,8 +74,10 @@ class UpsertResult:
 
 def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols: Sequence[str],
                 audit: Audit, require_change: bool, insert: bool = True,
-                compare_cols: Sequence[str] | None = None) -> UpsertResult:
-    """``incoming`` holds one row per key with at least the key, ``file_id`` and ``set_cols``."""
+                compare_cols: Sequence[str] | None = None, null_safe: bool = False) -> UpsertResult:
+    """``incoming`` holds one row per key with at least the key, ``file_id`` and ``set_cols``.
+
+    With ``null_safe`` a change between null and a value also counts as a change."""
     key = list(BAR_KEY)
     compare = list(compare_cols if compare_cols is not None else set_cols)
     dates = incoming.select("bar_date").distinct()
@@ -92,7 +94,7 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
     if require_change:
         diff = None
         for c in compare:
-            d = F.col(c) != F.col(f"_n_{c}")
+            d = ~F.col(c).eqNullSafe(F.col(f"_n_{c}")) if null_safe else F.col(c) != F.col(f"_n_{c}")
             diff = d if diff is None else (diff | d)
         cond = cond & F.coalesce(diff, F.lit(False))
     j = j.withColumn("_apply", cond)

@@ -87,13 +87,21 @@ def eod_rows(stage: DataFrame, files: DataFrame, exchanges: DataFrame) -> DataFr
             .withColumn("in_log", F.coalesce("in_log", F.lit(False))))
 
 
-def discover_eod_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+def discover_eod_symbols(rows: DataFrame, symbols: DataFrame, per_exchange: bool = False) -> DataFrame:
     """Tickers unknown on every exchange, placed by their lowest-row_seq registered row.
 
     Returns ticker, exchange_id, source_id, file_id, first_row_seq, type_id;
-    a ticker whose first row's file maps to no exchange adds nothing."""
+    a ticker whose first row's file maps to no exchange adds nothing. With
+    ``per_exchange`` a ticker is new per (ticker, exchange) pair instead, so a
+    ticker known on one exchange is added for another exchange's files."""
     cand = (rows.where(F.col("tkey").isNotNull() & F.col("in_log"))
             .select(F.col("tkey").alias("ticker"), "row_seq", "exchange_id", "source_id", "file_id"))
+    if per_exchange:
+        known = symbols.select(keys.key("ticker").alias("ticker"), "exchange_id").distinct()
+        cand = cand.where(F.col("exchange_id").isNotNull()).join(known, ["ticker", "exchange_id"], "left_anti")
+        first = earliest_per_key(cand, ["ticker", "exchange_id"], "row_seq")
+        return first.select("ticker", "exchange_id", "source_id", "file_id",
+                            F.col("row_seq").alias("first_row_seq"), F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"))
     cand = cand.join(_symbol_keys(symbols), "ticker", "left_anti")
     first = earliest_per_key(cand.groupBy("ticker", "row_seq", "source_id", "file_id")
                              .agg(F.min("exchange_id").alias("exchange_id")), ["ticker"], "row_seq")
@@ -157,16 +165,21 @@ class BarLoad:
 
 
 def load_eod_bars(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame,
-                  bars: DataFrame, audit: Audit, discover: bool = True) -> BarLoad:
-    """Applies a staged daily batch: discover symbols, overwrite changed unlocked bars, insert new."""
+                  bars: DataFrame, audit: Audit, discover: bool = True, per_exchange: bool = False,
+                  null_safe: bool = False) -> BarLoad:
+    """Applies a staged daily batch: discover symbols, overwrite changed unlocked bars, insert new.
+
+    ``per_exchange`` discovers symbols per (ticker, exchange) so bars of a
+    ticker listed elsewhere are kept; ``null_safe`` also treats a change
+    between null and a value as a change."""
     rows = eod_rows(stage, files, exchanges)
     new_syms = symbols.limit(0).select(*SYMBOL_COLS)
     all_syms = symbols.select(*SYMBOL_COLS)
     if discover:
-        found = discover_eod_symbols(rows, symbols)
+        found = discover_eod_symbols(rows, symbols, per_exchange)
         all_syms, new_syms = _add_symbols(symbols, found, "first_row_seq", audit)
     win = winners(resolve_eod_rows(rows, all_syms))
-    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=True)
+    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=True, null_safe=null_safe)
     return BarLoad(res.bars, all_syms, new_syms, res.inserted, eod_rejects(rows, all_syms), res.dates)
 
 
@@ -286,14 +299,20 @@ def _null_safe_pair(left: DataFrame, right: DataFrame) -> Column:
     return (left["tkey"] == right["_tk"]) & left["exchange_id"].eqNullSafe(right["_ex"])
 
 
-def rename_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """symbol_id, old_name, new_name, source_id, file_id for listed names that differ."""
+def rename_symbols(rows: DataFrame, symbols: DataFrame, null_safe: bool = False) -> DataFrame:
+    """symbol_id, old_name, new_name, source_id, file_id for listed names that differ.
+
+    By default both names must be non-null; ``null_safe`` also names symbols
+    that have no name yet."""
     w = listing_winners(rows, drop_empty=False)
     s = symbols.select("symbol_id", F.col("name").alias("old_name"), keys.key("ticker").alias("_tk"),
                        F.col("exchange_id").alias("_ex"))
     j = w.join(s, _null_safe_pair(w, s))
-    j = j.where(F.col("old_name").isNotNull() & F.col("name").isNotNull()
-                & (keys.name_key("old_name") != keys.name_key("name")))
+    if null_safe:
+        j = j.where(F.col("name").isNotNull() & ~keys.name_key("old_name").eqNullSafe(keys.name_key("name")))
+    else:
+        j = j.where(F.col("old_name").isNotNull() & F.col("name").isNotNull()
+                    & (keys.name_key("old_name") != keys.name_key("name")))
     return j.select("symbol_id", "old_name", F.col("name").alias("new_name"), "source_id", "file_id")
 
 
@@ -307,11 +326,11 @@ def insert_listed_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def load_symbol_listings(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame,
-                         audit: Audit) -> tuple[DataFrame, DataFrame]:
+                         audit: Audit, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
     """Renames listed symbols (changed_by kept, locks ignored) and adds unknown pairs.
     Returns (all symbols afterwards, new symbols)."""
     rows = listing_rows(stage, files, exchanges)
-    ren = rename_symbols(rows, symbols).select(
+    ren = rename_symbols(rows, symbols, null_safe).select(
         "symbol_id", F.col("new_name").alias("_name"), F.col("source_id").alias("_src"),
         F.col("file_id").alias("_fid"), F.lit(True).alias("_ren"))
     j = symbols.select(*SYMBOL_COLS).join(ren, "symbol_id", "left")

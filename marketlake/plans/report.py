@@ -174,10 +174,15 @@ def report_order() -> list[Column]:
 
 def top_n_by_exchange(exchanges: DataFrame, bars: DataFrame, symbols: DataFrame,
                       exchange: str | int, n: int, unit: str, interval: int,
-                      min_price=0) -> DataFrame:
-    """Top ``n`` gainers of one exchange: the 16 report columns, best first."""
+                      min_price=0, source_id: int | None = None) -> DataFrame:
+    """Top ``n`` gainers of one exchange: the 16 report columns, best first.
+
+    Bars of every source pair up (m start bars and n end bars of a ticker give
+    m x n pairs); ``source_id`` restricts the report to one feed's bars."""
     if not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
+    if source_id is not None:
+        bars = bars.where(F.col("source_id") == F.lit(source_id))
     eid = resolve_exchange(exchanges, exchange)
     lookback(F.lit(None).cast("date"), unit, interval)  # validates the unit eagerly
     cal = trading_calendar(bars, symbols.where(F.col("exchange_id") == F.lit(eid)))

@@ -264,3 +264,24 @@ def test_stream_restart_equals_batch_load(spark):
     run()
     want = loads.load_eod_bars(t.eod_stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history, AUDIT)
     assert Counter(map(tuple, eod_stream.read_bars(out).collect())) == Counter(map(tuple, want.bars.collect()))
+
+
+def test_per_exchange_discovery_keeps_cross_listed_rows(tables):
+    files, exchanges, symbols, bars, stage = tables
+    res = loads.load_eod_bars(stage, files, exchanges, symbols, bars, AUDIT, per_exchange=True)
+    new = {(r.ticker, r.exchange_id) for r in res.new_symbols.collect()}
+    assert ("FUT", 1) in new and ("DDD", 1) in new
+    assert 4 not in {r.row_seq for r in res.rejects.collect()}
+
+
+def test_null_safe_change_detection(tables):
+    files, exchanges, symbols, bars, stage = tables
+    res = loads.load_eod_bars(stage, files, exchanges, symbols, bars, AUDIT, per_exchange=True, null_safe=True)
+    fut = [r for r in res.bars.collect() if r.symbol_id == 4 and r.bar_date == D2][0]
+    assert fut.open_interest is None  # the staged FUT row now resolves to a new NASDAQ symbol, not this one
+    files2 = files
+    stage2 = stage.where(F.col("row_seq") == 4).withColumn("file_id", F.lit(16).cast("long"))
+    one = loads.load_eod_bars(stage2, files2, exchanges, symbols, bars.where(F.col("symbol_id") == 4)
+                              .withColumn("file_id", F.lit(11).cast("long")), AUDIT, null_safe=True)
+    got = [r for r in one.bars.collect() if r.symbol_id == 4][0]
+    assert got.open_interest == d(7)
