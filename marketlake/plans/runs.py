@@ -51,30 +51,50 @@ def _touched_years(dates: DataFrame) -> list[int]:
 
 
 def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit) -> int:
-    """Applies a daily batch to the published state and commits it; returns the version."""
+    """Applies a daily batch to the published state and commits it; returns the version.
+
+    Only the bar years of the batch's dates are read and rewritten: a bar
+    outside them can neither be updated nor inserted by this batch."""
     t = current(wh)
-    res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history, audit)
+    years = _touched_years(stage.select("bar_date"))
+    bars = wh.read(BARS, years=years).select(*BAR_COLS)
+    res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, bars, audit)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, t.file_log, t.exchange_dim, res.symbols,
                                                    res.new_symbols, res.inserted))
-    return wh.publish({"symbol_dim": res.symbols}, bars=res.bars, years=_touched_years(res.dates))
+    return wh.publish({"symbol_dim": res.symbols}, bars=res.bars, years=years)
+
+
+def _settle(res: loads.BarLoad) -> loads.BarLoad:
+    """Materialises a load's outputs in the checkpoint folder (bars: the touched years only)."""
+    return loads.BarLoad(res.bars.checkpoint(), res.symbols.checkpoint(), res.new_symbols.checkpoint(),
+                         res.inserted.checkpoint(), res.rejects, res.dates,
+                         None if res.files is None else res.files.checkpoint())
 
 
 def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     """Every feed in dependency order - exchanges, listings, manual lists, daily bars,
     per-ticker files, coin series - published as one commit."""
     t = current(wh)
-    exchanges = loads.load_exchanges(stage.exchange_stage, t.file_log, t.exchange_dim, audit)
+    dates = (stage.eod_stage.select("bar_date").unionByName(stage.ticker_stage.select("bar_date"))
+             .unionByName(stage.crypto_stage.where(F.col("end_ts").isNotNull())
+                          .select(F.to_date("end_ts").alias("bar_date"))))
+    years = _touched_years(dates)
+    t = t.replace(bar_history=wh.read(BARS, years=years).select(*BAR_COLS))
+    # each feed reads the previous feed's result several times; checkpointing the
+    # intermediate states keeps the plans flat and each step computed once
+    exchanges = loads.load_exchanges(stage.exchange_stage, t.file_log, t.exchange_dim, audit).checkpoint()
     symbols, listed = loads.load_symbol_listings(stage.listing_stage, t.file_log, exchanges, t.symbol_dim, audit)
+    symbols, listed = symbols.checkpoint(), listed.checkpoint()
     symbols, manual = loads.load_manual_symbols(stage.manual_stage, t.file_log, exchanges, symbols, audit)
-    eod = loads.load_eod_bars(stage.eod_stage, t.file_log, exchanges, symbols, t.bar_history, audit)
-    tick = loads.load_ticker_files(stage.ticker_stage, t.file_log, eod.symbols, eod.bars, audit)
+    symbols, manual = symbols.checkpoint(), manual.checkpoint()
+    eod = _settle(loads.load_eod_bars(stage.eod_stage, t.file_log, exchanges, symbols, t.bar_history, audit))
+    tick = _settle(loads.load_ticker_files(stage.ticker_stage, t.file_log, eod.symbols, eod.bars, audit))
     coin = loads.load_crypto_bars(stage.crypto_stage, tick.files, tick.symbols, tick.bars, audit)
     new_symbols = (listed.unionByName(manual).unionByName(eod.new_symbols).unionByName(tick.new_symbols)
                    .unionByName(coin.new_symbols))
     inserted = eod.inserted.unionByName(tick.inserted).unionByName(coin.inserted)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, tick.files, exchanges, coin.symbols,
                                                    new_symbols, inserted))
-    years = _touched_years(eod.dates.unionByName(tick.dates).unionByName(coin.dates))
     return wh.publish({"exchange_dim": exchanges, "symbol_dim": coin.symbols, "file_log": tick.files},
                       bars=coin.bars, years=years)
 
@@ -145,11 +165,12 @@ def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audi
                                          "bar_date date, open decimal(38,8), high decimal(38,8), low decimal(38,8), "
                                          "close decimal(38,8), volume decimal(38,8), open_interest decimal(38,8)")
     stage = assign_ids(rows, ["file_id", "member", "line_no"], "row_seq", 0).drop("member", "line_no")
-    res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, t.bar_history, audit)
+    years = _touched_years(stage.select("bar_date"))
+    bars = wh.read(BARS, years=years).select(*BAR_COLS)
+    res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, bars, audit)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, res.symbols,
                                                    res.new_symbols, res.inserted))
-    version = wh.publish({"file_log": files, "symbol_dim": res.symbols}, bars=res.bars,
-                         years=_touched_years(res.dates))
+    version = wh.publish({"file_log": files, "symbol_dim": res.symbols}, bars=res.bars, years=years)
     q = quarantine[0] if quarantine else spark.createDataFrame([], "file_path string, line_no int, line string")
     for extra in quarantine[1:]:
         q = q.unionByName(extra)

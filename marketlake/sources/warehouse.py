@@ -51,7 +51,11 @@ class Warehouse:
     def version(self) -> int:
         return max((r["version"] for r in self._manifest()), default=0)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, years: list[int] | None = None) -> DataFrame:
+        """The published state of ``table``; for bars, optionally only some years.
+
+        Year folders are selected by path, so a load that touches two years
+        reads two years, however large the table."""
         rows = [r for r in self._manifest() if r["table"] == table]
         if not rows:
             raise ValueError(f"table {table!r} has not been published under {self.root}")
@@ -59,12 +63,17 @@ class Warehouse:
             return self.spark.read.parquet(f"{self.root}/{table}/version={rows[0]['data_version']}")
         base = f"{self.root}/{BARS}"
         full = [r for r in rows if r["year"] is None]
+        wanted = None if years is None else {int(y) for y in years}
         years = [r for r in rows if r["year"] is not None]
+        if wanted is not None:
+            years = [r for r in years if r["year"] in wanted]
         parts = []
         if full:
             df = self.spark.read.parquet(f"{base}/version={full[0]['data_version']}")
             if years:
                 df = df.where(~F.col("year").isin([r["year"] for r in years]))
+            if wanted is not None:
+                df = df.where(F.col("year").isin(sorted(wanted)))   # partition pruning
             parts.append(df)
         by_version: dict[int, list[int]] = {}
         for r in years:
@@ -72,6 +81,8 @@ class Warehouse:
         for dv, ys in sorted(by_version.items()):
             root = f"{base}/version={dv}"
             parts.append(self.spark.read.option("basePath", root).parquet(*[f"{root}/year={y}" for y in ys]))
+        if not parts:
+            return self.spark.read.parquet(f"{base}/version={rows[0]['data_version']}").limit(0)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -285,3 +285,15 @@ def test_null_safe_change_detection(tables):
                               .withColumn("file_id", F.lit(11).cast("long")), AUDIT, null_safe=True)
     got = [r for r in one.bars.collect() if r.symbol_id == 4][0]
     assert got.open_interest == d(7)
+
+
+def test_all_feeds_replay_changes_nothing(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-all-"))
+    runs.bootstrap(wh, t)
+    runs.run_all_feeds(wh, t, AUDIT)
+    state = {name: Counter(map(tuple, runs.current(wh).__getattr__(name).collect()))
+             for name in ("bar_history", "symbol_dim", "exchange_dim", "file_log")}
+    runs.run_all_feeds(wh, t, AUDIT)
+    again = {name: Counter(map(tuple, runs.current(wh).__getattr__(name).collect())) for name in state}
+    assert again == state
