@@ -509,3 +509,8 @@ def stream_last_close_job(spark: SparkSession, root: str) -> DataFrame:
     q = eod_stream.stream_last_close(spark, stream, t.file_log, out, f"{work}/checkpoint")
     q.awaitTermination()
     return out.read(eod_stream.LAST_CLOSE)
+
+
+def symbol_history_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return summary.symbol_history_gaps(t.bar_history, t.symbol_dim)

@@ -200,9 +200,18 @@ def report_dates_from_calendar(cal: DataFrame, unit: str, interval: int) -> Data
 
 
 def growth_pairs_all(bars: DataFrame, symbols: DataFrame, unit: str, interval: int) -> DataFrame:
-    """Growth pairs of every exchange with bars, with ``exchange_id``."""
-    dates = report_dates(bars, symbols, unit, interval)
-    return period_growth(two_date_snapshot(bars, symbols, dates))
+    """Growth pairs of every exchange with bars, with ``exchange_id``.
+
+    The per-exchange dates (at most two per exchange) are read on the driver
+    and pushed into the bar scan as ``bar_date IN (...)``, so only those days
+    are read; the broadcast date frame then pairs each exchange with its own."""
+    rows = report_dates(bars, symbols, unit, interval).collect()
+    days = sorted({d for r in rows for d in (r["start_date"], r["end_date"]) if d is not None})
+    spark = bars.sparkSession
+    fixed = spark.createDataFrame([(r["exchange_id"], r["end_date"], r["target_date"], r["start_date"]) for r in rows],
+                                  "exchange_id long, end_date date, target_date date, start_date date")
+    scoped = bars.where(F.col("bar_date").isin(days)) if days else bars.limit(0)
+    return period_growth(two_date_snapshot(scoped, symbols, fixed))
 
 
 def top_n_all_exchanges(bars: DataFrame, symbols: DataFrame, n: int, unit: str, interval: int,

@@ -118,3 +118,28 @@ def file_bar_counts(files: DataFrame, bars: DataFrame, *staged: DataFrame) -> Da
             .select("file_id", "path", "is_locked",
                     F.coalesce("n_bars", F.lit(0)).cast("long").alias("n_bars"),
                     F.coalesce("n_staged", F.lit(0)).cast("long").alias("n_staged")))
+
+
+def symbol_history_gaps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per (source, symbol): trading sessions of its exchange between its first and last
+    bar, the sessions it has a bar for, and how many are missing (rows with gaps only).
+
+    Sessions are counted from ranks in the exchange calendar (one row per
+    exchange and trading day, so its window and broadcast are bounded by the
+    calendar), never by expanding dates per symbol: missing = rank(last) -
+    rank(first) + 1 - distinct bar dates."""
+    eb = (bars.select("source_id", "symbol_id", "bar_date")
+          .join(symbols.select("symbol_id", "exchange_id").where(F.col("exchange_id").isNotNull()), "symbol_id")
+          .distinct())
+    cal = eb.select("exchange_id", "bar_date").distinct()
+    ranked = cal.withColumn("k", F.row_number().over(Window.partitionBy("exchange_id").orderBy("bar_date")))
+    per = eb.groupBy("source_id", "symbol_id", "exchange_id").agg(
+        F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_bars"))
+    r1 = F.broadcast(ranked.select("exchange_id", F.col("bar_date").alias("first_date"), F.col("k").alias("_k1")))
+    r2 = F.broadcast(ranked.select("exchange_id", F.col("bar_date").alias("last_date"), F.col("k").alias("_k2")))
+    out = per.join(r1, ["exchange_id", "first_date"]).join(r2, ["exchange_id", "last_date"])
+    sessions = (F.col("_k2") - F.col("_k1") + 1).cast("long")
+    return (out.select("source_id", "symbol_id", "exchange_id", "first_date", "last_date",
+                       sessions.alias("n_sessions"), "n_bars", (sessions - F.col("n_bars")).alias("n_missing"))
+            .where(F.col("n_missing") > 0))

@@ -33,9 +33,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list | None = None
 
     # ------------------------------------------------------------ reading
     def _manifest(self) -> list:
+        """The newest commit record; kept until this object publishes again."""
+        if self._cached is None:
+            self._cached = self._read_manifest()
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the cached commit record (another writer may have published)."""
+        self._cached = None
+
+    def _read_manifest(self) -> list:
         path = f"{self.root}/{MANIFEST}"
         try:
             m = self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", "true").json(path)
@@ -96,7 +107,7 @@ class Warehouse:
         With ``years``, ``bars`` must hold every bar of those years (it may hold
         others, which are not written); the remaining years keep their current
         version. Returns the committed version."""
-        current = self._manifest()
+        current = self._read_manifest()
         v = max((r["version"] for r in current), default=0) + 1
         entries = {(r["table"], r["year"]): r["data_version"] for r in current}
         for name, df in tables.items():
@@ -120,4 +131,5 @@ class Warehouse:
         rows = [(t, y, dv, v) for (t, y), dv in sorted(entries.items(), key=lambda kv: (kv[0][0], kv[0][1] or -1))]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/version={v}"))
+        self._cached = None
         return v
