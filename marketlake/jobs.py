@@ -514,3 +514,9 @@ def stream_last_close_job(spark: SparkSession, root: str) -> DataFrame:
 def symbol_history_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return summary.symbol_history_gaps(t.bar_history, t.symbol_dim)
+
+
+def eod_load_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged daily file: what the daily load would insert, update, refuse, skip or reject."""
+    t = _t(spark, root)
+    return loads.eod_load_audit(t.eod_stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history)

@@ -454,3 +454,65 @@ def backfill_symbol_source(symbols: DataFrame, manual_stage: DataFrame) -> DataF
                        ["tkey"], "row_seq").select("tkey", F.col("source_id").alias("_src"))
     j = symbols.withColumn("tkey", keys.key("ticker")).join(m, "tkey", "left")
     return j.withColumn("source_id", F.coalesce("source_id", "_src")).drop("tkey", "_src")
+
+
+def eod_load_audit(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame,
+                   bars: DataFrame) -> DataFrame:
+    """What a daily load does, per staged file.
+
+    Staged rows: ``n_rows``, ``n_rejected`` (no ticker, exchange or symbol) and
+    ``n_superseded`` (a later row won their bar key). Bar keys won by the
+    file's rows: ``n_inserted`` (new), ``n_updated`` (stored bar's file known
+    and unlocked, a value differs), ``n_refused`` (a value differs but the
+    stored bar's file is locked or missing) and ``n_unchanged``. Keys match
+    null-safely, as in the load; only the bars of the batch's dates are read.
+    """
+    rows = eod_rows(stage, files, exchanges)
+    syms = symbols.select("symbol_id", "ticker", "exchange_id").unionByName(
+        discover_eod_symbols(rows, symbols).select(F.lit(None).cast("long").alias("symbol_id"), "ticker",
+                                                   "exchange_id"))
+    rejects = eod_rejects(rows, syms).select("file_id", F.lit(1).alias("_rej"))
+    resolved = resolve_eod_rows(rows, symbols.select("symbol_id", "ticker", "exchange_id").unionByName(
+        _numbered_discoveries(rows, symbols)))
+    win = winners(resolved)
+    lost = resolved.select(*BAR_KEY, "row_seq", "file_id").join(
+        win.select(*BAR_KEY, F.col("row_seq").alias("_w")), list(BAR_KEY)).where(F.col("row_seq") != F.col("_w"))
+    dates = win.select("bar_date").distinct()
+    touched = bars.join(F.broadcast(dates), "bar_date", "left_semi")
+    cmp = ("file_id", *MEASURES)
+    stored = touched.select(*[F.col(k).alias(f"_k_{k}") for k in BAR_KEY],
+                            *[F.col(c).alias(f"_o_{c}") for c in cmp])
+    match = None
+    for k in BAR_KEY:
+        c = win[k].eqNullSafe(stored[f"_k_{k}"])
+        match = c if match is None else match & c
+    j = win.join(stored, match, "left")
+    lock = files.select(F.col("file_id").alias("_lf"), F.col("is_locked").alias("_locked"))
+    j = j.join(lock, F.col("_o_file_id") == F.col("_lf"), "left")
+    diff = None
+    for c in cmp:
+        d = F.col(f"_o_{c}") != F.col(c)
+        diff = d if diff is None else diff | d
+    exists = F.col("_k_bar_date").isNotNull()
+    ok = F.col("_o_file_id").isNotNull() & (F.col("_locked") == F.lit(False))
+    changed = F.coalesce(diff, F.lit(False))
+    state = (F.when(~exists, F.lit(3)).when(changed & F.coalesce(ok, F.lit(False)), F.lit(2))
+             .when(changed, F.lit(1)).otherwise(F.lit(0)))
+    # one outcome per won key (repeated stored rows share it): 3 inserted, 2 updated, 1 refused, 0 unchanged
+    keyed = j.groupBy(*BAR_KEY, "file_id").agg(F.max(state).alias("_s"))
+    per_key = keyed.groupBy("file_id").agg(
+        *[F.count(F.when(F.col("_s") == v, 1)).alias(n) for v, n in
+          ((3, "n_inserted"), (2, "n_updated"), (1, "n_refused"), (0, "n_unchanged"))])
+    staged = stage.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    rej = rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rejected"))
+    sup = lost.select("row_seq", "file_id").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_superseded"))
+    out = staged.join(rej, "file_id", "left").join(sup, "file_id", "left").join(per_key, "file_id", "left")
+    cols = ["n_rejected", "n_superseded", "n_inserted", "n_updated", "n_refused", "n_unchanged"]
+    return out.select("file_id", "n_rows", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def _numbered_discoveries(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Discovered symbols with negative stand-in ids, unique and below every real id
+    (for an audit only; the ids are never stored)."""
+    found = discover_eod_symbols(rows, symbols)
+    return found.select((-F.monotonically_increasing_id() - 1).alias("symbol_id"), "ticker", "exchange_id")

@@ -12,10 +12,10 @@ manifest file listing, for every table, the version that holds it; for bars
 a base version plus per-year replacements. Readers take the newest manifest,
 so they see the state before or after a publish, never a mixture. A stopped
 publish leaves an unreferenced folder and the old state in force; rerunning
-it writes a newer version. Bars within a year are sorted by date and symbol
-so Parquet min/max statistics let date-filtered reports skip row groups;
-the write is range-partitioned on (date, symbol), so a year is written by
-many tasks, never one.
+it writes a newer version. Bars are hash-partitioned on (date, symbol), so a
+year - or a hot symbol - is written by many tasks, never one, and sorted by
+date and symbol within each file, so Parquet min/max statistics let
+date-filtered reports skip row groups.
 One writer at a time is assumed.
 """
 
@@ -118,9 +118,11 @@ class Warehouse:
             out = bars.withColumn("year", F.year("bar_date"))
             if years is not None:
                 out = out.where(F.col("year").isin([int(y) for y in years]))
-            # range partitions on (date, symbol): many tasks per year, each file a narrow date range
+            # hash on (date, symbol): a key is one bar per source, so no task gets a hot
+            # symbol's whole year, and no sampling pass recomputes the input; sorted
+            # within each file by date, so row groups cover narrow date ranges
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (out.repartitionByRange(n, "bar_date", "symbol_id").sortWithinPartitions("bar_date", "symbol_id")
+            (out.repartition(n, "bar_date", "symbol_id").sortWithinPartitions("year", "bar_date", "symbol_id")
              .write.mode("overwrite").partitionBy("year").parquet(f"{self.root}/{BARS}/version={v}"))
             if years is None:
                 entries = {k: dv for k, dv in entries.items() if k[0] != BARS}

@@ -297,3 +297,29 @@ def test_all_feeds_replay_changes_nothing(spark):
     runs.run_all_feeds(wh, t, AUDIT)
     again = {name: Counter(map(tuple, runs.current(wh).__getattr__(name).collect())) for name in state}
     assert again == state
+
+
+def test_load_audit_against_brute_force(tables):
+    files, exchanges, symbols, bars, stage = tables
+    got = {r.file_id: tuple(r)[1:] for r in loads.eod_load_audit(stage, files, exchanges, symbols, bars).collect()}
+    # by hand from the table comments: (rows, rejected, superseded, inserted, updated, refused, unchanged)
+    assert got[12] == (2, 0, 0, 0, 1, 1, 0)    # AAA corrected; ccc refused (locked)
+    assert got[10] == (5, 1, 1, 2, 0, 1, 0)    # CCC refused (no file); FUT rejected; aaa and DDD inserted
+    assert got[13] == (1, 0, 0, 0, 1, 0, 0)    # AAA on D2: file id differs, stored file unlocked
+    assert got[14] == (1, 1, 0, 0, 0, 0, 0) and got[15] == (1, 1, 0, 0, 0, 0, 0)
+    assert got[11] == (2, 1, 0, 1, 0, 0, 0)    # no ticker; BBB inserted
+    res = loads.load_eod_bars(stage, files, exchanges, symbols, bars, AUDIT)
+    assert sum(v[3] for v in got.values()) == res.inserted.count()
+    assert sum(v[1] for v in got.values()) == res.rejects.count()
+
+
+def test_load_audit_totals_match_the_load(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    audit = loads.eod_load_audit(t.eod_stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history)
+    tot = audit.agg(*[F.sum(c).alias(c) for c in audit.columns[1:]]).first()
+    res = loads.load_eod_bars(t.eod_stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history, AUDIT)
+    assert tot.n_rows == t.eod_stage.count()
+    assert tot.n_inserted == res.inserted.count()
+    assert tot.n_rejected == res.rejects.count()
+    changed = res.bars.where((F.col("changed_by") == "tester")).count() - res.inserted.count()
+    assert changed >= tot.n_updated
