@@ -15,9 +15,9 @@ own), so replaying a batch never inserts a bar twice.
 
 Plan shape: the batch covers a bounded set of trading days, so stored bars
 are split by a broadcast semi/anti join on those dates. Only bars of touched
-days take part in the key join (one shuffle on the key); every other bar
-passes through without a shuffle, and a writer can rewrite just the touched
-years.
+days take part in the key join - one full outer join (one shuffle on the
+key) yields both the updated and the inserted bars; every other bar passes
+through without a shuffle, and a writer can rewrite just the touched years.
 """
 
 from __future__ import annotations
@@ -74,48 +74,57 @@ class UpsertResult:
 
 def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols: Sequence[str],
                 audit: Audit, require_change: bool, insert: bool = True,
-                compare_cols: Sequence[str] | None = None, null_safe: bool = False) -> UpsertResult:
+                compare_cols: Sequence[str] | None = None, null_safe: bool = False,
+                dates: DataFrame | None = None) -> UpsertResult:
     """``incoming`` holds one row per key with at least the key, ``file_id`` and ``set_cols``.
 
-    With ``null_safe`` a change between null and a value also counts as a change."""
+    Updates and inserts come from one full outer join of the touched bars with
+    the incoming rows: a row with a stored side is an existing bar (overwritten
+    when the rules allow), a row with only an incoming side is a new bar.
+    ``dates`` may give the batch's dates (any superset of the incoming dates,
+    e.g. the staged rows' dates, which avoids computing ``incoming`` twice).
+    With ``null_safe`` a change between null and a value also counts."""
     key = list(BAR_KEY)
     compare = list(compare_cols if compare_cols is not None else set_cols)
-    dates = incoming.select("bar_date").distinct()
+    if dates is None:
+        dates = incoming.select("bar_date").distinct()
+    else:
+        dates = dates.select("bar_date").distinct()
     # bounded by the trading calendar (one row per day), so safe to broadcast
-    touched = bars.join(F.broadcast(dates), "bar_date", "left_semi")
+    touched = bars.join(F.broadcast(dates), "bar_date", "left_semi").withColumn("_stored", F.lit(True))
     untouched = bars.join(F.broadcast(dates), "bar_date", "left_anti")
 
     inc = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in key],
-                          *[F.col(c).alias(f"_n_{c}") for c in set_cols], F.lit(True).alias("_hit"))
-    j = touched.join(inc, _key_match(touched, inc), "left")
+                          *[F.col(c).alias(f"_n_{c}") for c in set_cols if c in incoming.columns],
+                          F.lit(True).alias("_hit"))
+    j = touched.join(inc, _key_match(touched, inc), "full_outer" if insert else "left")
     lock, ok = unlocked_file(files, F.col("file_id"))
     j = j.join(lock, F.col("file_id") == F.col("_lock_fid"), "left")
-    cond = F.coalesce(F.col("_hit"), F.lit(False)) & F.coalesce(ok, F.lit(False))
+    stored = F.coalesce(F.col("_stored"), F.lit(False))
+    cond = stored & F.coalesce(F.col("_hit"), F.lit(False)) & F.coalesce(ok, F.lit(False))
     if require_change:
         diff = None
         for c in compare:
             d = ~F.col(c).eqNullSafe(F.col(f"_n_{c}")) if null_safe else F.col(c) != F.col(f"_n_{c}")
             diff = d if diff is None else (diff | d)
         cond = cond & F.coalesce(diff, F.lit(False))
-    j = j.withColumn("_apply", cond)
-    updated = j.select(*[
-        (F.when(F.col("_apply"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in set_cols else
-         F.when(F.col("_apply"), audit.user_col()).otherwise(F.col(c)).alias(c) if c == "changed_by" else
-         F.when(F.col("_apply"), audit.at_col()).otherwise(F.col(c)).alias(c) if c == "changed_at" else
-         F.col(c))
-        for c in BAR_COLS])
-
-    if insert:
-        stored_keys = touched.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
-        new = incoming.join(stored_keys, _key_match(incoming, stored_keys), "left_anti")
-        inserted = new.select(*[
-            (F.col(c) if c in new.columns and c not in ("is_altered", "is_locked", "changed_by", "changed_at")
-             else F.lit(False).alias(c) if c in ("is_altered", "is_locked")
-             else audit.user_col().alias(c) if c == "changed_by"
-             else audit.at_col().alias(c) if c == "changed_at"
-             else F.lit(None).cast("decimal(38,8)").alias(c))
-            for c in BAR_COLS])
-    else:
-        inserted = incoming.limit(0).select(*[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in BAR_COLS])
-    out = untouched.select(*BAR_COLS).unionByName(updated).unionByName(inserted)
+    j = j.withColumn("_apply", cond).withColumn("_new", ~stored)
+
+    def out_col(c: str) -> Column:
+        new = F.col("_new")
+        if c in key:
+            return F.when(new, F.col(f"_k_{c}")).otherwise(F.col(c)).alias(c)
+        if c in set_cols:
+            return F.when(F.col("_apply") | new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
+        if c in ("is_altered", "is_locked"):
+            return F.when(new, F.lit(False)).otherwise(F.col(c)).alias(c)
+        if c == "changed_by":
+            return F.when(F.col("_apply") | new, audit.user_col()).otherwise(F.col(c)).alias(c)
+        if c == "changed_at":
+            return F.when(F.col("_apply") | new, audit.at_col()).otherwise(F.col(c)).alias(c)
+        return F.when(new, F.lit(None).cast(bars.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+
+    merged = j.select(*[out_col(c) for c in BAR_COLS], "_new")
+    inserted = merged.where(F.col("_new")).drop("_new")
+    out = untouched.select(*BAR_COLS).unionByName(merged.drop("_new"))
     return UpsertResult(out, inserted, dates)

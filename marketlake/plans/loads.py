@@ -179,7 +179,8 @@ def load_eod_bars(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symb
         found = discover_eod_symbols(rows, symbols, per_exchange)
         all_syms, new_syms = _add_symbols(symbols, found, "first_row_seq", audit)
     win = winners(resolve_eod_rows(rows, all_syms))
-    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=True, null_safe=null_safe)
+    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=True, null_safe=null_safe,
+                      dates=stage)
     return BarLoad(res.bars, all_syms, new_syms, res.inserted, eod_rejects(rows, all_syms), res.dates)
 
 
@@ -196,7 +197,7 @@ def load_eod_bars_by_ticker(stage: DataFrame, files: DataFrame, symbols: DataFra
     all_syms, new_syms = _add_symbols(symbols, first, "row_seq", audit)
     s = all_syms.select("symbol_id", keys.key("ticker").alias("tkey"))
     win = winners(rows.where(F.col("tkey").isNotNull()).join(s, "tkey"))
-    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=False)
+    res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=False, dates=stage)
     rejects = rows.where(F.col("tkey").isNull()).select("row_seq", "ticker", "file_id",
                                                         F.lit("no_ticker").alias("reason"))
     return BarLoad(res.bars, all_syms, new_syms, res.inserted, rejects, res.dates)
@@ -234,7 +235,7 @@ def load_ticker_files(stage: DataFrame, files: DataFrame, symbols: DataFrame, ba
     found = discover_file_symbols(rows, symbols)
     all_syms, new_syms = _add_symbols(symbols, found, "row_seq", audit)
     win = winners(resolve_by_ticker(rows, all_syms))
-    res = upsert_bars(bars, win, new_files, ["file_id", *MEASURES], audit, require_change=False)
+    res = upsert_bars(bars, win, new_files, ["file_id", *MEASURES], audit, require_change=False, dates=stage)
     return BarLoad(res.bars, all_syms, new_syms, res.inserted, None, res.dates, new_files)
 
 
