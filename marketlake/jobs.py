@@ -263,14 +263,14 @@ def _eod_winners_on_stored_symbols(t: Tables) -> DataFrame:
 def update_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     res = upsert_bars(t.bar_history, _eod_winners_on_stored_symbols(t), t.file_log, ["file_id", *MEASURES],
-                      LOAD_AUDIT, require_change=True, insert=False)
+                      LOAD_AUDIT, require_change=True, insert=False, dates=t.eod_stage)
     return res.bars.select(*BAR_OUT)
 
 
 def insert_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     res = upsert_bars(t.bar_history, _eod_winners_on_stored_symbols(t), t.file_log, ["file_id", *MEASURES],
-                      LOAD_AUDIT, require_change=True)
+                      LOAD_AUDIT, require_change=True, dates=t.eod_stage)
     return res.inserted.select(*BAR_OUT)
 
 
@@ -361,14 +361,14 @@ def _ticker_winners(t: Tables) -> DataFrame:
 def update_ticker_bars_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     res = upsert_bars(t.bar_history, _ticker_winners(t), t.file_log, ["file_id", *MEASURES], LOAD_AUDIT,
-                      require_change=False, insert=False)
+                      require_change=False, insert=False, dates=t.ticker_stage)
     return res.bars.select(*BAR_OUT)
 
 
 def insert_ticker_bars_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     res = upsert_bars(t.bar_history, _ticker_winners(t), t.file_log, ["file_id", *MEASURES], LOAD_AUDIT,
-                      require_change=False)
+                      require_change=False, dates=t.ticker_stage)
     return res.inserted.select(*BAR_OUT)
 
 
