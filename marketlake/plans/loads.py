@@ -34,7 +34,7 @@ from marketlake.functions import keys, paths
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.ranking import earliest_per_key, latest_per_key
 from marketlake.operators.upsert import BAR_KEY, MEASURES, Audit, unlocked_file, upsert_bars
-from marketlake.plans.catalog import map_files_to_exchanges, retag_etf_files, retag_etf_rows
+from marketlake.plans.catalog import retag_etf_files, retag_etf_rows
 
 SYMBOL_COLS = ("symbol_id", "source_id", "type_id", "exchange_id", "file_id", "ticker", "name",
                "description", "changed_by", "changed_at")
@@ -80,10 +80,12 @@ def eod_rows(stage: DataFrame, files: DataFrame, exchanges: DataFrame) -> DataFr
     """Staged daily rows with ``tkey`` (normalised ticker or null), ``in_log`` (file
     registered) and ``exchange_id`` (from the file name; null when it maps to none).
     A file whose prefix names two same-named exchanges gives one row per exchange."""
-    fmap = map_files_to_exchanges(files, exchanges).select("file_id", "exchange_id")
-    reg = files.select("file_id", F.lit(True).alias("in_log"))
+    # one join of the staged rows with the file log, then a broadcast join with the
+    # (fixed, small) exchange list on the name key derived once per file
+    f = files.select("file_id", keys.key(paths.exchange_prefix("path")).alias("_xk"), F.lit(True).alias("in_log"))
+    e = F.broadcast(exchanges.select("exchange_id", keys.key("name").alias("_xk")))
     return (stage.withColumn("tkey", keys.ticker_or_null("ticker"))
-            .join(reg, "file_id", "left").join(fmap, "file_id", "left")
+            .join(f, "file_id", "left").join(e, "_xk", "left").drop("_xk")
             .withColumn("in_log", F.coalesce("in_log", F.lit(False))))
 
 
@@ -103,8 +105,11 @@ def discover_eod_symbols(rows: DataFrame, symbols: DataFrame, per_exchange: bool
         return first.select("ticker", "exchange_id", "source_id", "file_id",
                             F.col("row_seq").alias("first_row_seq"), F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"))
     cand = cand.join(_symbol_keys(symbols), "ticker", "left_anti")
-    first = earliest_per_key(cand.groupBy("ticker", "row_seq", "source_id", "file_id")
-                             .agg(F.min("exchange_id").alias("exchange_id")), ["ticker"], "row_seq")
+    # lowest row_seq first; a file naming two same-named exchanges gives its smallest id
+    # (a null exchange sorts after any id, so it is kept only when the row maps nowhere)
+    order = F.struct(F.col("row_seq"), F.col("exchange_id").isNull(), F.col("exchange_id"))
+    first = cand.groupBy("ticker").agg(F.min_by(F.struct("row_seq", "exchange_id", "source_id", "file_id"),
+                                                order).alias("_f")).select("ticker", "_f.*")
     return first.where(F.col("exchange_id").isNotNull()).select(
         "ticker", "exchange_id", "source_id", "file_id", F.col("row_seq").alias("first_row_seq"),
         F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"))
