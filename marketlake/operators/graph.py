@@ -4,10 +4,11 @@
 side, shared keys on the other) with the smallest node id reachable through
 keys. Each round is two aggregations - min label per key, then min label per
 node - both of which combine map-side, so a key shared by a large share of
-the nodes does not become one oversized task. Rounds repeat until no label
-changes. Lineage is cut after every round with a reliable ``checkpoint()``
-into the session's checkpoint folder, so a lost executor recomputes one
-round, not the whole loop.
+the nodes does not become one oversized task - followed by a shortcut join
+(a node takes its label's label). Rounds repeat until no label changes.
+Lineage is cut after every round with a reliable ``checkpoint()`` into the
+session's checkpoint folder, so a lost executor recomputes one round, not
+the whole loop.
 
 ``walk_to_root`` follows parent pointers with pointer doubling (each round
 doubles the distance covered), so a chain of length L needs about log2(L)
@@ -31,8 +32,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
     for _ in range(max_rounds):
         key_min = e.join(labels, node_col).groupBy(key_col).agg(F.min("group_id").alias("_m"))
         node_min = e.join(key_min, key_col).groupBy(node_col).agg(F.min("_m").alias("_m"))
-        new = (labels.join(node_min, node_col, "left")
-               .select(node_col, F.least("group_id", F.coalesce("_m", "group_id")).alias("group_id"))
+        step = (labels.join(node_min, node_col, "left")
+                .select(node_col, F.least("group_id", F.coalesce("_m", "group_id")).alias("group_id")))
+        # shortcut: a label is itself a node of the same component, so a node may take its
+        # label's label; chains then shrink geometrically instead of by one key per round
+        hop = step.select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop"))
+        new = (step.join(hop, "group_id", "left")
+               .select(node_col, F.least("group_id", F.coalesce("_hop", "group_id")).alias("group_id"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("group_id", "_old"), node_col)
                    .where(F.col("group_id") != F.col("_old")).limit(1).count())

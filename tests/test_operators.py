@@ -141,3 +141,24 @@ def test_approx_growth_percentiles_within_rank_error(spark):
             target = math.ceil(p * n)
             lo, hi = max(1, target - tol), min(n, target + tol)
             assert getattr(got[eid], name) in vs[lo - 1:hi]
+
+
+def test_normalize_tickers_laws(spark):
+    rng = random.Random(11)
+    alphabet = ["a", "B", " ", "\t", "é", "ß", "1", ".", "Z"]
+    # made-up tickers with padding, tabs, mixed case and empty values
+    raw = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(400)] + [None, "", "   "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(raw)], "row_seq long, ticker string")
+    once = {r.row_seq: (r.ticker, r.rejected) for r in catalog.normalize_tickers(df).collect()}
+    twice_df = catalog.normalize_tickers(catalog.normalize_tickers(df).select("row_seq", "ticker"))
+    twice = {r.row_seq: r.ticker for r in twice_df.collect()}
+    variant = spark.createDataFrame([(i, None if t is None else "  " + t.lower() + " ") for i, t in enumerate(raw)],
+                                    "row_seq long, ticker string")
+    other = {r.row_seq: r.ticker for r in catalog.normalize_tickers(variant).collect()}
+    for i, t in enumerate(raw):
+        norm, rejected = once[i]
+        assert rejected == (t is None or t.strip(" ") == "")
+        assert twice[i] == norm
+        assert other[i] == norm
+        if norm is not None and "\t" in t.strip(" "):
+            assert "\t" in norm   # only spaces are trimmed; a tab stays part of the ticker
