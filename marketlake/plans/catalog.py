@@ -131,10 +131,25 @@ def check_constraints(sources: DataFrame, files: DataFrame, exchanges: DataFrame
            ("bar_history", bars, "source_id", "source_id"),
            ("bar_history", bars, "symbol_id", "symbol_id"),
            ("bar_history", bars, "file_id", "file_id")]
+    # one pass per child table: its key columns stacked into (column, value) rows and
+    # counted map-side, so the bars are scanned once and only distinct ids shuffle
+    by_table: dict[str, list] = {}
+    frames = {}
     for table, df, col, parent in fks:
-        p = parents[parent].distinct()
-        orphans = df.select(col).where(F.col(col).isNotNull()).join(p, F.col(col) == F.col("_p"), "left_anti")
-        out.append(viol(orphans, table, "foreign_key", col))
+        by_table.setdefault(table, []).append((col, parent))
+        frames[table] = df
+    tagged_parents = None
+    for col, parent in {(c, p) for _, _, c, p in fks}:
+        tp = parents[parent].select(F.lit(col).alias("column_name"), F.col("_p").alias("_v")).distinct()
+        tagged_parents = tp if tagged_parents is None else tagged_parents.unionByName(tp)
+    for table, cols in by_table.items():
+        args = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c, _ in cols)
+        stacked = frames[table].select(F.expr(f"stack({len(cols)}, {args}) AS (column_name, _v)"))
+        counted = (stacked.where(F.col("_v").isNotNull()).groupBy("column_name", "_v")
+                   .agg(F.count(F.lit(1)).alias("n_rows")))
+        orphans = counted.join(tagged_parents, ["column_name", "_v"], "left_anti")
+        out.append(orphans.select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                                  "column_name", F.col("_v").cast("string").alias("bad_value"), "n_rows"))
 
     for table, df, col in (("symbol_dim", symbols, "ticker"), ("exchange_dim", exchanges, "name"),
                            ("bar_history", bars, "bar_date"), ("file_log", files, "path")):
