@@ -62,6 +62,10 @@ class Warehouse:
     def version(self) -> int:
         return max((r["version"] for r in self._manifest()), default=0)
 
+    def tables(self) -> set[str]:
+        """Names of the published tables."""
+        return {r["table"] for r in self._manifest()}
+
     def read(self, table: str, years: list[int] | None = None) -> DataFrame:
         """The published state of ``table``; for bars, optionally only some years.
 

@@ -13,8 +13,9 @@ bar - so applying batches one by one on top of each other could differ from
 one load of everything. Each micro-batch is therefore appended idempotently
 (one folder per batch id, overwritten on replay) to a staged table, and the
 published state is recomputed as the daily load of all staged rows over the
-fixed starting state. The result after any sequence of batches and restarts
-equals one batch load of everything that arrived.
+fixed starting state, rewriting only the bar years those rows touch. The
+result after any sequence of batches and restarts equals one batch load of
+everything that arrived.
 """
 
 from __future__ import annotations
@@ -75,11 +76,18 @@ def stream_eod_load(spark: SparkSession, stream: DataFrame, base: Tables, out: W
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
         staged = spark.read.parquet(staged_root).drop("batch_id")
-        res = loads.load_eod_bars(staged, base.file_log, base.exchange_dim, base.symbol_dim, base.bar_history, audit)
+        # only the years of the staged dates can differ from the starting state
+        years = sorted(r[0] for r in staged.select(F.year("bar_date")).distinct().collect() if r[0] is not None)
+        bars = base.bar_history.where(F.year("bar_date").isin(years))
+        res = loads.load_eod_bars(staged, base.file_log, base.exchange_dim, base.symbol_dim, bars, audit)
         catalog.raise_on_violations(catalog.check_load(base.feed_sources, base.file_log, base.exchange_dim,
                                                        res.symbols, res.new_symbols, res.inserted))
-        out.publish({"symbol_dim": res.symbols, "eod_rejects": res.rejects}, bars=res.bars.select(*BAR_COLS))
+        out.publish({"symbol_dim": res.symbols, "eod_rejects": res.rejects}, bars=res.bars.select(*BAR_COLS),
+                    years=years)
 
+    if BARS not in out.tables():
+        # the starting bars are published once; micro-batches then rewrite only touched years
+        out.publish({}, bars=base.bar_history.select(*BAR_COLS))
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
