@@ -162,3 +162,35 @@ def test_normalize_tickers_laws(spark):
         assert other[i] == norm
         if norm is not None and "\t" in t.strip(" "):
             assert "\t" in norm   # only spaces are trimmed; a tab stays part of the ticker
+
+
+def _parts_brute(path):
+    last = max(path.rfind("\\"), path.rfind("/"))
+    directory = None if last < 0 else path[:last]
+    short = path[last + 1:]
+    no_ext = short[:short.rfind(".")] if "." in short else short
+    return directory, short, no_ext, short.split(".", 1)[0]
+
+
+def test_path_parts_against_brute_force(spark):
+    rng = random.Random(5)
+    pieces = ["D:", "\\", "/", ".", "a", "Ü", " ", "_", "NYSE", "x.y", ""]
+    paths_ = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(500)]
+    df = spark.createDataFrame(list(enumerate(paths_)), "file_id long, path string")
+    got = {r.file_id: tuple(r)[1:] for r in catalog.path_parts(df).collect()}
+    for i, p in enumerate(paths_):
+        assert got[i] == _parts_brute(p), p
+
+
+def test_route_files_rules(spark):
+    landed = spark.createDataFrame([
+        ("D:\\EOD Data\\Daily\\b0\\EUREX_1.csv",), ("D:\\EOD Data\\History\\b0\\EUREX_1.zip",),
+        ("D:\\EOD Data\\History\\b0\\AMEX_1.zip",), ("d:\\eod data\\daily\\in\\deep\\cfe_20240830.CSV",),
+        ("D:\\EOD Data\\History\\b0\\deeper\\NYSE_2024.zip",), ("D:\\EOD Data\\Daily\\b0\\readme.txt",),
+        ("D:\\EOD Data\\Daily\\b0\\BATS_20240830.csv",), ("D:\\EOD Data\\History\\b0\\TSXV_2024.zip",)],
+        "path string").withColumn("size_bytes", F.lit(1)).withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
+    got = {r.path.rsplit("\\", 1)[-1]: (r.kind, r.layout) for r in catalog.route_files(landed).collect()}
+    assert got == {"EUREX_1.csv": ("daily", "no_open_interest"), "EUREX_1.zip": ("historic", "open_interest"),
+                   "AMEX_1.zip": ("historic", None), "cfe_20240830.CSV": ("daily", "open_interest"),
+                   "NYSE_2024.zip": (None, None), "readme.txt": (None, None),
+                   "BATS_20240830.csv": ("daily", None), "TSXV_2024.zip": ("historic", "no_open_interest")}
