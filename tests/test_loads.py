@@ -323,3 +323,41 @@ def test_load_audit_totals_match_the_load(spark):
     assert tot.n_rejected == res.rejects.count()
     changed = res.bars.where((F.col("changed_by") == "tester")).count() - res.inserted.count()
     assert changed >= tot.n_updated
+
+
+def test_gate_blocks_added_violations(spark, tables):
+    files, exchanges, symbols, bars, stage = tables
+    sources = spark.createDataFrame([(3,)], "source_id long")
+    clash = symbols.where(F.col("symbol_id") == 1)   # a new symbol reusing a stored id
+    orphan = spark.createDataFrame([bar(3, 999, 10, D2, 1)], BAR_SCHEMA)   # a bar for an unknown symbol
+    v = catalog.check_load(sources, files, exchanges, symbols.unionByName(clash), clash, orphan)
+    got = {(r.table_name, r.rule, r.column_name, r.bad_value) for r in v.collect()}
+    assert ("symbol_dim", "primary_key", "symbol_id", "1") in got
+    assert ("bar_history", "foreign_key", "symbol_id", "999") in got
+    with pytest.raises(catalog.ConstraintViolation):
+        catalog.raise_on_violations(v)
+    clean = catalog.check_load(sources, files, exchanges, symbols, symbols.limit(0),
+                               spark.createDataFrame([bar(3, 1, 10, D2, 1)], BAR_SCHEMA))
+    catalog.raise_on_violations(clean)
+
+
+def test_registration_refuses_with_reasons(spark):
+    sources = spark.createDataFrame([(0, None, "Vendor"), (3, 0, "Daily")], "source_id long, parent_id long, name string")
+    new = spark.createDataFrame([(None, 3, "Zed feed"), (None, 3, "Alpha feed"), (500, 0, "Explicit"),
+                                 (None, 0, "  "), (None, 42, "Orphan"), (3, 0, "Taken")],
+                                "source_id long, parent_id long, name string")
+    out, rejected = catalog.register_sources(sources, new)
+    assert {r.name: r.source_id for r in out.collect()} == {"Vendor": 0, "Daily": 3, "Explicit": 500,
+                                                             "Alpha feed": 501, "Zed feed": 502}
+    assert {(r.name, r.reason) for r in rejected.collect()} == {
+        ("  ", "empty_name"), ("Orphan", "unknown_parent"), ("Taken", "duplicate_id")}
+    files = spark.createDataFrame([(7, 3, "D:\\a.csv", 1, None, False, False)],
+                                  "file_id long, source_id long, path string, size_bytes long, "
+                                  "modified_at timestamp_ntz, is_altered boolean, is_locked boolean")
+    manifest = spark.createDataFrame([(3, "D:\\a.csv", 2, None), (3, "", 1, None), (9, "D:\\b.csv", 1, None),
+                                      (None, "D:\\c.csv", 1, None), (0, "D:\\0.csv", 1, None)],
+                                     "source_id long, path string, size_bytes long, modified_at timestamp_ntz")
+    after, refused = catalog.register_files(files, manifest, sources)
+    assert sorted((r.file_id, r.path) for r in after.collect()) == [(7, "D:\\a.csv"), (8, "D:\\0.csv"), (9, "D:\\a.csv")]
+    assert {(r.path, r.reason) for r in refused.collect()} == {
+        ("", "empty_path"), ("D:\\b.csv", "unknown_source"), ("D:\\c.csv", "unknown_source")}
