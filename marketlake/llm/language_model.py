@@ -81,14 +81,15 @@ def store_of(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Writes each array as a file under its final name only once it is whole, so a repeated task does no harm."""
+    """Writes each array, in its narrowest integer type, as a .npy file that gets its final name
+    only once it is whole, so a repeated task does no harm."""
     store, path = store_of(folder)
     store.create_dir(path)
     for field, values in arrays.items():
         draft = f"{path}/.{name}.{field}.{uuid.uuid4().hex}"
         with store.open_output_stream(draft) as out:
-            out.write(values.tobytes())
-        store.move(draft, f"{path}/{name}.{field}")
+            np.save(out, values.astype(np.min_scalar_type(int(values.max(initial=0)))) if field != "key" else values)
+        store.move(draft, f"{path}/{name}.{field}.npy")
 
 
 def _pairs(parts: int):
@@ -132,7 +133,7 @@ def _pair_arrays(folder: str, parts: int):
         count = np.add.reduceat(got["count"][order], heads)
         u, v = got["u"][order[heads]], got["v"][order[heads]]
         key = key[heads]
-        write_arrays(folder, f"pairs-{part_of(key[:1], parts)[0]}", key=key, count=np.minimum(count, 2**32 - 1).astype(np.uint32))
+        write_arrays(folder, f"pairs-{part_of(key[:1], parts)[0]}", key=key, count=count)
         ones, none = np.ones_like(count), np.zeros_like(count)
         second, of_second = summed(v, count=count, before=ones)
         first, of_first = summed(u, total=count, once=(count == 1) * ones, twice=(count == 2) * ones, more=(count > 2) * ones)
@@ -207,25 +208,25 @@ class _Arrays:
             path = local
         self.path, self.parts, self.open = path, model.parts, {}
 
-    def file(self, name: str, kind: type) -> np.ndarray:
+    def file(self, name: str) -> np.ndarray:
         if name not in self.open:
-            path = f"{self.path}/{name}"
-            self.open[name] = np.memmap(path, kind, "r") if os.path.exists(path) else np.zeros(0, kind)
+            path = f"{self.path}/{name}.npy"
+            self.open[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
         return self.open[name]
 
-    def find(self, table_name: str, keys: np.ndarray, fields: tuple[str, ...], kind: type) -> list[np.ndarray]:
+    def find(self, table_name: str, keys: np.ndarray, fields: tuple[str, ...]) -> list[np.ndarray]:
         """Values of sorted keys; 0 where a key is absent."""
         out = [np.zeros(len(keys), np.int64) for _ in fields]
         part = part_of(keys, self.parts)
         edges = np.searchsorted(part, np.arange(self.parts + 1))
         for p in np.unique(part):
             a, b = edges[p], edges[p + 1]
-            stored = self.file(f"{table_name}-{p}.key", np.uint64)
+            stored = self.file(f"{table_name}-{p}.key")
             if len(stored):
                 at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                 hit = np.flatnonzero(stored[at] == keys[a:b])
                 for values, field in zip(out, fields, strict=True):
-                    values[a + hit] = self.file(f"{table_name}-{p}.{field}", kind)[at[hit]]
+                    values[a + hit] = self.file(f"{table_name}-{p}.{field}")[at[hit]]
         return out
 
 
@@ -240,14 +241,14 @@ def _score(model: Model):
                 u, v, text = with_ends(w)
                 known, place = np.unique(np.concatenate([v, u]), return_inverse=True)
                 here, previous = place[:len(v)], place[len(v):]
-                count, before, total, once, twice, more = arrays.find("words", known, WORD_FIELDS, np.int64)
+                count, before, total, once, twice, more = arrays.find("words", known, WORD_FIELDS)
                 single = np.maximum(before - off(model.word_discounts, before), 0) / max(model.pairs, 1)
                 single += model.spare / (model.vocabulary + 1)
                 kept = np.ones(len(known))  # what a context leaves to the single-word probability
                 seen = total > 0
                 kept[seen] = (once * model.pair_discounts[1] + twice * model.pair_discounts[2] + more * model.pair_discounts[3])[seen] / total[seen]
                 keys, of = np.unique(pair(u, v), return_inverse=True)
-                times = arrays.find("pairs", keys, PAIR_FIELDS, np.uint32)[0][of]
+                times = arrays.find("pairs", keys, PAIR_FIELDS)[0][of]
                 chance = np.maximum(times - off(model.pair_discounts, times), 0) / np.maximum(total[previous], 1)
                 chance += kept[previous] * single[here]
                 base = np.log10((count[here] + 1) / (model.tokens + model.vocabulary + 1))
