@@ -237,7 +237,7 @@ def _score(model: Model):
         arrays = _Arrays(model)
         for batch in batches:
             found = []
-            for w in words(batch["text"], 4 << 20):
+            for w in words(batch["text"], 2 << 20):
                 u, v, text = with_ends(w)
                 known, place = np.unique(np.concatenate([v, u]), return_inverse=True)
                 here, previous = place[:len(v)], place[len(v):]

@@ -63,7 +63,7 @@ class WordIds:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
-        for w in words(column, 4 << 20):
+        for w in words(column):
             if len(self.keys) > KNOWN:
                 self.reset()
             distinct, first = np.unique(w.hashes, return_index=True)

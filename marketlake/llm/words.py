@@ -75,13 +75,8 @@ class _Tables:
             self.power, self.inverse = one(_MULTIPLIER), one(pow(_MULTIPLIER, -1, 1 << 64))
 
 
-_tables: list[_Tables] = []
-
-
 def words(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
-    if not _tables:
-        _tables.append(_Tables())
-    t = _tables[0]
+    t = _Tables()
     for first, data, offsets in text_slices(texts, size):
         if not len(data):
             none = np.zeros(0, np.int64)
