@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import remainder, table
+from marketlake.llm.common import remainder, small_batches, table
 from marketlake.llm.words import Words, affix, mix, words
 
 SAMPLE = 300
@@ -71,6 +71,7 @@ def forward_backward(score: np.ndarray, moves: np.ndarray, inside: np.ndarray) -
 
 def fit(docs: DataFrame, id_col: str, lang: str = "lang", text: str = "text", rounds: int = 40) -> Tagger:
     """Learns from the rows with a language."""
+    small_batches(docs.sparkSession)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     picked = (docs.select(F.col(id_col).alias("id"), F.col(lang).alias("lang")).dropna()
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE).select("id", F.col("lang").alias("known")))

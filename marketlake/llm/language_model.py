@@ -32,7 +32,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import by_part, packed_rows, part_of, partitions, remainder, table, unpacked
+from marketlake.llm.common import by_part, packed_rows, part_of, partitions, remainder, small_batches, table, unpacked
 from marketlake.llm.words import Words, mix, pair, words
 from marketlake.session import work_root
 
@@ -179,6 +179,7 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
 def train(texts: DataFrame, text: str = "text", folder: str | None = None) -> Model:
     """Counts all rows of the column ``text`` and stores the model under ``folder`` (default: the session's shared folder)."""
     spark = texts.sparkSession
+    small_batches(spark)
     folder, parts = folder or work_root(spark, "language-model"), partitions(spark)
     blobs = lambda *names: "part int, " + ", ".join(f"{n} binary" for n in names)
     pairs = texts.select(F.col(text).cast("string").alias("text")).mapInArrow(_pairs(parts), blobs("u", "v", "count"))

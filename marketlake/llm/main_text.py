@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import table
+from marketlake.llm.common import small_batches, table
 from marketlake.llm.labelled_pages import PAGES
 
 #: Elements that are part of a line of text.
@@ -208,5 +208,6 @@ def main_text(page: Column, model: Potentials) -> Column:
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
+    small_batches(spark)
     pages = table(spark, root, "pages").select("page_id", "url", main_text(F.col("html"), train(PAGES)).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.common import saved, table
+from marketlake.llm.common import saved, small_batches, table
 from marketlake.llm.language_model import END, with_ends
 from marketlake.llm.words import words
 
@@ -46,6 +46,7 @@ class WordIds:
     For tokenizers that lower-case, drop white space and encode each word by itself."""
 
     def __init__(self, definition: str, end_id: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.reset()
 
@@ -54,7 +55,7 @@ class WordIds:
         self.start, self.length = np.array([0]), np.array([1])
 
     def learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for i in range(0, len(texts), 8192) for x in self.tokenizer.encode_batch_fast(texts[i:i + 8192], add_special_tokens=False)]
         length = np.array([len(x) for x in found])
         start = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
@@ -178,6 +179,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str, text: str = "text", end_i
             yield Piece(r["doc"], r["start"], np.frombuffer(r["ids"], "<u4"), r["doc_tokens"])
 
     encoder: list[WordIds] = []
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     parts, level = rows.rdd.getNumPartitions(), 0
     packed = saved(rows.mapInArrow(_pack(size, windows, 0, of_texts, keep_ids, parts <= 1), _SCHEMA))

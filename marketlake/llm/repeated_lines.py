@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from marketlake.llm.common import by_part, packed_rows, part_of, partitions, table, unpacked
+from marketlake.llm.common import by_part, packed_rows, part_of, partitions, small_batches, table, unpacked
 from marketlake.llm.words import Words, mix, pair, words
 
 FLUSH = 2_000_000  # windows a task holds before it hands them on
@@ -109,6 +109,7 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_runs(docs: DataFrame, id_col: str, text: str = "text", min_words: int = 50) -> DataFrame:
     """(doc, runs): for each document with copied lines, (first, last) of windows that cover them; lines with words count from 0."""
     parts = partitions(docs.sparkSession)
+    small_batches(docs.sparkSession)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     found = rows.mapInArrow(_search(parts, min_words), "part int, name binary, doc binary, first binary, last binary, copy binary")
     return (by_part(found, parts, _copies, "doc bigint, first int, last int")

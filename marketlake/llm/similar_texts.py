@@ -32,11 +32,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import by_part, packed_rows, part_of, partitions, saved, table, unpacked
+from marketlake.llm.common import by_part, packed_rows, part_of, partitions, saved, small_batches, table, unpacked
 from marketlake.llm.words import Words, mix, pair, words
 from marketlake.operators.graph import connected_components
 
-FLUSH = 3_000_000  # cells a task holds before it hands them on
+FLUSH = 1_500_000  # cells a task holds before it hands them on
 SAMPLE = 10_000  # documents sampled for frequent shingles
 OFTEN = 10  # sampled documents that make a shingle frequent
 LIMIT = 8_000_000  # shingles of a region that one task joins
@@ -289,6 +289,7 @@ def similar_groups(docs: DataFrame, id_col: str, text: str = "text", shingle: in
     """(id, component_id) of every document that some other one links to: |A and B| * whole >= |A or B| * part on sets of
     ``shingle``-word shingles. component_id is the smallest id reachable by links."""
     parts = partitions(docs.sparkSession)
+    small_batches(docs.sparkSession)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     frequent = _frequent(rows, shingle, parts)
     found = rows.mapInArrow(_candidates(shingle, part, whole, parts, frequent), "part int, sign binary, doc binary, link binary")

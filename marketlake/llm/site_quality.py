@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import saved, table
+from marketlake.llm.common import saved, small_batches, table
 from marketlake.llm.words import Words, affix, mix, words
 
-SAMPLE = 8_000  # labelled documents the classifier is fitted on
+SAMPLE = 5_000  # labelled documents the classifier is fitted on
 CLEAR = 6  # bad documents in the sample that a listed word is in, at least
 _SYMBOLS = [*b"#%&*$!|<>{}[]=_^~@\\+"]
 
@@ -90,6 +90,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str, good: Column, text: str = "text") -> Classifier:
     """``labels``: (id, ...) with ``good`` an expression over its columns."""
+    small_batches(docs.sparkSession)
     picked = labels.select(F.col(id_col).alias("id"), good.alias("good")).dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(SAMPLE)
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text).cast("string").alias("text")).join(F.broadcast(picked), "id")
             .dropDuplicates(["text"]).select("good", "text").mapInArrow(_features, "good boolean, words binary, shape binary").toArrow())
