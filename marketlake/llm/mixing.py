@@ -26,6 +26,7 @@ TOPICS = {
     "legal": r"(?i)licensed under|released under|rights reserved|copyright",
     "contact": r"[\w.+-]+@[\w-]+\.\w|https?://|\+?\d[\d ()-]{7,}\d",
 }
+CELLS = 100_000  # cells that one task takes
 DIMENSIONS = ("_source", "_lang", "_topic")
 
 
@@ -86,6 +87,7 @@ def probabilities(docs: DataFrame, text: str = "text", source: str = "source", l
                         topic_of(F.col(text), topics).alias("_topic"))
     tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     cells = saved(keyed.groupBy(*DIMENSIONS).agg(F.sum(tokens).alias("tokens")))
+    cells = cells.coalesce(1 + cells.count() // CELLS)  # a small table needs no shuffle for its marginals
     weights = saved(rake(cells, {f"_{k}": v for k, v in (targets or {}).items()}, temper))
     scale = common_scale(weights, part)
     rates = weights.select(*(F.col(d).alias(f"cell{d}") for d in DIMENSIONS), F.least(F.lit(1.0), F.col("weight") * scale).alias("probability"))
