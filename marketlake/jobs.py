@@ -494,7 +494,7 @@ def stream_eod_files_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     work = work_root(spark, "stream_eod_files")
     out = Warehouse(spark, f"{work}/warehouse")
-    stream = eod_stream.stage_stream(spark, root, t.eod_stage.schema, "eod_stage.parquet")
+    stream = eod_stream.stage_stream(spark, f"{root}/eod_stage.parque[t]", t.eod_stage.schema)
     q = eod_stream.stream_eod_load(spark, stream, t, out, f"{work}/staged", f"{work}/checkpoint", LOAD_AUDIT)
     q.awaitTermination()
     return eod_stream.read_bars(out)
@@ -505,7 +505,7 @@ def stream_last_close_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     work = work_root(spark, "stream_last_close")
     out = Warehouse(spark, f"{work}/warehouse")
-    stream = eod_stream.stage_stream(spark, root, t.eod_stage.schema, "eod_stage.parquet")
+    stream = eod_stream.stage_stream(spark, f"{root}/eod_stage.parque[t]", t.eod_stage.schema)
     q = eod_stream.stream_last_close(spark, stream, t.file_log, out, f"{work}/checkpoint")
     q.awaitTermination()
     return out.read(eod_stream.LAST_CLOSE)

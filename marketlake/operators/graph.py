@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from marketlake.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_col: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_col: str) -> DataFrame:
     """``nodes(node_col)``, ``edges(node_col, key_col)`` -> ``(node_col, group_id)``."""
     checkpoint_dir(nodes.sparkSession)
     e = edges.select(node_col, key_col).distinct().checkpoint()
     labels = nodes.select(node_col).distinct().withColumn("group_id", F.col(node_col)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = e.join(labels, node_col).groupBy(key_col).agg(F.min("group_id").alias("_m"))
         node_min = e.join(key_min, key_col).groupBy(node_col).agg(F.min("_m").alias("_m"))
         step = (labels.join(node_min, node_col, "left")
@@ -45,7 +44,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,

@@ -93,13 +93,14 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
     # bounded by the trading calendar (one row per day), so safe to broadcast
     touched = bars.join(F.broadcast(dates), "bar_date", "left_semi").withColumn("_stored", F.lit(True))
     untouched = bars.join(F.broadcast(dates), "bar_date", "left_anti")
+    # locks are looked up before the outer join: new bars have no file to look up, and would all meet under a null key
+    lock, ok = unlocked_file(files, F.col("file_id"))
+    touched = touched.join(lock, F.col("file_id") == F.col("_lock_fid"), "left")
 
     inc = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in key],
                           *[F.col(c).alias(f"_n_{c}") for c in set_cols if c in incoming.columns],
                           F.lit(True).alias("_hit"))
     j = touched.join(inc, _key_match(touched, inc), "full_outer" if insert else "left")
-    lock, ok = unlocked_file(files, F.col("file_id"))
-    j = j.join(lock, F.col("file_id") == F.col("_lock_fid"), "left")
     stored = F.coalesce(F.col("_stored"), F.lit(False))
     cond = stored & F.coalesce(F.col("_hit"), F.lit(False)) & F.coalesce(ok, F.lit(False))
     if require_change:

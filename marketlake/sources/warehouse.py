@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BARS = "bar_history"
+NO_BARS = 0  # data version of a year that holds no bars
 MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "table string, year int, data_version long, version long"
 
@@ -92,12 +93,13 @@ class Warehouse:
             parts.append(df)
         by_version: dict[int, list[int]] = {}
         for r in years:
-            by_version.setdefault(r["data_version"], []).append(r["year"])
+            if r["data_version"] != NO_BARS:
+                by_version.setdefault(r["data_version"], []).append(r["year"])
         for dv, ys in sorted(by_version.items()):
             root = f"{base}/version={dv}"
             parts.append(self.spark.read.option("basePath", root).parquet(*[f"{root}/year={y}" for y in ys]))
         if not parts:
-            return self.spark.read.parquet(f"{base}/version={rows[0]['data_version']}").limit(0)
+            return self.spark.read.parquet(f"{base}/version={max(r['data_version'] for r in rows)}").limit(0)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -127,13 +129,16 @@ class Warehouse:
             # within each file by date, so row groups cover narrow date ranges
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             (out.repartition(n, "bar_date", "symbol_id").sortWithinPartitions("year", "bar_date", "symbol_id")
-             .write.mode("overwrite").partitionBy("year").parquet(f"{self.root}/{BARS}/version={v}"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")  # clears what a stopped attempt left
+             .partitionBy("year").parquet(f"{self.root}/{BARS}/version={v}"))
             if years is None:
                 entries = {k: dv for k, dv in entries.items() if k[0] != BARS}
                 entries[(BARS, None)] = v
             else:
+                written = self.spark.read.schema(out.schema).parquet(f"{self.root}/{BARS}/version={v}")
+                filled = {r["year"] for r in written.select("year").distinct().collect()}
                 for y in years:
-                    entries[(BARS, int(y))] = v
+                    entries[(BARS, int(y))] = v if int(y) in filled else NO_BARS
         rows = [(t, y, dv, v) for (t, y), dv in sorted(entries.items(), key=lambda kv: (kv[0][0], kv[0][1] or -1))]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/version={v}"))

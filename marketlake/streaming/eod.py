@@ -35,7 +35,7 @@ LAST_CLOSE = "last_close"
 def stage_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged daily rows arriving as Parquet files in ``folder`` (optionally only names
-    matching ``file_glob``)."""
+    matching ``file_glob``). ``folder`` may be a pattern, which also matches single files."""
     r = spark.readStream.schema(schema)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
