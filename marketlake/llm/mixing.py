@@ -24,7 +24,7 @@ from marketlake.llm.common import saved, table
 #: Topic of a text: the first whose pattern it contains, else "prose".
 TOPICS = {
     "legal": r"(?i)licensed under|released under|rights reserved|copyright",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|https?://|\+?\d[\d ()-]{7,}\d",
+    "contact": r"[\w.+-]@[\w-]+\.\w|https?://|\d[\d ()-]{7,}\d",
 }
 CELLS = 100_000  # cells that one task takes
 DIMENSIONS = ("_source", "_lang", "_topic")
@@ -85,7 +85,7 @@ def probabilities(docs: DataFrame, text: str = "text", source: str = "source", l
     ``targets``: shares by value for "source", "lang" or "topic"."""
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).cast("string").alias("_source"), F.col(lang).cast("string").alias("_lang"),
                         topic_of(F.col(text), topics).alias("_topic"))
-    tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
     cells = saved(keyed.groupBy(*DIMENSIONS).agg(F.sum(tokens).alias("tokens")))
     cells = cells.coalesce(1 + cells.count() // CELLS)  # a small table needs no shuffle for its marginals
     weights = saved(rake(cells, {f"_{k}": v for k, v in (targets or {}).items()}, temper))
