@@ -17,7 +17,7 @@ from marketlake.functions import keys
 from marketlake.operators.graph import walk_to_root
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.upsert import BAR_COLS, MEASURES, Audit, upsert_bars
-from marketlake.plans import catalog, loads, reconcile, report, runs, summary
+from marketlake.plans import catalog, loads, reconcile, report, runs, seeds, summary
 from marketlake.session import work_root
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import Warehouse
@@ -520,3 +520,34 @@ def eod_load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Per staged daily file: what the daily load would insert, update, refuse, skip or reject."""
     t = _t(spark, root)
     return loads.eod_load_audit(t.eod_stage, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history)
+
+
+def backtest_top_gainers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return report.backtest_top_gainers(t.bar_history, t.symbol_dim, ALL_EXCHANGES_N, REPORT_INTERVAL)
+
+
+def merge_unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols parked on the unknown exchange merged and their bars moved, published together; the bars."""
+    t = _t(spark, root)
+    symbols, bars = reconcile.merge_unknown_symbols(t.symbol_dim, t.bar_history, LOAD_AUDIT)
+    wh = Warehouse(spark, work_root(spark, "merge_unknown_symbols"))
+    wh.publish({"symbol_dim": symbols}, bars=bars)
+    return wh.read("bar_history").select(*BAR_OUT)
+
+
+def compare_feeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily files and per-ticker histories loaded, then the closes on which feeds disagree."""
+    t = _t(spark, root)
+    eod = runs.settle(_eod_load(t))
+    both = loads.load_ticker_files(t.ticker_stage, t.file_log, eod.symbols, eod.bars, LOAD_AUDIT)
+    return reconcile.feed_disagreements(both.bars, both.symbols, t.exchange_dim)
+
+
+def seed_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The starting rows added where they are missing; each with its id."""
+    t = _t(spark, root)
+    rows = seeds.seed_rows(spark, t.feed_sources, t.file_log, t.exchange_dim)
+    Warehouse(spark, work_root(spark, "seed_dimensions")).publish(
+        seeds.with_seeds(rows, t.feed_sources, t.file_log, t.exchange_dim, LOAD_AUDIT))
+    return rows

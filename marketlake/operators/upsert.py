@@ -55,7 +55,7 @@ def unlocked_file(files: DataFrame, file_col: Column) -> tuple[DataFrame, Column
     return lock, file_col.isNotNull() & (F.col("_lock") == F.lit(False))
 
 
-def _key_match(left: DataFrame, right: DataFrame) -> Column:
+def key_match(left: DataFrame, right: DataFrame) -> Column:
     """Null-safe match on the bar key: a null source or symbol is a value of its own, so a
     bar stored with a null source is found again when the same batch is replayed."""
     cond = None
@@ -100,7 +100,7 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
     inc = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in key],
                           *[F.col(c).alias(f"_n_{c}") for c in set_cols if c in incoming.columns],
                           F.lit(True).alias("_hit"))
-    j = touched.join(inc, _key_match(touched, inc), "full_outer" if insert else "left")
+    j = touched.join(inc, key_match(touched, inc), "full_outer" if insert else "left")
     stored = F.coalesce(F.col("_stored"), F.lit(False))
     cond = stored & F.coalesce(F.col("_hit"), F.lit(False)) & F.coalesce(ok, F.lit(False))
     if require_change:

@@ -26,6 +26,7 @@ a batch changes nothing. Discovery rules that use a first row use the lowest
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import keys, paths
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.ranking import earliest_per_key, latest_per_key
-from marketlake.operators.upsert import BAR_KEY, MEASURES, Audit, unlocked_file, upsert_bars
+from marketlake.operators.upsert import BAR_KEY, MEASURES, Audit, key_match, upsert_bars
 from marketlake.plans.catalog import retag_etf_files, retag_etf_rows
 
 SYMBOL_COLS = ("symbol_id", "source_id", "type_id", "exchange_id", "file_id", "ticker", "name",
@@ -142,9 +143,11 @@ def eod_rejects(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def locked_bar_conflicts(win: DataFrame, bars: DataFrame, files: DataFrame) -> DataFrame:
     """Winning staged rows whose changes a load refuses: the stored bar has no file or a locked one."""
-    w = win.select(*BAR_KEY, "row_seq", *[F.col(c).alias(f"_n_{c}") for c in ("file_id", *MEASURES)])
+    w = win.select(*[F.col(k).alias(f"_k_{k}") for k in BAR_KEY], "row_seq",
+                   *[F.col(c).alias(f"_n_{c}") for c in ("file_id", *MEASURES)])
     dates = win.select("bar_date").distinct()
-    b = bars.join(F.broadcast(dates), "bar_date", "left_semi").join(w, list(BAR_KEY))
+    b = bars.join(F.broadcast(dates), "bar_date", "left_semi")
+    b = b.join(w, key_match(b, w))
     lock = files.select(F.col("file_id").alias("_lock_fid"), F.col("is_locked").alias("_lock"))
     b = b.join(lock, F.col("file_id") == F.col("_lock_fid"), "left")
     diff = None
@@ -474,25 +477,19 @@ def eod_load_audit(stage: DataFrame, files: DataFrame, exchanges: DataFrame, sym
     null-safely, as in the load; only the bars of the batch's dates are read.
     """
     rows = eod_rows(stage, files, exchanges)
-    syms = symbols.select("symbol_id", "ticker", "exchange_id").unionByName(
-        discover_eod_symbols(rows, symbols).select(F.lit(None).cast("long").alias("symbol_id"), "ticker",
-                                                   "exchange_id"))
-    rejects = eod_rejects(rows, syms).select("file_id", F.lit(1).alias("_rej"))
-    resolved = resolve_eod_rows(rows, symbols.select("symbol_id", "ticker", "exchange_id").unionByName(
-        _numbered_discoveries(rows, symbols)))
+    found = assign_ids(discover_eod_symbols(rows, symbols), ["first_row_seq"], "symbol_id", max_id(symbols, "symbol_id"))
+    cols = ("symbol_id", "ticker", "exchange_id")
+    syms = symbols.select(*cols).unionByName(found.select(*cols))
+    resolved = resolve_eod_rows(rows, syms)
     win = winners(resolved)
-    lost = resolved.select(*BAR_KEY, "row_seq", "file_id").join(
-        win.select(*BAR_KEY, F.col("row_seq").alias("_w")), list(BAR_KEY)).where(F.col("row_seq") != F.col("_w"))
+    won = win.select(*[F.col(k).alias(f"_k_{k}") for k in BAR_KEY], F.col("row_seq").alias("_w"))
+    lost = resolved.join(won, key_match(resolved, won)).where(F.col("row_seq") != F.col("_w"))
     dates = win.select("bar_date").distinct()
     touched = bars.join(F.broadcast(dates), "bar_date", "left_semi")
     cmp = ("file_id", *MEASURES)
     stored = touched.select(*[F.col(k).alias(f"_k_{k}") for k in BAR_KEY],
                             *[F.col(c).alias(f"_o_{c}") for c in cmp])
-    match = None
-    for k in BAR_KEY:
-        c = win[k].eqNullSafe(stored[f"_k_{k}"])
-        match = c if match is None else match & c
-    j = win.join(stored, match, "left")
+    j = win.join(stored, key_match(win, stored), "left")
     lock = files.select(F.col("file_id").alias("_lf"), F.col("is_locked").alias("_locked"))
     j = j.join(lock, F.col("_o_file_id") == F.col("_lf"), "left")
     diff = None
@@ -509,16 +506,10 @@ def eod_load_audit(stage: DataFrame, files: DataFrame, exchanges: DataFrame, sym
     per_key = keyed.groupBy("file_id").agg(
         *[F.count(F.when(F.col("_s") == v, 1)).alias(n) for v, n in
           ((3, "n_inserted"), (2, "n_updated"), (1, "n_refused"), (0, "n_unchanged"))])
-    staged = stage.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    rej = rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rejected"))
-    sup = lost.select("row_seq", "file_id").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_superseded"))
-    out = staged.join(rej, "file_id", "left").join(sup, "file_id", "left").join(per_key, "file_id", "left")
-    cols = ["n_rejected", "n_superseded", "n_inserted", "n_updated", "n_refused", "n_unchanged"]
-    return out.select("file_id", "n_rows", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
-
-
-def _numbered_discoveries(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Discovered symbols with negative stand-in ids, unique and below every real id
-    (for an audit only; the ids are never stored)."""
-    found = discover_eod_symbols(rows, symbols)
-    return found.select((-F.monotonically_increasing_id() - 1).alias("symbol_id"), "ticker", "exchange_id")
+    # counts are stacked and summed, not joined, so that rows without a file keep theirs
+    counts = (stage.select("file_id", F.lit(1).alias("n_rows")),
+              eod_rejects(rows, syms).select("file_id", F.lit(1).alias("n_rejected")),
+              lost.select("row_seq", "file_id").distinct().select("file_id", F.lit(1).alias("n_superseded")), per_key)
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    names = ("n_rows", "n_rejected", "n_superseded", "n_inserted", "n_updated", "n_refused", "n_unchanged")
+    return out.groupBy("file_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])

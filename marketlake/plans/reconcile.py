@@ -12,11 +12,12 @@ broadcasts them at runtime only when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import keys, paths
 from marketlake.operators.graph import connected_components
+from marketlake.operators.upsert import BAR_COLS, Audit
 
 
 def _exchange_names(exchanges: DataFrame, alias: str = "exchange_name") -> DataFrame:
@@ -126,3 +127,44 @@ def approx_tickers_per_exchange(eod_stage: DataFrame, files: DataFrame, lg_k: in
             .where(F.col("t").isNotNull()).join(f, "file_id", "left"))
     return rows.groupBy("exchange").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("t", lg_k)).cast("double").alias("approx_tickers"))
+
+
+def merge_unknown_symbols(symbols: DataFrame, bars: DataFrame, audit: Audit) -> tuple[DataFrame, DataFrame]:
+    """Merges symbols parked on exchange 0 into their only same-ticker symbol on a real exchange.
+
+    Returns (symbols, bars) afterwards. Bars move to the real symbol. Where several symbols then
+    have a bar with one source and date, only one symbol's bars stay: the real symbol's own, else
+    those of the smallest old id. A symbol with no or several counterparts stays as it is."""
+    s = symbols.select("symbol_id", keys.key("ticker").alias("_k"), "exchange_id")
+    real = (s.where(F.col("exchange_id") != 0).groupBy("_k")
+            .agg(F.min("symbol_id").alias("_to"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1))
+    moves = s.where(F.col("exchange_id") == 0).join(real, "_k").select("symbol_id", "_to")
+    involved = moves.unionByName(moves.select(F.col("_to").alias("symbol_id"), "_to").distinct())
+    b = bars.select(*BAR_COLS).join(involved, "symbol_id", "left")
+    moved = F.col("symbol_id") != F.col("_to")
+    same_bar = Window.partitionBy("source_id", "_to", "bar_date")
+    owner = F.min(F.struct(moved, F.col("symbol_id"))).over(same_bar)["symbol_id"]
+    kept = (b.where(F.col("_to").isNotNull()).withColumn("_owner", owner).where(F.col("symbol_id") == F.col("_owner"))
+            .withColumn("changed_by", F.when(moved, audit.user_col()).otherwise(F.col("changed_by")))
+            .withColumn("changed_at", F.when(moved, audit.at_col()).otherwise(F.col("changed_at")))
+            .withColumn("symbol_id", F.col("_to")))
+    others = b.where(F.col("_to").isNull())
+    return symbols.join(moves, "symbol_id", "left_anti"), others.select(*BAR_COLS).unionByName(kept.select(*BAR_COLS))
+
+
+def feed_disagreements(bars: DataFrame, symbols: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Days on which two feeds give a symbol different closes, one row per pair of feeds.
+
+    A feed's close is its greatest on that day. The lists per symbol and day hold one entry per
+    feed, so they stay as short as the feed table."""
+    closes = (bars.where(F.col("source_id").isNotNull() & F.col("close").isNotNull())
+              .groupBy("symbol_id", "bar_date", "source_id").agg(F.max("close").alias("close")))
+    feeds = closes.groupBy("symbol_id", "bar_date").agg(F.collect_list(F.struct("source_id", "close")).alias("feeds"))
+    pairs = (feeds.where(F.size("feeds") > 1).withColumn("a", F.explode("feeds")).withColumn("b", F.explode("feeds"))
+             .where((F.col("a.source_id") < F.col("b.source_id")) & (F.col("a.close") != F.col("b.close"))))
+    return (pairs.join(symbols.select("symbol_id", "ticker", "exchange_id"), "symbol_id")
+            .join(exchanges.select("exchange_id", F.col("name").alias("exchange_name")), "exchange_id", "left")
+            .select("ticker", "exchange_name", "bar_date", F.col("a.source_id").alias("source_a"),
+                    F.col("b.source_id").alias("source_b"), F.col("a.close").alias("close_a"),
+                    F.col("b.close").alias("close_b"),
+                    (F.col("b.close") - F.col("a.close")).cast("decimal(38,8)").alias("difference")))

@@ -23,7 +23,7 @@ are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import keys
@@ -235,3 +235,31 @@ def approx_growth_percentiles(bars: DataFrame, symbols: DataFrame, unit: str, in
     out = pairs.groupBy("exchange_id").agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q"))
     names = [f"p{round(p * 100):02d}" for p in percentiles]
     return out.select("exchange_id", "n_pairs", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+def backtest_top_gainers(bars: DataFrame, symbols: DataFrame, n: int = 10, months: int = 6) -> DataFrame:
+    """Per exchange and month: how the ``n`` best gainers of the last ``months`` months did in the next.
+
+    A symbol's month counts with its last close above 0, whatever the feed. ``n_ranked`` symbols
+    have a close now and ``months`` before; averages are null where no pick has a next month."""
+    closes = (bars.where("close > 0").withColumn("month", F.trunc("bar_date", "month"))
+              .groupBy("symbol_id", "month").agg(F.max(F.struct("bar_date", "close"))["close"].alias("close")))
+    # a symbol has one row a month here, so its window is short
+    by_month = Window.partitionBy("symbol_id").orderBy(F.year("month") * 12 + F.month("month"))
+
+    def close_at(offset: int) -> Column:
+        return F.max("close").over(by_month.rangeBetween(offset, offset))
+
+    def growth(old: str, new: str) -> Column:
+        return (F.col(new) - F.col(old)).cast("double") / F.col(old).cast("double")
+
+    ranked = (closes.withColumn("old", close_at(-months)).withColumn("next", close_at(1)).where(F.col("old").isNotNull())
+              .join(symbols.where(F.col("exchange_id").isNotNull()).select("symbol_id", "exchange_id"), "symbol_id")
+              .select("exchange_id", "month", "symbol_id", growth("old", "close").alias("growth"),
+                      growth("close", "next").alias("next_growth")))
+    group = ["exchange_id", "month"]
+    picks = top_k_per_group(ranked, group, [F.col("growth").desc(), F.col("symbol_id")], n)
+    every = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("n_ranked"), F.avg("next_growth").alias("avg_next_all"))
+    best = picks.groupBy(*group).agg(F.count(F.lit(1)).alias("n_picked"), F.avg("growth").alias("avg_growth"),
+                                     F.avg("next_growth").alias("avg_next_growth"))
+    return every.join(best, group).select(*group, "n_ranked", "n_picked", "avg_growth", "avg_next_growth", "avg_next_all")

@@ -64,7 +64,7 @@ def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit) -> int:
     return wh.publish({"symbol_dim": res.symbols}, bars=res.bars, years=years)
 
 
-def _settle(res: loads.BarLoad) -> loads.BarLoad:
+def settle(res: loads.BarLoad) -> loads.BarLoad:
     """Materialises a load's outputs in the checkpoint folder (bars: the touched years only)."""
     return loads.BarLoad(res.bars.checkpoint(), res.symbols.checkpoint(), res.new_symbols.checkpoint(),
                          res.inserted.checkpoint(), res.rejects, res.dates,
@@ -87,8 +87,8 @@ def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     symbols, listed = symbols.checkpoint(), listed.checkpoint()
     symbols, manual = loads.load_manual_symbols(stage.manual_stage, t.file_log, exchanges, symbols, audit)
     symbols, manual = symbols.checkpoint(), manual.checkpoint()
-    eod = _settle(loads.load_eod_bars(stage.eod_stage, t.file_log, exchanges, symbols, t.bar_history, audit))
-    tick = _settle(loads.load_ticker_files(stage.ticker_stage, t.file_log, eod.symbols, eod.bars, audit))
+    eod = settle(loads.load_eod_bars(stage.eod_stage, t.file_log, exchanges, symbols, t.bar_history, audit))
+    tick = settle(loads.load_ticker_files(stage.ticker_stage, t.file_log, eod.symbols, eod.bars, audit))
     coin = loads.load_crypto_bars(stage.crypto_stage, tick.files, tick.symbols, tick.bars, audit)
     new_symbols = (listed.unionByName(manual).unionByName(eod.new_symbols).unionByName(tick.new_symbols)
                    .unionByName(coin.new_symbols))

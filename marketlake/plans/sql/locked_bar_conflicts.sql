@@ -17,6 +17,6 @@ win AS (
 SELECT w.row_seq, w.source_id, w.symbol_id, w.bar_date, b.file_id AS stored_file_id, b.close AS stored_close,
        w.close AS staged_close, CASE WHEN b.file_id IS NULL THEN 'no_file' ELSE 'locked' END AS reason
 FROM win w
-JOIN bar_history b ON b.source_id = w.source_id AND b.symbol_id = w.symbol_id AND b.bar_date = w.bar_date
+JOIN bar_history b ON b.source_id IS NOT DISTINCT FROM w.source_id AND b.symbol_id = w.symbol_id AND b.bar_date = w.bar_date
 LEFT JOIN file_log fl ON fl.file_id = b.file_id
 WHERE (b.file_id <> w.file_id OR b.open <> w.open OR b.high <> w.high OR b.low <> w.low OR b.close <> w.close OR b.volume <> w.volume OR b.open_interest <> w.open_interest) AND (b.file_id IS NULL OR fl.is_locked)
