@@ -17,7 +17,7 @@ from marketlake.functions import keys
 from marketlake.operators.graph import walk_to_root
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.upsert import BAR_COLS, MEASURES, Audit, upsert_bars
-from marketlake.plans import catalog, loads, reconcile, report, runs, seeds, summary
+from marketlake.plans import catalog, feed_files, loads, reconcile, report, runs, seeds, summary
 from marketlake.session import work_root
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import Warehouse
@@ -297,6 +297,8 @@ def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: T
     tables = {"symbol_dim": result.symbols}
     if result.files is not None:
         tables["file_log"] = result.files
+    if result.rejects is not None:
+        tables[runs.REJECTS] = result.rejects
     wh.publish(tables, bars=result.bars)
     return wh
 
@@ -551,3 +553,26 @@ def seed_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     Warehouse(spark, work_root(spark, "seed_dimensions")).publish(
         seeds.with_seeds(rows, t.feed_sources, t.file_log, t.exchange_dim, LOAD_AUDIT))
     return rows
+
+
+def _ingest_feed_files(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, purpose))
+    runs.bootstrap(wh, t)
+    feed_files.run_feed_files(wh, t.feed_lines, LOAD_AUDIT)
+    return wh
+
+
+def ingest_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newly landed files of every feed registered, parsed and loaded; the bars stored from them."""
+    cur = runs.current(_ingest_feed_files(spark, root, "ingest_feed_files"))
+    files = cur.file_log.join(_t(spark, root).file_log.select("file_id"), "file_id", "left_anti").select("file_id", "path")
+    symbols = cur.symbol_dim.select("symbol_id", "ticker", "exchange_id")
+    exchanges = cur.exchange_dim.select("exchange_id", F.col("name").alias("exchange_name"))
+    return (cur.bar_history.join(files, "file_id").join(symbols, "symbol_id", "left").join(exchanges, "exchange_id", "left")
+            .select("path", "source_id", "exchange_name", "ticker", "bar_date", *MEASURES))
+
+
+def feed_error_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every line refused while the landed feed files were loaded, with its reason."""
+    return _ingest_feed_files(spark, root, "feed_error_log").read(feed_files.ERRORS)

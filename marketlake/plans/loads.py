@@ -422,6 +422,14 @@ def manual_rows(stage: DataFrame, files: DataFrame, exchanges: DataFrame) -> Dat
     return latest_per_key(r, ["tkey"], "row_seq")
 
 
+def manual_rejects(stage: DataFrame, files: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Manual rows whose file names no exchange."""
+    f = files.select("file_id", keys.key(paths.no_ext(paths.short_name("path"))).alias("_k"))
+    placed = f.join(exchanges.select(keys.key("name").alias("_k")), "_k", "left_semi").select("file_id")
+    return stage.join(placed, "file_id", "left_anti").select("row_seq", "ticker", "file_id",
+                                                             F.lit("no_exchange").alias("reason"))
+
+
 def update_manual_symbols(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame) -> DataFrame:
     w = manual_rows(stage, files, exchanges).select("tkey", F.col("description").alias("_desc"),
                                                     F.col("exchange_id").alias("_ex"), F.col("source_id").alias("_src"),

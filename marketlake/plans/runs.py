@@ -29,6 +29,7 @@ from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import BARS, Warehouse
 
 WAREHOUSE_TABLES = ("feed_sources", "file_log", "exchange_dim", "symbol_dim")
+REJECTS = "load_rejects"  # staged rows the last load could not place
 
 
 def bootstrap(wh: Warehouse, source: Tables) -> int:
@@ -61,7 +62,7 @@ def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit) -> int:
     res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, bars, audit)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, t.file_log, t.exchange_dim, res.symbols,
                                                    res.new_symbols, res.inserted))
-    return wh.publish({"symbol_dim": res.symbols}, bars=res.bars, years=years)
+    return wh.publish({"symbol_dim": res.symbols, REJECTS: res.rejects}, bars=res.bars, years=years)
 
 
 def settle(res: loads.BarLoad) -> loads.BarLoad:
@@ -71,10 +72,29 @@ def settle(res: loads.BarLoad) -> loads.BarLoad:
                          None if res.files is None else res.files.checkpoint())
 
 
+@dataclass
+class FeedsState:
+    """What all feeds together leave behind, not yet published."""
+    tables: dict[str, DataFrame]   # whole dimension tables
+    bars: DataFrame                # every bar of ``years``
+    years: list[int]
+    rejects: DataFrame             # feed, row_seq, reason
+
+
 def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
+    """Every feed applied and published as one commit, with the rows no load could place."""
+    state = apply_all_feeds(wh, stage, audit)
+    return wh.publish(state.tables | {REJECTS: state.rejects}, bars=state.bars, years=state.years)
+
+
+def apply_all_feeds(wh: Warehouse, stage: Tables, audit: Audit, files: DataFrame | None = None) -> FeedsState:
     """Every feed in dependency order - exchanges, listings, manual lists, daily bars,
-    per-ticker files, coin series - published as one commit."""
+    per-ticker files, coin series - over the published state, checked but not published.
+
+    ``files`` replaces the published file log, for files registered in the same run."""
     t = current(wh)
+    if files is not None:
+        t = t.replace(file_log=files)
     dates = (stage.eod_stage.select("bar_date").unionByName(stage.ticker_stage.select("bar_date"))
              .unionByName(stage.crypto_stage.where(F.col("end_ts").isNotNull())
                           .select(F.to_date("end_ts").alias("bar_date"))))
@@ -95,8 +115,11 @@ def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     inserted = eod.inserted.unionByName(tick.inserted).unionByName(coin.inserted)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, tick.files, exchanges, coin.symbols,
                                                    new_symbols, inserted))
-    return wh.publish({"exchange_dim": exchanges, "symbol_dim": coin.symbols, "file_log": tick.files},
-                      bars=coin.bars, years=years)
+    rejects = (eod.rejects.select(F.lit("eod_stage").alias("feed"), "row_seq", "reason")
+               .unionByName(loads.manual_rejects(stage.manual_stage, t.file_log, exchanges)
+                            .select(F.lit("manual_stage").alias("feed"), "row_seq", "reason")))
+    return FeedsState({"exchange_dim": exchanges, "symbol_dim": coin.symbols, "file_log": tick.files},
+                      coin.bars, years, rejects)
 
 
 @dataclass
@@ -170,8 +193,9 @@ def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audi
     res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, bars, audit)
     catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, res.symbols,
                                                    res.new_symbols, res.inserted))
-    version = wh.publish({"file_log": files, "symbol_dim": res.symbols}, bars=res.bars, years=years)
     q = quarantine[0] if quarantine else spark.createDataFrame([], "file_path string, line_no int, line string")
     for extra in quarantine[1:]:
         q = q.unionByName(extra)
+    version = wh.publish({"file_log": files, "symbol_dim": res.symbols, REJECTS: res.rejects, "quarantine": q},
+                         bars=res.bars, years=years)
     return IngestResult(version, new_files, unrouted, rejected, q)
