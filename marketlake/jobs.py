@@ -287,12 +287,10 @@ def locked_bar_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return loads.locked_bar_conflicts(_eod_winners_on_stored_symbols(t), t.bar_history, t.file_log)
 
 
-def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables,
-                  check: bool = False) -> Warehouse:
-    if check:
-        violations = catalog.check_load(t.feed_sources, result.files or t.file_log, t.exchange_dim,
-                                        result.symbols, result.new_symbols, result.inserted)
-        catalog.raise_on_violations(violations)
+def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables) -> Warehouse:
+    files = t.file_log if result.files is None else result.files
+    catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, result.symbols,
+                                                   result.new_symbols, result.inserted))
     wh = Warehouse(spark, work_root(spark, purpose))
     tables = {"symbol_dim": result.symbols}
     if result.files is not None:
@@ -310,7 +308,7 @@ def _eod_load(t: Tables, stage: DataFrame | None = None) -> loads.BarLoad:
 
 def load_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    wh = _publish_load(spark, "load_eod_bars", _eod_load(t), t, check=True)
+    wh = _publish_load(spark, "load_eod_bars", _eod_load(t), t)
     return wh.read("bar_history").select(*BAR_OUT)
 
 
