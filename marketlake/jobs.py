@@ -219,7 +219,7 @@ def retag_etf_files_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     files = catalog.retag_etf_files(t.file_log)
     wh = Warehouse(spark, work_root(spark, "retag_etf_files"))
-    wh.publish({"file_log": files})
+    wh.publish({"file_log": files}, gate=catalog.gate(t))
     return wh.read("file_log").select("file_id", "path", "source_id")
 
 
@@ -236,7 +236,7 @@ def backfill_symbol_source_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     symbols = loads.backfill_symbol_source(t.symbol_dim, t.manual_stage)
     wh = Warehouse(spark, work_root(spark, "backfill_symbol_source"))
-    wh.publish({"symbol_dim": symbols})
+    wh.publish({"symbol_dim": symbols}, gate=catalog.gate(t))
     return wh.read("symbol_dim").select("symbol_id", "ticker", "source_id")
 
 
@@ -288,16 +288,13 @@ def locked_bar_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables) -> Warehouse:
-    files = t.file_log if result.files is None else result.files
-    catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, result.symbols,
-                                                   result.new_symbols, result.inserted))
     wh = Warehouse(spark, work_root(spark, purpose))
     tables = {"symbol_dim": result.symbols}
     if result.files is not None:
         tables["file_log"] = result.files
     if result.rejects is not None:
         tables[runs.REJECTS] = result.rejects
-    wh.publish(tables, bars=result.bars)
+    wh.publish(tables, bars=result.bars, gate=catalog.gate(t))
     return wh
 
 
@@ -392,7 +389,7 @@ def load_symbol_listings_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     symbols, _ = loads.load_symbol_listings(t.listing_stage, t.file_log, t.exchange_dim, t.symbol_dim, LOAD_AUDIT)
     wh = Warehouse(spark, work_root(spark, "load_symbol_listings"))
-    wh.publish({"symbol_dim": symbols})
+    wh.publish({"symbol_dim": symbols}, gate=catalog.gate(t))
     return wh.read("symbol_dim").select(*loads.SYMBOL_COLS)
 
 
@@ -410,7 +407,7 @@ def load_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     exchanges = loads.load_exchanges(t.exchange_stage, t.file_log, t.exchange_dim, LOAD_AUDIT)
     wh = Warehouse(spark, work_root(spark, "load_exchanges"))
-    wh.publish({"exchange_dim": exchanges})
+    wh.publish({"exchange_dim": exchanges}, gate=catalog.gate(t))
     return wh.read("exchange_dim").select(*loads.EXCHANGE_COLS)
 
 
@@ -428,7 +425,7 @@ def load_manual_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     symbols, _ = loads.load_manual_symbols(t.manual_stage, t.file_log, t.exchange_dim, t.symbol_dim, LOAD_AUDIT)
     wh = Warehouse(spark, work_root(spark, "load_manual_symbols"))
-    wh.publish({"symbol_dim": symbols})
+    wh.publish({"symbol_dim": symbols}, gate=catalog.gate(t))
     return wh.read("symbol_dim").select(*loads.SYMBOL_COLS)
 
 
@@ -532,7 +529,7 @@ def merge_unknown_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     symbols, bars = reconcile.merge_unknown_symbols(t.symbol_dim, t.bar_history, LOAD_AUDIT)
     wh = Warehouse(spark, work_root(spark, "merge_unknown_symbols"))
-    wh.publish({"symbol_dim": symbols}, bars=bars)
+    wh.publish({"symbol_dim": symbols}, bars=bars, gate=catalog.gate(t))
     return wh.read("bar_history").select(*BAR_OUT)
 
 
@@ -549,7 +546,7 @@ def seed_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     rows = seeds.seed_rows(spark, t.feed_sources, t.file_log, t.exchange_dim)
     Warehouse(spark, work_root(spark, "seed_dimensions")).publish(
-        seeds.with_seeds(rows, t.feed_sources, t.file_log, t.exchange_dim, LOAD_AUDIT))
+        seeds.with_seeds(rows, t.feed_sources, t.file_log, t.exchange_dim, LOAD_AUDIT), gate=catalog.gate(t))
     return rows
 
 

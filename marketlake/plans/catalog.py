@@ -9,11 +9,14 @@ a whole manifest can be processed in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import keys, paths
 from marketlake.operators.ids import assign_ids
+from marketlake.sources.tables import Tables
 
 
 def path_parts(files: DataFrame) -> DataFrame:
@@ -95,13 +98,17 @@ def register_files(files: DataFrame, manifest: DataFrame, sources: DataFrame) ->
     return files.select(*cols).unionByName(new), rejected
 
 
+CHECKED_TABLES = ("feed_sources", "file_log", "exchange_dim", "symbol_dim", "bar_history")
+
+
 def check_constraints(sources: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame,
-                      bars: DataFrame, max_len: int = 255) -> DataFrame:
+                      bars: DataFrame, max_len: int = 255, tables: Collection[str] = CHECKED_TABLES) -> DataFrame:
     """Constraint violations as rows (table_name, rule, column_name, bad_value, n_rows).
 
     Rules: primary keys of the four dimensions, foreign keys to their parents,
     required columns, name lengths, and the file-name pattern (a '\\' later
     followed by '.'). Each rule is a group-by or an anti-join; no row means clean.
+    Only violations in ``tables`` (at least one) are looked for.
     """
     out = []
 
@@ -112,6 +119,8 @@ def check_constraints(sources: DataFrame, files: DataFrame, exchanges: DataFrame
 
     for table, df, col in (("feed_sources", sources, "source_id"), ("file_log", files, "file_id"),
                            ("exchange_dim", exchanges, "exchange_id"), ("symbol_dim", symbols, "symbol_id")):
+        if table not in tables:
+            continue
         dup = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
         out.append(dup.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
                               F.lit(col).alias("column_name"), F.col(col).cast("string").alias("bad_value"),
@@ -131,6 +140,7 @@ def check_constraints(sources: DataFrame, files: DataFrame, exchanges: DataFrame
            ("bar_history", bars, "source_id", "source_id"),
            ("bar_history", bars, "symbol_id", "symbol_id"),
            ("bar_history", bars, "file_id", "file_id")]
+    fks = [fk for fk in fks if fk[0] in tables]
     # one pass per child table: its key columns stacked into (column, value) rows and
     # counted map-side, so the bars are scanned once and only distinct ids shuffle
     by_table: dict[str, list] = {}
@@ -153,14 +163,17 @@ def check_constraints(sources: DataFrame, files: DataFrame, exchanges: DataFrame
 
     for table, df, col in (("symbol_dim", symbols, "ticker"), ("exchange_dim", exchanges, "name"),
                            ("bar_history", bars, "bar_date"), ("file_log", files, "path")):
-        out.append(viol(df.select(col).where(F.col(col).isNull()), table, "not_null", col))
+        if table in tables:
+            out.append(viol(df.select(col).where(F.col(col).isNull()), table, "not_null", col))
 
     for table, df, col in (("symbol_dim", symbols, "ticker"), ("symbol_dim", symbols, "name"),
                            ("exchange_dim", exchanges, "name")):
-        out.append(viol(df.select(col).where(F.length(col) > max_len), table, "length", col))
+        if table in tables:
+            out.append(viol(df.select(col).where(F.length(col) > max_len), table, "length", col))
 
-    bad_path = files.select("path").where(F.col("path").isNotNull() & ~F.col("path").rlike(r"\\.*\."))
-    out.append(viol(bad_path, "file_log", "file_name", "path"))
+    if "file_log" in tables:
+        bad_path = files.select("path").where(F.col("path").isNotNull() & ~F.col("path").rlike(r"\\.*\."))
+        out.append(viol(bad_path, "file_log", "file_name", "path"))
 
     res = out[0]
     for df in out[1:]:
@@ -241,44 +254,27 @@ class ConstraintViolation(RuntimeError):
     """Raised when a load would publish rows that break a warehouse constraint."""
 
 
-def check_load(sources: DataFrame, files: DataFrame, exchanges: DataFrame, symbols_after: DataFrame,
-               new_symbols: DataFrame, new_bars: DataFrame, max_len: int = 255) -> DataFrame:
-    """Constraint violations among the rows a load adds, against the full parent tables.
+def added_violations(before: Tables, after: Mapping[str, DataFrame]) -> DataFrame:
+    """Constraint violations in the tables ``after`` that the stored state ``before`` doesn't have.
 
-    Checking only the added rows keeps the gate proportional to the batch,
-    not to the warehouse; violations already stored do not block a load."""
-    out = []
+    Rows as in :func:`check_constraints`; ``n_rows`` counts the added offences of a value, by new and by
+    changed rows alike. Violations already stored don't count, so they never block a load. When ``after``
+    holds only some years of bars, ``before`` must hold the same years."""
+    tables = [name for name in CHECKED_TABLES if name in after]
 
-    def viol(df, table, rule, col):
-        return (df.groupBy(F.col(col).cast("string").alias("bad_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.lit(col).alias("column_name"), "bad_value", "n_rows"))
+    def report(t: Tables) -> DataFrame:
+        return check_constraints(t.feed_sources, t.file_log, t.exchange_dim, t.symbol_dim, t.bar_history, tables=tables)
 
-    new_ids = new_symbols.select("symbol_id").distinct()
-    dup = (symbols_after.select("symbol_id").join(new_ids, "symbol_id", "left_semi")
-           .groupBy("symbol_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
-    out.append(dup.select(F.lit("symbol_dim").alias("table_name"), F.lit("primary_key").alias("rule"),
-                          F.lit("symbol_id").alias("column_name"),
-                          F.col("symbol_id").cast("string").alias("bad_value"), "n_rows"))
-    parents = {"source_id": sources.select(F.col("source_id").alias("_p")),
-               "exchange_id": exchanges.select(F.col("exchange_id").alias("_p")),
-               "symbol_id": symbols_after.select(F.col("symbol_id").alias("_p")),
-               "file_id": files.select(F.col("file_id").alias("_p"))}
-    for table, df, col in (("symbol_dim", new_symbols, "source_id"), ("symbol_dim", new_symbols, "exchange_id"),
-                           ("symbol_dim", new_symbols, "file_id"), ("bar_history", new_bars, "source_id"),
-                           ("bar_history", new_bars, "symbol_id"), ("bar_history", new_bars, "file_id")):
-        orphans = (df.select(col).where(F.col(col).isNotNull())
-                   .join(parents[col].distinct(), F.col(col) == F.col("_p"), "left_anti"))
-        out.append(viol(orphans, table, "foreign_key", col))
-    out.append(viol(new_symbols.select("ticker").where(F.col("ticker").isNull()), "symbol_dim", "not_null", "ticker"))
-    out.append(viol(new_bars.select("bar_date").where(F.col("bar_date").isNull()), "bar_history", "not_null",
-                    "bar_date"))
-    for col in ("ticker", "name"):
-        out.append(viol(new_symbols.select(col).where(F.length(col) > max_len), "symbol_dim", "length", col))
-    res = out[0]
-    for df in out[1:]:
-        res = res.unionByName(df)
-    return res
+    old = report(before).withColumn("n_rows", -F.col("n_rows"))
+    both = report(before.replace(**{name: after[name] for name in tables})).unionByName(old)
+    return (both.groupBy("table_name", "rule", "column_name", "bad_value").agg(F.sum("n_rows").alias("n_rows"))
+            .where(F.col("n_rows") > 0))
+
+
+def gate(before: Tables) -> Callable[[Mapping[str, DataFrame]], None]:
+    """The check of a load over the state ``before``, for :meth:`Warehouse.publish`: stops the publish
+    when the written tables add a violation."""
+    return lambda written: raise_on_violations(added_violations(before, written))
 
 
 def raise_on_violations(violations: DataFrame, show: int = 20) -> None:

@@ -1,8 +1,8 @@
 """Restartable load runs against a published warehouse.
 
 A run reads the warehouse's current published state, computes the new state
-with the load operators, checks the rows it adds against the warehouse
-constraints, and publishes every changed table in one commit
+with the load operators, writes every changed table, checks what it wrote
+against the warehouse constraints, and publishes it in one commit
 (:class:`marketlake.sources.warehouse.Warehouse`). Readers keep seeing the
 previous state until that commit.
 
@@ -60,15 +60,14 @@ def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit) -> int:
     years = _touched_years(stage.select("bar_date"))
     bars = wh.read(BARS, years=years).select(*BAR_COLS)
     res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, bars, audit)
-    catalog.raise_on_violations(catalog.check_load(t.feed_sources, t.file_log, t.exchange_dim, res.symbols,
-                                                   res.new_symbols, res.inserted))
-    return wh.publish({"symbol_dim": res.symbols, REJECTS: res.rejects}, bars=res.bars, years=years)
+    return wh.publish({"symbol_dim": res.symbols, REJECTS: res.rejects}, bars=res.bars, years=years,
+                      gate=catalog.gate(t.replace(bar_history=bars)))
 
 
 def settle(res: loads.BarLoad) -> loads.BarLoad:
     """Materialises a load's outputs in the checkpoint folder (bars: the touched years only)."""
-    return loads.BarLoad(res.bars.checkpoint(), res.symbols.checkpoint(), res.new_symbols.checkpoint(),
-                         res.inserted.checkpoint(), res.rejects, res.dates,
+    return loads.BarLoad(res.bars.checkpoint(), res.symbols.checkpoint(), res.new_symbols, res.inserted,
+                         res.rejects, res.dates,
                          None if res.files is None else res.files.checkpoint())
 
 
@@ -79,47 +78,43 @@ class FeedsState:
     bars: DataFrame                # every bar of ``years``
     years: list[int]
     rejects: DataFrame             # feed, row_seq, reason
+    before: Tables                 # the published state they replace, with the bars of ``years``
 
 
 def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     """Every feed applied and published as one commit, with the rows no load could place."""
     state = apply_all_feeds(wh, stage, audit)
-    return wh.publish(state.tables | {REJECTS: state.rejects}, bars=state.bars, years=state.years)
+    return wh.publish(state.tables | {REJECTS: state.rejects}, bars=state.bars, years=state.years,
+                      gate=catalog.gate(state.before))
 
 
 def apply_all_feeds(wh: Warehouse, stage: Tables, audit: Audit, files: DataFrame | None = None) -> FeedsState:
     """Every feed in dependency order - exchanges, listings, manual lists, daily bars,
-    per-ticker files, coin series - over the published state, checked but not published.
+    per-ticker files, coin series - over the published state, not yet published.
 
     ``files`` replaces the published file log, for files registered in the same run."""
     t = current(wh)
-    if files is not None:
-        t = t.replace(file_log=files)
     dates = (stage.eod_stage.select("bar_date").unionByName(stage.ticker_stage.select("bar_date"))
              .unionByName(stage.crypto_stage.where(F.col("end_ts").isNotNull())
                           .select(F.to_date("end_ts").alias("bar_date"))))
     years = _touched_years(dates)
-    t = t.replace(bar_history=wh.read(BARS, years=years).select(*BAR_COLS))
+    t = before = t.replace(bar_history=wh.read(BARS, years=years).select(*BAR_COLS))
+    if files is not None:
+        t = t.replace(file_log=files)
     # each feed reads the previous feed's result several times; checkpointing the
     # intermediate states keeps the plans flat and each step computed once
     exchanges = loads.load_exchanges(stage.exchange_stage, t.file_log, t.exchange_dim, audit).checkpoint()
-    symbols, listed = loads.load_symbol_listings(stage.listing_stage, t.file_log, exchanges, t.symbol_dim, audit)
-    symbols, listed = symbols.checkpoint(), listed.checkpoint()
-    symbols, manual = loads.load_manual_symbols(stage.manual_stage, t.file_log, exchanges, symbols, audit)
-    symbols, manual = symbols.checkpoint(), manual.checkpoint()
+    symbols, _ = loads.load_symbol_listings(stage.listing_stage, t.file_log, exchanges, t.symbol_dim, audit)
+    symbols, _ = loads.load_manual_symbols(stage.manual_stage, t.file_log, exchanges, symbols.checkpoint(), audit)
+    symbols = symbols.checkpoint()
     eod = settle(loads.load_eod_bars(stage.eod_stage, t.file_log, exchanges, symbols, t.bar_history, audit))
     tick = settle(loads.load_ticker_files(stage.ticker_stage, t.file_log, eod.symbols, eod.bars, audit))
     coin = loads.load_crypto_bars(stage.crypto_stage, tick.files, tick.symbols, tick.bars, audit)
-    new_symbols = (listed.unionByName(manual).unionByName(eod.new_symbols).unionByName(tick.new_symbols)
-                   .unionByName(coin.new_symbols))
-    inserted = eod.inserted.unionByName(tick.inserted).unionByName(coin.inserted)
-    catalog.raise_on_violations(catalog.check_load(t.feed_sources, tick.files, exchanges, coin.symbols,
-                                                   new_symbols, inserted))
     rejects = (eod.rejects.select(F.lit("eod_stage").alias("feed"), "row_seq", "reason")
                .unionByName(loads.manual_rejects(stage.manual_stage, t.file_log, exchanges)
                             .select(F.lit("manual_stage").alias("feed"), "row_seq", "reason")))
     return FeedsState({"exchange_dim": exchanges, "symbol_dim": coin.symbols, "file_log": tick.files},
-                      coin.bars, years, rejects)
+                      coin.bars, years, rejects, before)
 
 
 @dataclass
@@ -191,11 +186,9 @@ def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audi
     years = _touched_years(stage.select("bar_date"))
     bars = wh.read(BARS, years=years).select(*BAR_COLS)
     res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, bars, audit)
-    catalog.raise_on_violations(catalog.check_load(t.feed_sources, files, t.exchange_dim, res.symbols,
-                                                   res.new_symbols, res.inserted))
     q = quarantine[0] if quarantine else spark.createDataFrame([], "file_path string, line_no int, line string")
     for extra in quarantine[1:]:
         q = q.unionByName(extra)
     version = wh.publish({"file_log": files, "symbol_dim": res.symbols, REJECTS: res.rejects, "quarantine": q},
-                         bars=res.bars, years=years)
+                         bars=res.bars, years=years, gate=catalog.gate(t.replace(bar_history=bars)))
     return IngestResult(version, new_files, unrouted, rejected, q)

@@ -1,19 +1,15 @@
--- Sessions of the exchange calendar between each (source, symbol)'s first and last bar that have no bar.
-WITH eb AS (
-  SELECT DISTINCT b.source_id, b.symbol_id, s.exchange_id, b.bar_date
-  FROM bar_history b JOIN symbol_dim s ON b.symbol_id = s.symbol_id
-  WHERE s.exchange_id IS NOT NULL),
-cal AS (
-  SELECT exchange_id, bar_date, row_number() OVER (PARTITION BY exchange_id ORDER BY bar_date) AS k
-  FROM (SELECT DISTINCT exchange_id, bar_date FROM eb)),
-per AS (
-  SELECT source_id, symbol_id, exchange_id, min(bar_date) AS first_date, max(bar_date) AS last_date,
-         count(*) AS n_bars
-  FROM eb GROUP BY source_id, symbol_id, exchange_id)
-SELECT per.source_id, per.symbol_id, per.exchange_id, per.first_date, per.last_date,
-       CAST(c2.k - c1.k + 1 AS BIGINT) AS n_sessions, per.n_bars,
-       CAST(c2.k - c1.k + 1 - per.n_bars AS BIGINT) AS n_missing
-FROM per
-JOIN cal c1 ON c1.exchange_id = per.exchange_id AND c1.bar_date = per.first_date
-JOIN cal c2 ON c2.exchange_id = per.exchange_id AND c2.bar_date = per.last_date
-WHERE c2.k - c1.k + 1 - per.n_bars > 0
+-- Runs of trading sessions of its exchange that a (source, symbol) has no bar for, between two of its bars.
+WITH days AS (
+    SELECT DISTINCT b.source_id, b.symbol_id, s.exchange_id, b.bar_date
+    FROM bar_history b JOIN symbol_dim s USING (symbol_id)
+    WHERE s.exchange_id IS NOT NULL AND b.bar_date IS NOT NULL
+), pairs AS (
+    SELECT *, lag(bar_date) OVER (PARTITION BY source_id, symbol_id, exchange_id ORDER BY bar_date) AS previous
+    FROM days
+), calendar AS (
+    SELECT DISTINCT exchange_id, bar_date AS session FROM days
+)
+SELECT p.source_id, p.symbol_id, p.exchange_id, min(c.session) AS first_missing, max(c.session) AS last_missing,
+       count(*) AS n_missing
+FROM pairs p JOIN calendar c ON c.exchange_id = p.exchange_id AND c.session > p.previous AND c.session < p.bar_date
+GROUP BY p.source_id, p.symbol_id, p.exchange_id, p.bar_date

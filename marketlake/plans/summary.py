@@ -121,25 +121,21 @@ def file_bar_counts(files: DataFrame, bars: DataFrame, *staged: DataFrame) -> Da
 
 
 def symbol_history_gaps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Per (source, symbol): trading sessions of its exchange between its first and last
-    bar, the sessions it has a bar for, and how many are missing (rows with gaps only).
-
-    Sessions are counted from ranks in the exchange calendar (one row per
-    exchange and trading day, so its window and broadcast are bounded by the
-    calendar), never by expanding dates per symbol: missing = rank(last) -
-    rank(first) + 1 - distinct bar dates."""
-    eb = (bars.select("source_id", "symbol_id", "bar_date")
-          .join(symbols.select("symbol_id", "exchange_id").where(F.col("exchange_id").isNotNull()), "symbol_id")
-          .distinct())
-    cal = eb.select("exchange_id", "bar_date").distinct()
-    ranked = cal.withColumn("k", F.row_number().over(Window.partitionBy("exchange_id").orderBy("bar_date")))
-    per = eb.groupBy("source_id", "symbol_id", "exchange_id").agg(
-        F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_bars"))
-    r1 = F.broadcast(ranked.select("exchange_id", F.col("bar_date").alias("first_date"), F.col("k").alias("_k1")))
-    r2 = F.broadcast(ranked.select("exchange_id", F.col("bar_date").alias("last_date"), F.col("k").alias("_k2")))
-    out = per.join(r1, ["exchange_id", "first_date"]).join(r2, ["exchange_id", "last_date"])
-    sessions = (F.col("_k2") - F.col("_k1") + 1).cast("long")
-    return (out.select("source_id", "symbol_id", "exchange_id", "first_date", "last_date",
-                       sessions.alias("n_sessions"), "n_bars", (sessions - F.col("n_bars")).alias("n_missing"))
+    """Runs of trading sessions without a bar between two bars of a (source, symbol), to find missing files.
+
+    One row per run: its first and last session and their number. A session is a day on which any symbol of
+    the exchange has a bar. Every bar looks up its day's number and neighbours in that calendar, so dates are
+    never expanded per symbol, and a symbol's window holds at most one row per trading day."""
+    days = (bars.select("source_id", "symbol_id", "bar_date").where(F.col("bar_date").isNotNull())
+            .join(symbols.select("symbol_id", "exchange_id").where(F.col("exchange_id").isNotNull()), "symbol_id")
+            .distinct())
+    sessions = Window.partitionBy("exchange_id").orderBy("bar_date")
+    calendar = days.select("exchange_id", "bar_date").distinct().select(
+        "exchange_id", "bar_date", F.row_number().over(sessions).alias("number"),
+        F.lag("bar_date").over(sessions).alias("session_before"), F.lead("bar_date").over(sessions).alias("session_after"))
+    history = Window.partitionBy("source_id", "symbol_id", "exchange_id").orderBy("bar_date")
+    return (days.join(calendar, ["exchange_id", "bar_date"])
+            .select("source_id", "symbol_id", "exchange_id", F.lag("session_after").over(history).alias("first_missing"),
+                    F.col("session_before").alias("last_missing"),
+                    (F.col("number") - F.lag("number").over(history) - 1).cast("long").alias("n_missing"))
             .where(F.col("n_missing") > 0))

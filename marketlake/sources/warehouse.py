@@ -21,6 +21,8 @@ One writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,24 +108,28 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------ writing
-    def publish(self, tables: dict[str, DataFrame], bars: DataFrame | None = None,
-                years: list[int] | None = None) -> int:
+    def publish(self, tables: dict[str, DataFrame], bars: DataFrame | None = None, years: list[int] | None = None,
+                gate: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
         """Writes ``tables`` whole and ``bars`` for ``years`` (every year when None), then commits.
 
         With ``years``, ``bars`` must hold every bar of those years (it may hold
         others, which are not written); the remaining years keep their current
-        version. Returns the committed version."""
+        version. ``gate`` gets the tables as written, before the commit; when it raises,
+        nothing is published. Checking what was written saves computing a load twice.
+        Returns the committed version."""
         current = self._read_manifest()
         v = max((r["version"] for r in current), default=0) + 1
         entries = {(r["table"], r["year"]): r["data_version"] for r in current}
+        written = {}
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/version={v}")
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}/version={v}")
             entries = {k: dv for k, dv in entries.items() if k[0] != name}
             entries[(name, None)] = v
         if bars is not None:
             out = bars.withColumn("year", F.year("bar_date"))
-            if years is not None:
-                out = out.where(F.col("year").isin([int(y) for y in years]))
+            if years is not None:  # a bar without a date is in no year: written for the gate to see, never read
+                out = out.where(F.col("year").isin([int(y) for y in years]) | F.col("year").isNull())
             # hash on (date, symbol): a key is one bar per source, so no task gets a hot
             # symbol's whole year, and no sampling pass recomputes the input; sorted
             # within each file by date, so row groups cover narrow date ranges
@@ -131,14 +137,16 @@ class Warehouse:
             (out.repartition(n, "bar_date", "symbol_id").sortWithinPartitions("year", "bar_date", "symbol_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "static")  # clears what a stopped attempt left
              .partitionBy("year").parquet(f"{self.root}/{BARS}/version={v}"))
+            written[BARS] = self.spark.read.schema(out.schema).parquet(f"{self.root}/{BARS}/version={v}")
             if years is None:
                 entries = {k: dv for k, dv in entries.items() if k[0] != BARS}
                 entries[(BARS, None)] = v
             else:
-                written = self.spark.read.schema(out.schema).parquet(f"{self.root}/{BARS}/version={v}")
-                filled = {r["year"] for r in written.select("year").distinct().collect()}
+                filled = {r["year"] for r in written[BARS].select("year").distinct().collect()}
                 for y in years:
                     entries[(BARS, int(y))] = v if int(y) in filled else NO_BARS
+        if gate is not None:
+            gate(written)
         rows = [(t, y, dv, v) for (t, y), dv in sorted(entries.items(), key=lambda kv: (kv[0][0], kv[0][1] or -1))]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/version={v}"))

@@ -80,10 +80,8 @@ def stream_eod_load(spark: SparkSession, stream: DataFrame, base: Tables, out: W
         years = sorted(r[0] for r in staged.select(F.year("bar_date")).distinct().collect() if r[0] is not None)
         bars = base.bar_history.where(F.year("bar_date").isin(years))
         res = loads.load_eod_bars(staged, base.file_log, base.exchange_dim, base.symbol_dim, bars, audit)
-        catalog.raise_on_violations(catalog.check_load(base.feed_sources, base.file_log, base.exchange_dim,
-                                                       res.symbols, res.new_symbols, res.inserted))
         out.publish({"symbol_dim": res.symbols, "eod_rejects": res.rejects}, bars=res.bars.select(*BAR_COLS),
-                    years=years)
+                    years=years, gate=catalog.gate(base.replace(bar_history=bars)))
 
     if BARS not in out.tables():
         # the starting bars are published once; micro-batches then rewrite only touched years

@@ -223,16 +223,14 @@ def test_stopped_run_leaves_previous_state_and_rerun_equals_one_run(spark, monke
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-stop-"))
     runs.bootstrap(wh, t)
     before = Counter(map(tuple, wh.read("bar_history").select(*BAR_COLS).collect()))
-    real = Warehouse.publish
 
-    def stop_before_commit(self, tables, bars=None, years=None):
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/version=99")
+    def stop(before):  # the gate runs when everything is written and nothing is committed
         raise RuntimeError("stopped")
-    monkeypatch.setattr(Warehouse, "publish", stop_before_commit)
-    with pytest.raises(RuntimeError):
-        runs.run_eod_load(wh, stage, AUDIT)
-    monkeypatch.setattr(Warehouse, "publish", real)
+
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "gate", lambda before: stop)
+        with pytest.raises(RuntimeError):
+            runs.run_eod_load(wh, stage, AUDIT)
     assert Counter(map(tuple, wh.read("bar_history").select(*BAR_COLS).collect())) == before
     runs.run_eod_load(wh, stage, AUDIT)
     runs.run_eod_load(wh, stage, AUDIT)
@@ -326,19 +324,39 @@ def test_load_audit_totals_match_the_load(spark):
 
 
 def test_gate_blocks_added_violations(spark, tables):
-    files, exchanges, symbols, bars, stage = tables
-    sources = spark.createDataFrame([(3,)], "source_id long")
-    clash = symbols.where(F.col("symbol_id") == 1)   # a new symbol reusing a stored id
-    orphan = spark.createDataFrame([bar(3, 999, 10, D2, 1)], BAR_SCHEMA)   # a bar for an unknown symbol
-    v = catalog.check_load(sources, files, exchanges, symbols.unionByName(clash), clash, orphan)
-    got = {(r.table_name, r.rule, r.column_name, r.bad_value) for r in v.collect()}
-    assert ("symbol_dim", "primary_key", "symbol_id", "1") in got
-    assert ("bar_history", "foreign_key", "symbol_id", "999") in got
-    with pytest.raises(catalog.ConstraintViolation):
-        catalog.raise_on_violations(v)
-    clean = catalog.check_load(sources, files, exchanges, symbols, symbols.limit(0),
-                               spark.createDataFrame([bar(3, 1, 10, D2, 1)], BAR_SCHEMA))
-    catalog.raise_on_violations(clean)
+    files, exchanges, symbols, bars, _ = tables
+    sources = spark.createDataFrame([(3, None)], "source_id long, parent_id long")
+    before = Tables(spark, None, feed_sources=sources, file_log=files, exchange_dim=exchanges, symbol_dim=symbols,
+                    bar_history=bars)
+
+    def added(**after):
+        return {(r.table_name, r.rule, r.column_name, r.bad_value, r.n_rows)
+                for r in catalog.added_violations(before, after).collect()}
+
+    assert added(symbol_dim=symbols, bar_history=bars) == set()      # what is stored already blocks nothing
+    clash = symbols.unionByName(symbols.where("symbol_id = 1"))      # a new symbol reusing a stored id
+    orphan = bars.unionByName(spark.createDataFrame([bar(3, 999, 10, D2, 1)], BAR_SCHEMA))  # of an unknown symbol
+    assert {("symbol_dim", "primary_key", "symbol_id", "1", 2), ("bar_history", "foreign_key", "symbol_id", "999", 1)} \
+        == added(symbol_dim=clash, bar_history=orphan)
+    moved = symbols.withColumn("exchange_id", F.when(F.col("symbol_id") == 1, 888).otherwise(F.col("exchange_id")))
+    assert ("symbol_dim", "foreign_key", "exchange_id", "888", 1) in added(symbol_dim=moved)  # a changed row
+
+
+def test_refused_publish_keeps_the_stored_state(spark, tables, tmp_path):
+    files, exchanges, symbols, bars, _ = tables
+    exchanges = exchanges.withColumn("source_id", F.lit(3)).withColumn("file_id", F.lit(None).cast("long"))
+    before = Tables(spark, None, feed_sources=spark.createDataFrame([(3, None)], "source_id long, parent_id long"),
+                    file_log=files, exchange_dim=exchanges, symbol_dim=symbols, bar_history=bars)
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    wh.publish({"symbol_dim": symbols, "exchange_dim": exchanges}, bars=bars)
+    long_name = exchanges.withColumn("name", F.when(F.col("exchange_id") == 1, F.repeat(F.lit("x"), 300)).otherwise(F.col("name")))
+    undated = bars.unionByName(spark.createDataFrame([bar(3, 1, 10, None, 1)], BAR_SCHEMA))
+    for tables_, bars_, years in (({"symbol_dim": symbols.withColumn("ticker", F.lit(None).cast("string"))}, None, None),
+                                  ({"exchange_dim": long_name}, None, None), ({}, undated, [D2.year])):
+        with pytest.raises(catalog.ConstraintViolation):
+            wh.publish(tables_, bars=bars_, years=years, gate=catalog.gate(before))
+    assert wh.version() == 1
+    assert wh.read("bar_history").count() == bars.count() and wh.read("symbol_dim").exceptAll(symbols).count() == 0
 
 
 def test_registration_refuses_with_reasons(spark):
