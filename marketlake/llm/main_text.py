@@ -8,6 +8,9 @@ tree, gives every node's exact probability. The potentials are trained by gradie
 Runs of text with a probability of a half or more are the main text, in page order. Character
 references are decoded and white space inside a run becomes one space. Unclosed and misplaced tags
 are closed as browsers do for paragraphs, list items and table cells. A null page has an empty text.
+
+Scripts, styles, titles, controls, drawings and what shows only in other browsers have no text. If
+such an element has no end tag, only its start tag goes; just a script or style runs to the page's end.
 """
 
 from __future__ import annotations
@@ -29,7 +32,13 @@ from marketlake.llm.labelled_pages import PAGES
 
 #: Elements that are part of a line of text.
 INLINE = frozenset("""a abbr acronym audio b bdi bdo big br button canvas cite code data datalist del dfn em embed font i img input ins kbd label
-    map mark meter output picture progress q rp rt ruby s samp small source span strike strong sub sup time track tt u var video wbr""".split())
+    map mark meter output picture progress q rp rt ruby s samp small source span strike strong sub sup time track tt u var video wbr
+    iframe noscript object param script select style svg template textarea title
+    annotation annotation-xml maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace
+    msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics
+    circle defs ellipse g line lineargradient path polygon polyline radialgradient rect stop symbol use""".split())
+#: Elements without text of the page, besides those that hold no markup.
+SKIPPED = frozenset("button noscript select svg template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Opening one of these ends the open elements named beside it, up to the element after the bar.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
@@ -43,8 +52,9 @@ SIZES = ("short", "medium", "long")
 COPIES = 6
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|iframe|svg|math|object|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>(?<!/>).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2[^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<names>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role|hidden|data-main)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -61,6 +71,21 @@ class Potentials(NamedTuple):
     edges: tuple[float, float, float, float]  # of (parent, child) labels 00, 01, 10, 11
 
 
+def skipped(marks: list[re.Match]) -> dict[int, int]:
+    """The start tags of ``SKIPPED`` elements that have an end tag, with its place."""
+    opened, ends = defaultdict(list), {}
+    for i, m in enumerate(marks):
+        tag = (m["tag"] or "").lower()
+        if tag not in SKIPPED:
+            continue
+        if not m["end"]:
+            if tag != "svg" or not m["names"].endswith("/"):
+                opened[tag].append(i)
+        elif opened[tag]:
+            ends[opened[tag].pop()] = i
+    return ends
+
+
 def parse(page: str) -> list[Node]:
     """The page's nodes, parents first; ``text`` is set for runs of text."""
     nodes, stack, run = [Node(-1, "page", ["page"], False)], [0], []
@@ -93,22 +118,24 @@ def parse(page: str) -> list[Node]:
             if tag in until:
                 return
 
-    at = 0
-    for m in _MARKUP.finditer(page):
-        if m.start() > at:
+    at, skip, marks = 0, -1, list(_MARKUP.finditer(page))
+    closed = skipped(marks)
+    for i, m in enumerate(marks):
+        if m.start() > at and i > skip:
             add(page[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
-        if not tag:
+        tag = (m["tag"] or "").lower()
+        if not tag or i <= skip:
             continue
+        skip = closed.get(i, -1)
         if tag in INLINE:
             if tag == "a":
-                link = 0 if m[2] else 1
+                link = 0 if m["end"] else 1
             elif tag == "br":
                 add(" ")
             continue
         link = 0
-        if m[2]:
+        if m["end"]:
             close((tag,))
             continue
         flush()
@@ -120,7 +147,7 @@ def parse(page: str) -> list[Node]:
         if tag in VOID:
             continue
         features, main = [tag], nodes[stack[-1]].main
-        for name, value in _NAMES.findall(m[4] or ""):
+        for name, value in _NAMES.findall(m["names"]):
             value = value.strip("\"'")
             if name.lower() == "data-main":
                 main = value == "1"

@@ -56,3 +56,21 @@ def test_odd_markup(model):
     assert text(body) == "Téa <b>\n\none two three four\n\n1 < 2 & 3"
     assert text("<article>" + "<div>" * 3000 + "deep" + "<p>x" * 3000).count("x") == 3000
     assert text("<article><p class='a>open quote " + "word " * 100000).count("word") in (0, 100000)
+
+
+@pytest.mark.parametrize(("markup", "kept"), [
+    ("<svg class='icon'/>", ""), ("<svg/>", ""), ("<svg><svg/><text>no</text></svg>", ""), ("<svg>no<svg>no</svg>no</svg>", ""), ("<svg><path d='M0'>", ""),
+    ("<math/>", ""), ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"), ("<object data='a'><param name='b'>chart</object>", "chart"),
+    ("<button>no</button>", ""), ("<button>", ""), ("<select>", ""), ("<select><option>no</select>", ""), ("<title>", ""), ("<title>no</title >", ""),
+    ("<textarea><!-- no</textarea>", ""), ("<iframe src='a'/>", ""), ("<script src='a'/>", ""), ("<script>'<script>'</script>", ""), ("<template/>", "")])
+def test_text_after_elements_without_text(model, markup, kept):
+    for rest in ("", f"<footer>{markup}</footer>", "<footer><svg><title>no</title></svg><button>no</button><script>no</script></footer>"):
+        page = f"<body>{markup}<article><h1>River</h1><p>one {markup} two</p><p>three</p></article>{rest}</body>"
+        text = mt.extract(page, model)
+        assert " ".join(f"one {kept} two".split()) + "\n\nthree" in text and "River" in text and "no" not in text
+
+
+def test_text_after_custom_elements(model):
+    for tag in ("svg-icon", "button-row", "title-bar", "select-box", "script-note"):
+        text = mt.extract(f"<body><article><h1>River</h1><{tag}></{tag}><p>one</p><p>two</p></article></body>", model)
+        assert text == "River\n\none\n\ntwo"
