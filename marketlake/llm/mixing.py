@@ -1,10 +1,11 @@
 """Samples documents so that their tokens meet target shares of sources, languages and topics.
 
 Iterative proportional fitting on the table of cells (one per source, language and topic) with
-their token counts: each dimension in turn scales its cells to its target shares, until all
-dimensions hold. A document's probability is its cell's weight times a common scale, at most 1;
-the scale makes the expected tokens the wanted part of all. A hash of the id decides, so a repeated
-run keeps the same documents.
+their token counts: each dimension in turn scales its cells to its target shares of the wanted part
+of all tokens, until all dimensions hold. A document's probability is its cell's weight, at most 1;
+cells that reach 1 stay there, and the scale of the others makes up for it. A value with fewer tokens
+than its target is kept whole, and the other values share the rest in proportion to their targets.
+A hash of the id decides, so a repeated run keeps the same documents.
 
 Everything is DataFrame operations. Only cell sums are shuffled, so a dominant source is no burden.
 Nulls are values of their own. A null or empty text has no tokens and its cell's probability.
@@ -35,15 +36,26 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     return F.coalesce(*named, F.lit("prose"))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, within: float = 1e-4, rounds: int = 50) -> DataFrame:
-    """``cells``: DIMENSIONS and tokens; adds ``weight``, by which tokens meet the target shares."""
+def fitted(cells: DataFrame, d: str) -> DataFrame:
+    """Scales the weights of each value of ``d`` so that its tokens, none counted more than once, come to ``_want``.
+
+    With the cells above some weight whole, the others need a certain factor; the largest of these factors is the right one."""
+    value, upto = Window.partitionBy(d), Window.partitionBy(d).orderBy("weight")
+    whole = F.col(f"_own{d}") - F.sum("tokens").over(upto)
+    need = (F.col(f"_want{d}") - whole) / F.nullif(F.sum(F.col("weight") * F.col("tokens")).over(upto), F.lit(0.0))
+    out = cells.withColumn("_need", need)
+    return out.withColumn("weight", F.least(F.lit(1e100), F.col("weight") * F.coalesce(F.max("_need").over(value), F.lit(1.0)))).drop("_need")
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, part: float, within: float = 1e-4, rounds: int = 50) -> DataFrame:
+    """``cells``: DIMENSIONS and tokens; adds ``probability``, by which ``part`` of the tokens meets the target shares."""
     out = cells.withColumn("weight", F.lit(1.0))
     for d in DIMENSIONS:
         own = F.sum("tokens").over(Window.partitionBy(d))
         share = F.pow(own.cast("double"), F.lit(temper))
         stated = [F.when(F.col(d) == F.lit(value), F.lit(float(x))) for value, x in targets.get(d, {}).items()]
         out = out.withColumn(f"_free{d}", F.lit(not stated) if not stated else F.coalesce(*stated).isNull())
-        out = out.withColumn(f"_want{d}", F.coalesce(*stated, share))
+        out = out.withColumn(f"_want{d}", F.coalesce(*stated, share)).withColumn(f"_own{d}", own)
     out = saved(out)
     for d in DIMENSIONS:  # what the stated shares leave is dealt to the other values
         values = out.where("tokens > 0").groupBy(d, f"_free{d}").agg(F.first(f"_want{d}").alias("want"))
@@ -51,19 +63,20 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float,
         stated, free = sums.get(False, 0.0), sums.get(True, 0.0)
         left = max(1 - stated, 0.0) if free else 0.0
         whole = stated + left or 1.0
-        out = out.withColumn(f"_want{d}", F.col(f"_want{d}") * F.when(F.col(f"_free{d}"), left / (free or 1.0)).otherwise(1.0) / whole)
+        want = F.col(f"_want{d}") * F.when(F.col(f"_free{d}"), left / (free or 1.0)).otherwise(1.0) / whole
+        values = out.where("tokens > 0").groupBy(d).agg(F.first(want / F.col(f"_own{d}")).alias("weight"), F.sum("tokens").alias("tokens"))
+        out = out.withColumn(f"_want{d}", F.least(F.col(f"_own{d}"), want * common_scale(values, part)))
     out = saved(out.drop(*(f"_free{d}" for d in DIMENSIONS)))
     everything = out.agg(F.sum("tokens")).first()[0] or 0
-    mass = F.col("weight") * F.col("tokens")
+    mass = F.least(F.lit(1.0), F.col("weight")) * F.col("tokens")
     for _ in range(rounds if everything else 0):
         for d in DIMENSIONS:
-            now = F.sum(mass).over(Window.partitionBy(d))
-            out = out.withColumn("weight", F.col("weight") * F.coalesce(F.col(f"_want{d}") * everything / F.nullif(now, F.lit(0.0)), F.lit(1.0)))
+            out = fitted(out, d)
         out = saved(out)
-        off = [F.abs(F.sum(mass).over(Window.partitionBy(d)) / everything - F.col(f"_want{d}")) for d in DIMENSIONS[:-1]]
+        off = [F.abs(F.sum(mass).over(Window.partitionBy(d)) - F.col(f"_want{d}")) / (part * everything) for d in DIMENSIONS[:-1]]
         if (out.where("tokens > 0").select(F.greatest(*off).alias("off")).agg(F.max("off")).first()[0] or 0) < within:
             break
-    return out.select(*DIMENSIONS, "tokens", "weight")
+    return out.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight")).alias("probability"))
 
 
 def common_scale(cells: DataFrame, part: float) -> float:
@@ -88,9 +101,8 @@ def probabilities(docs: DataFrame, text: str = "text", source: str = "source", l
     tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
     cells = saved(keyed.groupBy(*DIMENSIONS).agg(F.sum(tokens).alias("tokens")))
     cells = cells.coalesce(1 + cells.count() // CELLS)  # a small table needs no shuffle for its marginals
-    weights = saved(rake(cells, {f"_{k}": v for k, v in (targets or {}).items()}, temper))
-    scale = common_scale(weights, part)
-    rates = weights.select(*(F.col(d).alias(f"cell{d}") for d in DIMENSIONS), F.least(F.lit(1.0), F.col("weight") * scale).alias("probability"))
+    rates = rake(cells, {f"_{k}": v for k, v in (targets or {}).items()}, temper, part)
+    rates = rates.select(*(F.col(d).alias(f"cell{d}") for d in DIMENSIONS), "probability")
     same = reduce(lambda a, b: a & b, (F.col(d).eqNullSafe(F.col(f"cell{d}")) for d in DIMENSIONS))
     return keyed.join(rates, same).select("row", "_topic", "probability")
 

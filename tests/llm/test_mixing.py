@@ -44,3 +44,18 @@ def test_sample_keeps_rows_as_they_are(spark):
     assert kept.exceptAll(mixing.sample_documents(df.repartition(7), "doc_id", part=0.5)).count() == 0
     assert mixing.sample_documents(df.limit(0), "doc_id").count() == 0
     assert mixing.sample_documents(df, "doc_id", part=1.0).count() == 4003
+
+
+@pytest.mark.parametrize("part", [0.6, 0.8])
+def test_shares_hold_when_rare_values_are_kept_whole(spark, part):
+    rows = mixing.probabilities(docs(spark), part=part).select("row.text", "row.source", "row.lang", "_topic", F.col("probability").alias("p")).collect()
+    tokens = [len((r.text or "").split()) for r in rows]
+    assert sum(n * r.p for n, r in zip(tokens, rows, strict=True)) == pytest.approx(part * sum(tokens), rel=1e-3)
+    for k in ("source", "lang", "_topic"):
+        own, mass = Counter(), Counter()
+        for n, r in zip(tokens, rows, strict=True):
+            own[r[k]] += n
+            mass[r[k]] += n * r.p
+        rates = {v: mass[v] / n**0.7 for v, n in own.items() if n}
+        most = max(rates.values())  # each value has its share by this rate, or all its tokens
+        assert all(rate == pytest.approx(most, rel=5e-3) or mass[v] == pytest.approx(own[v], rel=5e-3) for v, rate in rates.items())
