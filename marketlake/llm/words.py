@@ -98,12 +98,18 @@ def words(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
         yield Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
-def affix(w: Words, length: int, end: bool = False) -> np.ndarray:
-    """The first (or last) up to eight bytes of each word as one number, with ASCII and Latin-1 capitals lowered."""
-    data = w.data.copy()
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII and Latin-1 capitals lowered."""
+    data = data.copy()
     data[(data >= 65) & (data <= 90)] += 32
     accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
     data[accented] += 32
+    return data
+
+
+def affix(w: Words, length: int, end: bool = False) -> np.ndarray:
+    """The first (or last) up to eight bytes of each word as one number, with ASCII and Latin-1 capitals lowered."""
+    data = lowered(w.data)
     size, code = w.ends - w.starts, np.zeros(len(w.starts), np.uint64)
     for i in range(length):
         at = w.ends - 1 - i if end else w.starts + i

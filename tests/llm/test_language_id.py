@@ -64,3 +64,21 @@ def test_odd_rows(spark, model):
     assert [r.lang for r in rows[:3]] == ["und"] * 3 and rows[4].lang == "en" and all(0 <= r.score <= 1 for r in rows)
     none = li.fit(df.withColumn("lang", F.lit(None).cast("string")), "id")
     assert df.select(li.languages_of(F.col("text"), none).alias("p")).where("p.lang != 'und'").count() == 0
+
+
+def test_whole_of_a_long_word_counts(spark, docs, model):
+    """Words joined by no-break spaces are one word; so is a paragraph in a script without spaces."""
+    part = {r.lang: r.text.split()[:60] for r in docs.where("doc_id % 2 = 1 and n_chars > 3000 and lang in ('en', 'de')").orderBy("doc_id").limit(50).collect()}
+    texts = ["\u00a0".join(part[a][:n] + part[b] + part[a][:n]) for a, b, n in (("en", "de", 6), ("de", "en", 6))]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r.p.lang for r in df.orderBy("id").select(li.languages_of(F.col("text"), model).alias("p")).collect()] == ["de", "en"]
+
+
+def test_pieces_of_long_words():
+    texts = ["kurz", "語" * 40 + "é" * 41 + " b", None, "x" * 48, "語" * 40]
+    w = next(words(pa.array(texts)))
+    cut = li.pieces_of(w)
+    found = [bytes(cut.data[a:b]).decode() for a, b in zip(cut.starts, cut.ends, strict=True)]
+    assert ["".join(found[a:b]) for a, b in zip(cut.bounds[:-1], cut.bounds[1:], strict=True)] == [(t or "").replace(" ", "") for t in texts]
+    assert max(len(x.encode()) for x in found) <= li.PIECE + 3 and found.count("語" * 16) == 4
+    assert len(set(cut.hashes)) == len(set(found))
