@@ -1,6 +1,6 @@
 """Words of Arrow string columns as 64-bit fingerprints, computed with array operations.
 
-A word is a run of bytes other than space and U+0009 to U+000D; A-Z are lowered.
+A word is a run of bytes other than space and U+0009 to U+000D, or other separators; A-Z are lowered.
 Texts are handled in slices of about ``SLICE`` bytes, so memory does not depend on
 the batch; a longer text is a slice of its own.
 """
@@ -60,13 +60,13 @@ def text_slices(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, np.nd
 class _Tables:
     """Byte values and powers of the multiplier with their inverses, grown on demand."""
 
-    def __init__(self) -> None:
+    def __init__(self, spaces: list[int]) -> None:
         folded = np.arange(256, dtype=np.uint64)
         folded[65:91] += np.uint64(32)
         self.value = mix(folded + np.uint64(1))
-        self.value[_SPACES] = 0
+        self.value[spaces] = 0
         self.space = np.zeros(256, bool)
-        self.space[_SPACES] = True
+        self.space[spaces] = True
         self.power = self.inverse = np.ones(0, np.uint64)
 
     def grow(self, n: int) -> None:
@@ -75,8 +75,8 @@ class _Tables:
             self.power, self.inverse = one(_MULTIPLIER), one(pow(_MULTIPLIER, -1, 1 << 64))
 
 
-def words(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
-    t = _Tables()
+def words(texts: pa.Array, size: int = SLICE, spaces: list[int] = _SPACES) -> Iterator[Words]:
+    t = _Tables(spaces)
     for first, data, offsets in text_slices(texts, size):
         if not len(data):
             none = np.zeros(0, np.int64)
