@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.common import saved, small_batches, table
+from marketlake.llm.common import saved, table
 from marketlake.llm.language_model import END, with_ends
 from marketlake.llm.words import words
 
 MERGE = 256
-KNOWN = 2_000_000  # distinct words whose ids a task keeps
+KNOWN = 2_000_000  # distinct words whose ids a worker keeps
 
 
 class Piece(NamedTuple):
@@ -81,6 +82,12 @@ class WordIds:
             yield from np.split(flat, ends[np.flatnonzero(np.diff(text))])
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str, end_id: int) -> WordIds:
+    """Kept between the tasks of a Python worker, since they meet mostly the same words."""
+    return WordIds(definition, end_id)
+
+
 class Packer:
     def __init__(self, size: int, windows: int) -> None:
         self.size, self.windows, self.open = size, windows, []  # open: [free, pieces]
@@ -169,17 +176,13 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str, text: str = "text", end_i
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def of_texts(batch: pa.RecordBatch) -> Iterator[Piece]:
-        if not encoder:
-            encoder.append(WordIds(definition, end_id))
-        for doc, ids in zip(batch["doc"].to_pylist(), encoder[0].texts(batch["text"]), strict=True):
+        for doc, ids in zip(batch["doc"].to_pylist(), word_ids(definition, end_id).texts(batch["text"]), strict=True):
             yield Piece(doc, 0, ids, len(ids))
 
     def of_leftovers(batch: pa.RecordBatch) -> Iterator[Piece]:
         for r in batch.to_pylist():
             yield Piece(r["doc"], r["start"], np.frombuffer(r["ids"], "<u4"), r["doc_tokens"])
 
-    encoder: list[WordIds] = []
-    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     parts, level = rows.rdd.getNumPartitions(), 0
     packed = saved(rows.mapInArrow(_pack(size, windows, 0, of_texts, keep_ids, parts <= 1), _SCHEMA))
