@@ -47,8 +47,11 @@ def fitted(cells: DataFrame, d: str) -> DataFrame:
     return out.withColumn("weight", F.least(F.lit(1e100), F.col("weight") * F.coalesce(F.max("_need").over(value), F.lit(1.0)))).drop("_need")
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, part: float, within: float = 1e-4, rounds: int = 50) -> DataFrame:
-    """``cells``: DIMENSIONS and tokens; adds ``probability``, by which ``part`` of the tokens meets the target shares."""
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, part: float, within: float = 1e-4, rounds: int = 50, tasks: int = 1) -> DataFrame:
+    """``cells``: DIMENSIONS and tokens; adds ``probability``, by which ``part`` of the tokens meets the target shares.
+
+    In one task no marginal needs a shuffle. A checkpoint forgets how its rows are dealt, so they are brought together again after each."""
+    settled = lambda df: saved(df).coalesce(tasks)
     out = cells.withColumn("weight", F.lit(1.0))
     for d in DIMENSIONS:
         own = F.sum("tokens").over(Window.partitionBy(d))
@@ -56,7 +59,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float,
         stated = [F.when(F.col(d) == F.lit(value), F.lit(float(x))) for value, x in targets.get(d, {}).items()]
         out = out.withColumn(f"_free{d}", F.lit(not stated) if not stated else F.coalesce(*stated).isNull())
         out = out.withColumn(f"_want{d}", F.coalesce(*stated, share)).withColumn(f"_own{d}", own)
-    out = saved(out)
+    out = settled(out)
     for d in DIMENSIONS:  # what the stated shares leave is dealt to the other values
         values = out.where("tokens > 0").groupBy(d, f"_free{d}").agg(F.first(f"_want{d}").alias("want"))
         sums = {r[0]: r[1] for r in values.groupBy(f"_free{d}").agg(F.sum("want")).collect()}
@@ -66,13 +69,13 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float,
         want = F.col(f"_want{d}") * F.when(F.col(f"_free{d}"), left / (free or 1.0)).otherwise(1.0) / whole
         values = out.where("tokens > 0").groupBy(d).agg(F.first(want / F.col(f"_own{d}")).alias("weight"), F.sum("tokens").alias("tokens"))
         out = out.withColumn(f"_want{d}", F.least(F.col(f"_own{d}"), want * common_scale(values, part)))
-    out = saved(out.drop(*(f"_free{d}" for d in DIMENSIONS)))
+    out = settled(out.drop(*(f"_free{d}" for d in DIMENSIONS)))
     everything = out.agg(F.sum("tokens")).first()[0] or 0
     mass = F.least(F.lit(1.0), F.col("weight")) * F.col("tokens")
     for _ in range(rounds if everything else 0):
         for d in DIMENSIONS:
             out = fitted(out, d)
-        out = saved(out)
+        out = settled(out)
         off = [F.abs(F.sum(mass).over(Window.partitionBy(d)) - F.col(f"_want{d}")) / (part * everything) for d in DIMENSIONS[:-1]]
         if (out.where("tokens > 0").select(F.greatest(*off).alias("off")).agg(F.max("off")).first()[0] or 0) < within:
             break
@@ -100,8 +103,8 @@ def probabilities(docs: DataFrame, text: str = "text", source: str = "source", l
                         topic_of(F.col(text), topics).alias("_topic"))
     tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
     cells = saved(keyed.groupBy(*DIMENSIONS).agg(F.sum(tokens).alias("tokens")))
-    cells = cells.coalesce(1 + cells.count() // CELLS)  # a small table needs no shuffle for its marginals
-    rates = rake(cells, {f"_{k}": v for k, v in (targets or {}).items()}, temper, part)
+    tasks = 1 + cells.count() // CELLS
+    rates = rake(cells.coalesce(tasks), {f"_{k}": v for k, v in (targets or {}).items()}, temper, part, tasks=tasks)
     rates = rates.select(*(F.col(d).alias(f"cell{d}") for d in DIMENSIONS), "probability")
     same = reduce(lambda a, b: a & b, (F.col(d).eqNullSafe(F.col(f"cell{d}")) for d in DIMENSIONS))
     return keyed.join(rates, same).select("row", "_topic", "probability")
