@@ -14,6 +14,8 @@ windows, so their union is exactly the maximal repeated runs.
 
 Lines are compared by their words (A-Z lower-cased, white space ignored); lines without words
 are skipped and stay. Null and empty texts, and rows without an id, come back unchanged.
+Repeated rows, of equal id and text, count as one document and all come back alike. Rows that
+share only their id are documents of their own.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from marketlake.llm.common import by_part, packed_rows, part_of, partitions, small_batches, table, unpacked
+from marketlake.llm.common import by_part, packed_rows, part_of, partitions, table, unpacked
 from marketlake.llm.words import Words, mix, pair, words
 
 FLUSH = 2_000_000  # windows a task holds before it hands them on
@@ -67,26 +69,34 @@ def windows(ids: np.ndarray, size: np.ndarray, text: np.ndarray, min_words: int)
     return names, first, last
 
 
+def originals(name: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Which of the sorted windows lie where the first one of their name does."""
+    if not len(name):
+        return np.zeros(0, bool)
+    head = np.maximum.accumulate(np.where(np.append(True, name[1:] != name[:-1]), np.arange(len(name)), 0))
+    return np.logical_and.reduce([x == x[head] for x in place])
+
+
 def _search(parts: int, min_words: int):
     def flush(held: list) -> Iterator[pa.RecordBatch]:
-        name, doc, first, last = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.lexsort((first, doc, name))
-        name, doc, first, last = name[order], doc[order], first[order], last[order]
-        copy = np.append(False, name[1:] == name[:-1])  # copies known here go where their document's hash sends them
+        name, doc, row, first, last = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.lexsort((first, row, doc, name))
+        name, doc, row, first, last = name[order], doc[order], row[order], first[order], last[order]
+        copy = ~originals(name, doc, row, first)  # copies known here go where their document's hash sends them
         part = part_of(np.where(copy, mix(doc.astype(np.uint64)), name), parts)
         order = np.argsort(part, kind="stable")
-        yield from packed_rows(part[order], name=name[order], doc=doc[order], first=first[order], last=last[order], copy=copy[order])
+        yield from packed_rows(part[order], name=name[order], doc=doc[order], row=row[order], first=first[order], last=last[order], copy=copy[order])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            docs = batch["id"].to_numpy()
+            docs, rows = batch["id"].to_numpy(), batch["row"].to_numpy()
             for w in words(batch["text"]):
                 ids, size, text = line_ids(w)
                 name, first, last = windows(ids, size, text, min_words)
                 if len(name):
                     start = np.searchsorted(text, text[first])  # lines count from the start of their document
-                    held.append((name, docs[w.first + text[first]], (first - start).astype(np.int32), (last - start).astype(np.int32)))
+                    held.append((name, docs[w.first + text[first]], rows[w.first + text[first]], (first - start).astype(np.int32), (last - start).astype(np.int32)))
                     n += len(name)
                 if n > FLUSH:
                     yield from flush(held)
@@ -98,22 +108,27 @@ def _search(parts: int, min_words: int):
 
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    got = unpacked(batches, name=np.uint64, doc=np.int64, first=np.int32, last=np.int32, copy=np.bool_)
-    order = np.lexsort((got["first"], got["doc"], got["copy"], got["name"]))
-    name = got["name"][order]
-    later = order[np.append(False, name[1:] == name[:-1])[:len(name)]]
+    got = unpacked(batches, name=np.uint64, doc=np.int64, row=np.int64, first=np.int32, last=np.int32, copy=np.bool_)
+    open_ = np.flatnonzero(~got["copy"])
+    order = open_[np.lexsort([got[k][open_] for k in ("first", "row", "doc", "name")])]
+    later = order[~originals(*(got[k][order] for k in ("name", "doc", "row", "first")))]
     found = np.union1d(later, np.flatnonzero(got["copy"]))
-    yield pa.RecordBatch.from_pydict({k: got[k][found] for k in ("doc", "first", "last")})
+    yield pa.RecordBatch.from_pydict({k: got[k][found] for k in ("doc", "row", "first", "last")})
+
+
+def row_hash(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
 
 def repeated_runs(docs: DataFrame, id_col: str, text: str = "text", min_words: int = 50) -> DataFrame:
-    """(doc, runs): for each document with copied lines, (first, last) of windows that cover them; lines with words count from 0."""
+    """(doc, row, runs): for each document with copied lines, (first, last) of windows that cover them; lines with words count from 0.
+
+    ``row`` is :func:`row_hash` of the document's text, which tells rows apart that share an id."""
     parts = partitions(docs.sparkSession)
-    small_batches(docs.sparkSession)
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    found = rows.mapInArrow(_search(parts, min_words), "part int, name binary, doc binary, first binary, last binary, copy binary")
-    return (by_part(found, parts, _copies, "doc bigint, first int, last int")
-            .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"), row_hash(F.col(text)).alias("row"))
+    found = rows.mapInArrow(_search(parts, min_words), "part int, name binary, doc binary, row binary, first binary, last binary, copy binary")
+    return (by_part(found, parts, _copies, "doc bigint, row bigint, first int, last int")
+            .groupBy("doc", "row").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
 
 
 def _keep(text: str, runs: list) -> tuple[str, int]:
@@ -135,9 +150,10 @@ def _without(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str, text: str = "text", min_words: int = 50, removed: str | None = None) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from ``text``; column ``removed``, if named, counts the deleted lines."""
     runs = repeated_runs(docs, id_col, text, min_words)
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(runs, F.col(f"row.{id_col}") == runs["doc"], "left")
-    cut = joined.select("row", _without(F.col(f"row.{text}").cast("string"), "runs").alias("cut"))
-    columns = [F.col("cut.text").alias(c) if c == text else F.col(f"row.{c}") for c in docs.columns if c != removed]
+    whole = docs.select(F.struct(*docs.columns).alias("whole"))
+    joined = whole.join(runs, (F.col(f"whole.{id_col}") == runs["doc"]) & (row_hash(F.col(f"whole.{text}")) == runs["row"]), "left")
+    cut = joined.select("whole", _without(F.col(f"whole.{text}").cast("string"), "runs").alias("cut"))
+    columns = [F.col("cut.text").alias(c) if c == text else F.col(f"whole.{c}") for c in docs.columns if c != removed]
     return cut.select(*columns, *([F.col("cut.removed").alias(removed)] if removed else []))
 
 

@@ -56,3 +56,11 @@ def test_odd_rows(spark):
     texts = sorted(r.text for r in drop_repeated_lines(df, "doc_id", min_words=3).where("doc_id is null").collect())
     assert texts == ["a b c\n" * 3]
     assert drop_repeated_lines(df.limit(0), "doc_id").count() == 0
+
+
+def test_repeated_rows_keep_their_text(spark):
+    run = "one two three four"
+    rows = [(1, run), (1, run), (2, f"own words here\n{run}"), (3, f"{run}\nfirst"), (3, f"second\n{run}"), (4, f"{run}\n{run}"), (4, f"{run}\n{run}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted((r.doc_id, r.text) for r in drop_repeated_lines(df, "doc_id", min_words=4).collect())
+    assert got == [(1, run), (1, run), (2, "own words here"), (3, "first"), (3, "second"), (4, ""), (4, "")]
