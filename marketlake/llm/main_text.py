@@ -11,6 +11,8 @@ are closed as browsers do for paragraphs, list items and table cells. A null pag
 
 Scripts, styles, titles, controls, drawings and what shows only in other browsers have no text. If
 such an element has no end tag, only its start tag goes; just a script or style runs to the page's end.
+A page without any block element is main text as a whole. The time a page takes grows with its length,
+whatever its markup looks like.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import html
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import small_batches, table
+from marketlake.llm.common import table
 from marketlake.llm.labelled_pages import PAGES
 
 #: Elements that are part of a line of text.
@@ -54,7 +56,9 @@ COPIES = 6
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>(?<!/>).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2[^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<names>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<names>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>", re.S | re.I)
+#: A comment, script or style without an end.
+_OPEN = re.compile(r"<!--(?!.*-->)|<(script|style)(?=[\s/>])(?!.*</\1(?=[\s/>]))", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role|hidden|data-main)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -88,7 +92,7 @@ def skipped(marks: list[re.Match]) -> dict[int, int]:
 
 def parse(page: str) -> list[Node]:
     """The page's nodes, parents first; ``text`` is set for runs of text."""
-    nodes, stack, run = [Node(-1, "page", ["page"], False)], [0], []
+    nodes, stack, run, opened = [Node(-1, "page", ["page"], False)], [0], [], Counter()
     linked, total, link = 0, 0, 0
 
     def flush() -> None:
@@ -109,16 +113,20 @@ def parse(page: str) -> list[Node]:
 
     def close(names: str | tuple, until: tuple = ()) -> None:
         """Closes the innermost open element of these names and all inside it."""
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             tag = nodes[stack[i]].tag
             if tag in names:
                 flush()
+                opened.subtract(nodes[x].tag for x in stack[i:])
                 del stack[i:]
                 return
             if tag in until:
                 return
 
-    at, skip, marks = 0, -1, list(_MARKUP.finditer(page))
+    last = page.rfind(">") + 1  # no tag ends after it, so none is looked for
+    at, skip, marks = 0, -1, list(_MARKUP.finditer(page, 0, last))
     closed = skipped(marks)
     for i, m in enumerate(marks):
         if m.start() > at and i > skip:
@@ -158,7 +166,9 @@ def parse(page: str) -> list[Node]:
                 features += ["furniture"] * bool(parts & FURNITURE) + ["content"] * (bool(parts & CONTENT) and not parts & FURNITURE)
         nodes.append(Node(stack[-1], tag, list(dict.fromkeys(features)), main))
         stack.append(len(nodes) - 1)
-    add(page[at:])
+        opened[tag] += 1
+    if not (marks and at == last and _OPEN.match(marks[-1][0])):
+        add(page[at:].split("<!--", 1)[0])
     flush()
     return nodes
 
@@ -221,6 +231,8 @@ def train(pages: list[str], rounds: int = 200, rate: float = 0.3, decay: float =
 
 def extract(page: str | None, model: Potentials) -> str:
     nodes = parse(page or "")
+    if len(nodes) == 2 and nodes[1].text:
+        return nodes[1].text
     return "\n\n".join(n.text for n, p in zip(nodes, marginals(nodes, model)[0], strict=True) if n.text and p >= 0.5)
 
 
@@ -235,6 +247,5 @@ def main_text(page: Column, model: Potentials) -> Column:
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    small_batches(spark)
     pages = table(spark, root, "pages").select("page_id", "url", main_text(F.col("html"), train(PAGES)).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

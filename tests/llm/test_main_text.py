@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+import time
 from itertools import product
 
 import pytest
@@ -74,3 +75,18 @@ def test_text_after_custom_elements(model):
     for tag in ("svg-icon", "button-row", "title-bar", "select-box", "script-note"):
         text = mt.extract(f"<body><article><h1>River</h1><{tag}></{tag}><p>one</p><p>two</p></article></body>", model)
         assert text == "River\n\none\n\ntwo"
+
+
+@pytest.mark.parametrize("page", [
+    "<a" * 500_000, "<a " * 350_000, "<" + "x" * 1_000_000, "text a <b c " * 80_000, "<div>" * 100_000 + "</p></li>" * 60_000, "<a \"x>" * 150_000, "<!--" * 250_000,
+    "<title>" * 140_000, "<script" * 140_000, "<p" + " class='" * 120_000 + ">", "<li><ul>" * 100_000, "<div><p>" * 100_000 + "</div>" * 100_000, "</x" * 300_000 + ">", "<svg>" * 200_000])
+def test_time_grows_with_the_length_of_broken_pages(page):
+    started = time.monotonic()
+    mt.parse(page)
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize(("page", "text"), [("Only text,  no tag", "Only text, no tag"), ("<b>Some</b> bold &amp; plain", "Some bold & plain"), ("a < b", "a < b"),
+                                            ("", ""), ("x <!-- never closed", "x"), ("<i>x</i> <!-- a > b", "x"), ("<i>x</i><script>y > z", "x")])
+def test_pages_without_blocks(page, text):
+    assert mt.extract(page, mt.train(mt.PAGES, rounds=1)) == text
