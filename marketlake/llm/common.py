@@ -20,11 +20,6 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Has Spark hand rows to Python in batches of at most so many; by default few, as texts may be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
-
-
 def remainder(id_col: str, n: int) -> Column:
     """CRC-32 of the id's text modulo n: a fold that does not depend on order or partitioning."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % n

@@ -13,11 +13,11 @@ padded with zeros.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import partitions, saved, table
@@ -27,6 +27,16 @@ from marketlake.operators.graph import connected_components
 AXES = 6  # principal directions that the grid has
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, also where ``use`` takes it for every component."""
+    return F.transform(F.array(value), use)[0]
+
+
+def power_below(x: Column) -> Column:
+    """The power of two at or below a positive number; dividing by it is exact and keeps squares from vanishing."""
+    return F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(x)), F.lit(-1000)).cast("double"))
+
+
 class Sequence:
     """Boxes of all blocks in grid order, halved recursively."""
 
@@ -83,9 +93,10 @@ def near_vectors(df: DataFrame, id_col: str, vector: str, label: str, least: flo
     """(id, n_links, component_id) for every row with an id: how many others lie within the threshold, and the smallest id
     reachable by such links."""
     rows = clean(df, id_col, vector, F.col(label).cast("long").alias("part_of")).where("part_of is not null").where(F.exists("vec", lambda x: x != 0))
+    rows = rows.withColumn("vec", once(power_below(F.array_max(F.transform("vec", F.abs))), lambda top: F.transform("vec", lambda x: x / top)))
     distinct = saved(rows.groupBy("part_of", "vec").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
     n, dim = size_of(distinct)
-    unit = F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, y: s + y * y)))
+    unit = once(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, y: s + y * y)), lambda length: F.transform("vec", lambda x: x / length))
     axes = directions(distinct.withColumn("vec", unit), dim)[:, :AXES]
     eps = float(np.sqrt(2 - 2 * least)) + 1e-6
     cell = lambda i: F.floor(F.aggregate(F.zip_with(unit, F.lit([float(v) for v in axes[:, i]]), lambda a, b: F.coalesce(a * b, F.lit(0.0))),

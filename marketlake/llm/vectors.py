@@ -10,7 +10,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import small_batches
 
 SAMPLE = 4096  # vectors that principal directions are fitted on
 BLOCK = 2048  # least number of vectors a full block holds
@@ -50,7 +49,6 @@ def blocks(rows: DataFrame, dim: int, n: int, box: Callable[[np.ndarray, np.ndar
 
     ``box(vectors, weights)`` gives the bounds that a block is later chosen or skipped by."""
     most = max(BLOCK, -(-n // BLOCKS))
-    small_batches(rows.sparkSession, most)  # a block comes from one batch
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -78,8 +76,6 @@ def paired(left: DataFrame, right: DataFrame, partners: Callable[[int, int, np.n
             for r in batch.to_pylist():
                 found = partners(r["block"], r["part_of"], np.array(r["low"]), np.array(r["high"]))
                 yield pa.RecordBatch.from_pydict({"block": np.full(len(found), r["block"]), "other": found})
-
-    small_batches(left.sparkSession, 4)  # of blocks, which are large rows
     pairs = left.select("block", "part_of", "low", "high").mapInArrow(work, "block bigint, other bigint")
     other = right.select(F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("ids", "weights", "vecs")))
     return pairs.join(left.select("block", "ids", "weights", "vecs"), "block").join(other, "other")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -52,7 +53,7 @@ def check(spark, rows, parts):
     assert sorted((str(r.id), r.leaf, r.subroot, r.root, r.proof) for r in got) == by_hand(rows)
     text = {leaf_of(r): r[3] or "" for r in rows}
     for r in got:
-        same = r.id is None or r.id % 3 or text[r.leaf] == text[r.leaf].lower()
+        same = r.id is None or r.id % 3 or not re.search("[A-Z]", text[r.leaf])
         assert r.verified == (r.folded_root == manifest.root) == bool(same)
 
 

@@ -57,3 +57,9 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in top_products(few, "vec_id", "embedding", F.lit(True)).orderBy("query_id").collect()] == [(1, 1, 2, 131072), (2, 1, 1, 131072)]
     assert top_products(few.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
     assert near_vectors(few.limit(0), "vec_id", "embedding", "label").count() == 0
+
+
+def test_very_small_and_large_vectors(spark):
+    rows = [(1, [1e-200, 0.0], 1), (2, [1.0, 0.0], 1), (3, [0.0, 1e-200], 1), (4, [1e200, 1e199], 1), (5, [5e-324, 0.0], 1)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, v array<double>, label int"), "vec_id", "v", "label").collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 3, 1), (2, 3, 1), (3, 0, 3), (4, 3, 1), (5, 3, 1)]
