@@ -5,7 +5,7 @@ of ``documents``. Results are meant to be written and read again between stages,
 
 1. documents that the quality classifier and their site's record speak against go;
 2. later copies of repeated line runs are deleted; documents left without words go;
-3. of each group of similar documents the one with the smallest id stays;
+3. of each group of similar documents the one with the smallest id stays, and of rows that share an id one;
 4. documents are sampled towards balanced sources, languages and topics;
 5. the rest is tokenized and packed into sequences of 2048 ids.
 """
@@ -34,7 +34,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     groups = similar_texts.similar_groups(docs, "doc_id").where("doc_id != component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    return kept.dropDuplicates(["doc_id"]) if repeated else kept
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
