@@ -5,6 +5,7 @@ their token counts: each dimension in turn scales its cells to its target shares
 of all tokens, until all dimensions hold. A document's probability is its cell's weight, at most 1;
 cells that reach 1 stay there, and the scale of the others makes up for it. A value with fewer tokens
 than its target is kept whole, and the other values share the rest in proportion to their targets.
+A table of few cells is fitted as arrays in a single row, a larger one by windows over its rows.
 A hash of the id decides, so a repeated run keeps the same documents.
 
 Everything is DataFrame operations. Only cell sums are shuffled, so a dominant source is no burden.
@@ -28,6 +29,7 @@ TOPICS = {
     "contact": r"[\w.+-]@[\w-]+\.\w|https?://|\d[\d ()-]{7,}\d",
 }
 CELLS = 100_000  # cells that one task takes
+SMALL = 10_000  # cells up to which all rounds run in one row
 DIMENSIONS = ("_source", "_lang", "_topic")
 
 
@@ -47,10 +49,45 @@ def fitted(cells: DataFrame, d: str) -> DataFrame:
     return out.withColumn("weight", F.least(F.lit(1e100), F.col("weight") * F.coalesce(F.max("_need").over(value), F.lit(1.0)))).drop("_need")
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, part: float, within: float = 1e-4, rounds: int = 50, tasks: int = 1) -> DataFrame:
+def factor(value: Column, weight: Column) -> Column:
+    """By how much the weights of a value's members grow, as in :func:`fitted`."""
+    members = F.array_sort(F.transform(value["members"], lambda m: F.struct(weight[m["i"]].alias("w"), m["tokens"].alias("t"))))
+    none = F.struct(F.lit(0.0).alias("upto"), F.lit(0.0).alias("mass"), F.lit(None).cast("double").alias("most"))
+
+    def add(s: Column, x: Column) -> Column:
+        upto, mass = s["upto"] + x["t"], s["mass"] + x["w"] * x["t"]
+        need = (value["want"] - value["own"] + upto) / F.nullif(mass, F.lit(0.0))
+        return F.struct(upto.alias("upto"), mass.alias("mass"), F.greatest(s["most"], need).alias("most"))
+
+    return F.aggregate(members, none, add, lambda s: F.coalesce(s["most"], F.lit(1.0)))
+
+
+def fitted_in_one_row(cells: DataFrame, rounds: int) -> DataFrame:
+    """``cells`` with their weights after so many rounds of :func:`fitted` over all dimensions."""
+    placed = saved(cells.withColumn("i", F.row_number().over(Window.orderBy(*DIMENSIONS)) - 1)).coalesce(1)
+    member = F.struct("i", F.col("tokens").cast("double").alias("tokens"))
+    values = [placed.groupBy(d).agg(F.lit(k).alias("d"), F.first(f"_want{d}").cast("double").alias("want"), F.first(f"_own{d}").cast("double").alias("own"),
+                                    F.collect_list(member).alias("members")).drop(d) for k, d in enumerate(DIMENSIONS)]
+    row = reduce(DataFrame.union, values).agg(F.collect_list(F.struct("d", "want", "own", "members")).alias("values"), F.max(F.array_max("members.i")).alias("last"))
+
+    def scaled(value: Column, weight: Column) -> Column:
+        return F.flatten(F.transform(F.array(factor(value, weight)), lambda f: F.transform(
+            value["members"], lambda m: F.struct(m["i"].alias("i"), F.least(F.lit(1e100), weight[m["i"]] * f).alias("w")))))
+
+    def step(weight: Column, k: Column) -> Column:
+        own = F.filter("values", lambda v: v["d"] == k % len(DIMENSIONS))
+        return F.transform(F.array_sort(F.flatten(F.transform(own, lambda v: scaled(v, weight)))), lambda x: x["w"])
+
+    start = F.transform(F.sequence(F.lit(0), "last"), lambda _: F.lit(1.0))
+    weights = row.select(F.posexplode(F.aggregate(F.sequence(F.lit(0), F.lit(rounds * len(DIMENSIONS) - 1)), start, step)).alias("i", "weight"))
+    return placed.drop("weight").join(weights, "i")
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float, part: float, within: float = 1e-4, rounds: int = 50, tasks: int = 1,
+         small: bool = False) -> DataFrame:
     """``cells``: DIMENSIONS and tokens; adds ``probability``, by which ``part`` of the tokens meets the target shares.
 
-    In one task no marginal needs a shuffle. A checkpoint forgets how its rows are dealt, so they are brought together again after each."""
+    ``small`` tables are fitted in one row. In one task no marginal needs a shuffle. A checkpoint forgets how its rows are dealt, so they are brought together again after each."""
     settled = lambda df: saved(df).coalesce(tasks)
     out = cells.withColumn("weight", F.lit(1.0))
     for d in DIMENSIONS:
@@ -70,6 +107,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], temper: float,
         values = out.where("tokens > 0").groupBy(d).agg(F.first(want / F.col(f"_own{d}")).alias("weight"), F.sum("tokens").alias("tokens"))
         out = out.withColumn(f"_want{d}", F.least(F.col(f"_own{d}"), want * common_scale(values, part)))
     out = settled(out.drop(*(f"_free{d}" for d in DIMENSIONS)))
+    if small:
+        return fitted_in_one_row(out, 4 * rounds).select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight")).alias("probability"))
     everything = out.agg(F.sum("tokens")).first()[0] or 0
     mass = F.least(F.lit(1.0), F.col("weight")) * F.col("tokens")
     for _ in range(rounds if everything else 0):
@@ -103,8 +142,9 @@ def probabilities(docs: DataFrame, text: str = "text", source: str = "source", l
                         topic_of(F.col(text), topics).alias("_topic"))
     tokens = F.coalesce(F.regexp_count(F.col(f"row.{text}"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
     cells = saved(keyed.groupBy(*DIMENSIONS).agg(F.sum(tokens).alias("tokens")))
-    tasks = 1 + cells.count() // CELLS
-    rates = rake(cells.coalesce(tasks), {f"_{k}": v for k, v in (targets or {}).items()}, temper, part, tasks=tasks)
+    n = cells.count()
+    tasks = 1 + n // CELLS
+    rates = rake(cells.coalesce(tasks), {f"_{k}": v for k, v in (targets or {}).items()}, temper, part, tasks=tasks, small=n <= SMALL)
     rates = rates.select(*(F.col(d).alias(f"cell{d}") for d in DIMENSIONS), "probability")
     same = reduce(lambda a, b: a & b, (F.col(d).eqNullSafe(F.col(f"cell{d}")) for d in DIMENSIONS))
     return keyed.join(rates, same).select("row", "_topic", "probability")

@@ -59,3 +59,12 @@ def test_shares_hold_when_rare_values_are_kept_whole(spark, part):
         rates = {v: mass[v] / n**0.7 for v, n in own.items() if n}
         most = max(rates.values())  # each value has its share by this rate, or all its tokens
         assert all(rate == pytest.approx(most, rel=5e-3) or mass[v] == pytest.approx(own[v], rel=5e-3) for v, rate in rates.items())
+
+
+@pytest.mark.parametrize("part", [0.05, 0.7])
+def test_both_ways_to_fit_agree(spark, monkeypatch, part):
+    options = {"part": part, "targets": {"lang": {"en": 0.5}, "topic": {"legal": 0.2}}}
+    read = lambda: {r.doc_id: r.p for r in mixing.probabilities(docs(spark), **options).select("row.doc_id", F.col("probability").alias("p")).collect()}
+    in_one_row = read()
+    monkeypatch.setattr(mixing, "SMALL", -1)
+    assert read() == pytest.approx(in_one_row, rel=5e-3)
