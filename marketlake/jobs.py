@@ -17,7 +17,7 @@ from marketlake.functions import keys
 from marketlake.operators.graph import walk_to_root
 from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.upsert import BAR_COLS, MEASURES, Audit, upsert_bars
-from marketlake.plans import catalog, feed_files, loads, reconcile, report, runs, seeds, summary
+from marketlake.plans import catalog, feed_files, loads, portal, reconcile, report, runs, seeds, summary, undo
 from marketlake.session import work_root
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import Warehouse
@@ -455,9 +455,18 @@ def load_then_top_n_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, work_root(spark, "load_then_top_n"))
     runs.bootstrap(wh, t)
     runs.run_eod_load(wh, t.eod_stage, LOAD_AUDIT)
-    cur = runs.current(wh)
-    return report.top_n_by_exchange(cur.exchange_dim, cur.bar_history, cur.symbol_dim, REPORT_EXCHANGE,
-                                    REPORT_N, REPORT_UNIT, REPORT_INTERVAL, REPORT_MIN_PRICE)
+    return runs.top_gainers(wh, REPORT_EXCHANGE, REPORT_N, REPORT_UNIT, REPORT_INTERVAL, REPORT_MIN_PRICE)
+
+
+def undo_file_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily load published, then its re-deliveries undone where their files aren't locked; the bars."""
+    t = _t(spark, root)
+    wh = Warehouse(spark, work_root(spark, "undo_file_load"))
+    runs.bootstrap(wh, t)
+    runs.run_eod_load(wh, t.eod_stage, LOAD_AUDIT, undoable=True)
+    path = F.lower("path")
+    undo.undo_files(wh, t.file_log.where(~F.col("is_locked") & (path.contains("\\resend\\") | path.contains("\\final\\"))), LOAD_AUDIT)
+    return wh.read("bar_history").select(*BAR_OUT)
 
 
 def historic_rows(stage: DataFrame, files: DataFrame) -> DataFrame:
@@ -541,6 +550,38 @@ def compare_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.feed_disagreements(both.bars, both.symbols, t.exchange_dim)
 
 
+def exchange_index_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return summary.exchange_index(t.bar_history, t.symbol_dim)
+
+
+def adjust_for_splits_job(spark: SparkSession, root: str) -> DataFrame:
+    """The portal's bars in today's shares; the splits found are stored beside them."""
+    found = portal.with_splits(portal.portal_closes(_t(spark, root).portal_bars))
+    wh = Warehouse(spark, work_root(spark, "adjust_for_splits"))
+    wh.publish({"portal_splits": portal.splits(found), "adjusted_bars": portal.adjusted_bars(found)})
+    return wh.read("adjusted_bars")
+
+
+def match_price_histories_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return portal.match_price_histories(portal.portal_closes(t.portal_bars), portal.symbol_closes(t.bar_history))
+
+
+def match_company_names_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return portal.match_company_names(t.portal_series, t.symbol_dim)
+
+
+def load_portal_histories_job(spark: SparkSession, root: str) -> DataFrame:
+    """The portal's histories loaded and published with the splits found and the series without a symbol; the bars."""
+    t = _t(spark, root)
+    res = portal.load_portal_histories(t.portal_series, t.portal_bars, t.symbol_dim, t.bar_history, LOAD_AUDIT)
+    wh = Warehouse(spark, work_root(spark, "load_portal_histories"))
+    wh.publish({"portal_splits": res.splits, "unmatched_series": res.unmatched}, bars=res.bars, gate=catalog.gate(t))
+    return wh.read("bar_history").select(*BAR_OUT)
+
+
 def seed_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     """The starting rows added where they are missing; each with its id."""
     t = _t(spark, root)

@@ -70,6 +70,7 @@ class UpsertResult:
     bars: DataFrame        # every bar afterwards
     inserted: DataFrame    # new bars only
     dates: DataFrame       # distinct bar_date values the batch touched
+    changed: DataFrame     # overwritten bars as they were, and the keys of new ones, with was_added
 
 
 def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols: Sequence[str],
@@ -128,4 +129,6 @@ def upsert_bars(bars: DataFrame, incoming: DataFrame, files: DataFrame, set_cols
     merged = j.select(*[out_col(c) for c in BAR_COLS], "_new")
     inserted = merged.where(F.col("_new")).drop("_new")
     out = untouched.select(*BAR_COLS).unionByName(merged.drop("_new"))
-    return UpsertResult(out, inserted, dates)
+    before = [F.when(F.col("_new"), F.col(f"_k_{c}")).otherwise(F.col(c)).alias(c) if c in key else F.col(c) for c in BAR_COLS]
+    changed = j.where(F.col("_apply") | F.col("_new")).select(*before, F.col("_new").alias("was_added"))
+    return UpsertResult(out, inserted, dates, changed)

@@ -50,7 +50,7 @@ COIN_TICKER = "BTC"
 COIN_NAME = "BitCoin"
 
 
-def _symbol_rows(df: DataFrame, audit: Audit) -> DataFrame:
+def symbol_rows(df: DataFrame, audit: Audit) -> DataFrame:
     """Project new-symbol candidates to the symbol table's columns."""
     def pick(c, default):
         return F.col(c) if c in df.columns else default
@@ -67,7 +67,7 @@ def _symbol_rows(df: DataFrame, audit: Audit) -> DataFrame:
 def _add_symbols(symbols: DataFrame, new: DataFrame, order_col: str, audit: Audit) -> tuple[DataFrame, DataFrame]:
     """Numbers ``new`` after the largest symbol id in ``order_col`` order and appends it."""
     numbered = assign_ids(new, [order_col], "symbol_id", max_id(symbols, "symbol_id"))
-    rows = _symbol_rows(numbered, audit)
+    rows = symbol_rows(numbered, audit)
     return symbols.select(*SYMBOL_COLS).unionByName(rows), rows
 
 
@@ -105,17 +105,25 @@ def discover_eod_symbols(rows: DataFrame, symbols: DataFrame, per_exchange: bool
         first = earliest_per_key(cand, ["ticker", "exchange_id"], "row_seq")
         return first.select("ticker", "exchange_id", "source_id", "file_id",
                             F.col("row_seq").alias("first_row_seq"), F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"))
-    cand = cand.join(_symbol_keys(symbols), "ticker", "left_anti")
-    # lowest row_seq first; a file naming two same-named exchanges gives its smallest id
-    # (a null exchange sorts after any id, so it is kept only when the row maps nowhere)
-    order = F.struct(F.col("row_seq"), F.col("exchange_id").isNull(), F.col("exchange_id"))
-    first = cand.groupBy("ticker").agg(F.min_by(F.struct("row_seq", "exchange_id", "source_id", "file_id"),
-                                                order).alias("_f")).select("ticker", "_f.*")
+    first = first_eod_rows(rows, symbols)
     return first.where(F.col("exchange_id").isNotNull()).select(
         "ticker", "exchange_id", "source_id", "file_id", F.col("row_seq").alias("first_row_seq"),
         F.lit(UNKNOWN_TYPE).cast("long").alias("type_id"))
 
 
+def first_eod_rows(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The lowest-row_seq registered row of each ticker unknown on every exchange: ticker, row_seq,
+    exchange_id (null when its file maps to none), source_id, file_id."""
+    cand = (rows.where(F.col("tkey").isNotNull() & F.col("in_log"))
+            .select(F.col("tkey").alias("ticker"), "row_seq", "exchange_id", "source_id", "file_id")
+            .join(_symbol_keys(symbols), "ticker", "left_anti"))
+    # lowest row_seq first; a file naming two same-named exchanges gives its smallest id
+    # (a null exchange sorts after any id, so it is kept only when the row maps nowhere)
+    order = F.struct(F.col("row_seq"), F.col("exchange_id").isNull(), F.col("exchange_id"))
+    return cand.groupBy("ticker").agg(F.min_by(F.struct("row_seq", "exchange_id", "source_id", "file_id"),
+                                               order).alias("_f")).select("ticker", "_f.*")
+
+
 def resolve_eod_rows(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Rows matched to symbols on (ticker, exchange); one row per matching symbol."""
     s = symbols.select("symbol_id", keys.key("ticker").alias("tkey"), "exchange_id")
@@ -170,6 +178,7 @@ class BarLoad:
     rejects: DataFrame | None
     dates: DataFrame
     files: DataFrame | None = None
+    changed: DataFrame | None = None  # overwritten bars as they were, and the keys of new ones, with was_added
 
 
 def load_eod_bars(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symbols: DataFrame,
@@ -189,7 +198,7 @@ def load_eod_bars(stage: DataFrame, files: DataFrame, exchanges: DataFrame, symb
     win = winners(resolve_eod_rows(rows, all_syms))
     res = upsert_bars(bars, win, files, ["file_id", *MEASURES], audit, require_change=True, null_safe=null_safe,
                       dates=stage)
-    return BarLoad(res.bars, all_syms, new_syms, res.inserted, eod_rejects(rows, all_syms), res.dates)
+    return BarLoad(res.bars, all_syms, new_syms, res.inserted, eod_rejects(rows, all_syms), res.dates, changed=res.changed)
 
 
 def load_eod_bars_by_ticker(stage: DataFrame, files: DataFrame, symbols: DataFrame, bars: DataFrame,

@@ -23,6 +23,9 @@ are read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,14 +98,16 @@ def lookback_dates(calendar: DataFrame, unit: str, interval: int) -> DataFrame:
 
 def snap_to_trading_date(targets: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds ``start_date``: the greatest calendar date of the same exchange on or before
-    ``target_date`` (null when there is none). An as-of lookup written as an equi-join on
-    the exchange with a ``<=`` residual and a ``max``; each side is bounded by the
-    exchange's trading days."""
-    cal = calendar.select("exchange_id", F.col("bar_date").alias("_d"))
-    snapped = (targets.select("exchange_id", "target_date").join(cal, "exchange_id")
-               .where(F.col("_d") <= F.col("target_date"))
-               .groupBy("exchange_id").agg(F.max("_d").alias("start_date")))
-    return targets.join(snapped, "exchange_id", "left")
+    ``target_date`` (null when there is none).
+
+    An exchange may have any number of targets: they are merged with its trading dates in one
+    sorted pass, which carries the last trading date along."""
+    dates = calendar.select("exchange_id", F.col("bar_date").alias("target_date"), F.col("bar_date").alias("_d"))
+    asked = targets.select("exchange_id", "target_date", F.lit(None).cast("date").alias("_d")).distinct()
+    upto = Window.partitionBy("exchange_id").orderBy("target_date", F.col("_d").asc_nulls_last())
+    snapped = (dates.unionByName(asked).withColumn("start_date", F.last("_d", ignorenulls=True).over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+               .where("_d is null and target_date is not null").drop("_d"))
+    return targets.join(snapped, ["exchange_id", "target_date"], "left").select(*targets.columns, "start_date")
 
 
 def report_dates(bars: DataFrame, symbols: DataFrame, unit: str, interval: int) -> DataFrame:
@@ -124,6 +129,15 @@ def two_date_snapshot(bars: DataFrame, symbols: DataFrame, dates: DataFrame) ->
         "bar_date", *PRICE_COLS, "volume", "open_interest", "start_date", "end_date")
 
 
+def on_days(bars: DataFrame, days: Iterable[date | None]) -> DataFrame:
+    """The bars of a few days. Bars that carry their ``year``, as a warehouse stores them, are read from its folder alone."""
+    known = sorted({d for d in days if d is not None})
+    if not known:
+        return bars.limit(0)
+    found = bars.where(F.col("bar_date").isin(known))
+    return found.where(F.col("year").isin(sorted({d.year for d in known}))) if "year" in bars.columns else found
+
+
 def snapshot_for_exchange(bars: DataFrame, symbols: DataFrame, exchange_id: int,
                           start_date, end_date) -> DataFrame:
     """:func:`two_date_snapshot` for one exchange whose dates are already known.
@@ -131,8 +145,7 @@ def snapshot_for_exchange(bars: DataFrame, symbols: DataFrame, exchange_id: int,
     The literals reach the Parquet scans as pushed filters (bar_date IN (...),
     exchange_id = ...), so only the two days are read."""
     spark = bars.sparkSession
-    days = [d for d in {start_date, end_date} if d is not None]
-    b = bars.where(F.col("bar_date").isin(days)) if days else bars.limit(0)
+    b = on_days(bars, (start_date, end_date))
     s = symbols.where(F.col("exchange_id") == F.lit(exchange_id))
     dates = spark.createDataFrame([(exchange_id, start_date, end_date)],
                                   "exchange_id long, start_date date, end_date date")
@@ -174,18 +187,20 @@ def report_order() -> list[Column]:
 
 def top_n_by_exchange(exchanges: DataFrame, bars: DataFrame, symbols: DataFrame,
                       exchange: str | int, n: int, unit: str, interval: int,
-                      min_price=0, source_id: int | None = None) -> DataFrame:
+                      min_price=0, source_id: int | None = None, calendar: DataFrame | None = None) -> DataFrame:
     """Top ``n`` gainers of one exchange: the 16 report columns, best first.
 
     Bars of every source pair up (m start bars and n end bars of a ticker give
-    m x n pairs); ``source_id`` restricts the report to one feed's bars."""
+    m x n pairs); ``source_id`` restricts the report to one feed's bars. With a stored
+    ``calendar`` of all feeds only the bars of two days are read."""
     if not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     if source_id is not None:
         bars = bars.where(F.col("source_id") == F.lit(source_id))
     eid = resolve_exchange(exchanges, exchange)
     lookback(F.lit(None).cast("date"), unit, interval)  # validates the unit eagerly
-    cal = trading_calendar(bars, symbols.where(F.col("exchange_id") == F.lit(eid)))
+    here = F.col("exchange_id") == F.lit(eid)
+    cal = trading_calendar(bars, symbols.where(here)) if calendar is None or source_id is not None else calendar.where(here)
     row = report_dates_from_calendar(cal, unit, interval).first()
     if row is None:
         return period_growth(snapshot_for_exchange(bars, symbols, eid, None, None)).select(
@@ -206,11 +221,10 @@ def growth_pairs_all(bars: DataFrame, symbols: DataFrame, unit: str, interval: i
     and pushed into the bar scan as ``bar_date IN (...)``, so only those days
     are read; the broadcast date frame then pairs each exchange with its own."""
     rows = report_dates(bars, symbols, unit, interval).collect()
-    days = sorted({d for r in rows for d in (r["start_date"], r["end_date"]) if d is not None})
     spark = bars.sparkSession
     fixed = spark.createDataFrame([(r["exchange_id"], r["end_date"], r["target_date"], r["start_date"]) for r in rows],
                                   "exchange_id long, end_date date, target_date date, start_date date")
-    scoped = bars.where(F.col("bar_date").isin(days)) if days else bars.limit(0)
+    scoped = on_days(bars, [d for r in rows for d in (r["start_date"], r["end_date"])])
     return period_growth(two_date_snapshot(scoped, symbols, fixed))
 
 

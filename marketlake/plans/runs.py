@@ -16,6 +16,7 @@ staged values, inserted keys exist).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,21 +24,48 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.ids import assign_ids
 from marketlake.operators.upsert import BAR_COLS, Audit
-from marketlake.plans import catalog, loads
+from marketlake.plans import catalog, loads, report, undo
 from marketlake.sources import files as readers
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import BARS, Warehouse
 
 WAREHOUSE_TABLES = ("feed_sources", "file_log", "exchange_dim", "symbol_dim")
+CALENDAR = "trading_calendar"  # exchange_id, bar_date; kept up to date by every load
 REJECTS = "load_rejects"  # staged rows the last load could not place
 
 
 def bootstrap(wh: Warehouse, source: Tables) -> int:
-    """Publishes a starting state (dimensions and all bars) copied from ``source``."""
-    return wh.publish({name: getattr(source, name) for name in WAREHOUSE_TABLES},
+    """Publishes a starting state (dimensions, all bars and the trading calendar) copied from ``source``."""
+    return wh.publish({name: getattr(source, name) for name in WAREHOUSE_TABLES}
+                      | {CALENDAR: report.trading_calendar(source.bar_history, source.symbol_dim)},
                       bars=source.bar_history.select(*BAR_COLS))
 
 
+def calendar_after(wh: Warehouse, years: list[int]) -> Callable[[dict[str, DataFrame]], dict[str, DataFrame]]:
+    """The trading calendar after a load that has written symbols and the bars of ``years``.
+
+    Other years keep their dates, unless a stored symbol has changed its exchange: then all bars count again."""
+    def derive(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        symbols = written["symbol_dim"]
+        old = wh.read("symbol_dim").select("symbol_id", F.col("exchange_id").alias("_old"))
+        moved = symbols.select("symbol_id", "exchange_id").join(old, "symbol_id").where(~F.col("exchange_id").eqNullSafe(F.col("_old")))
+        here = report.trading_calendar(written[BARS], symbols)
+        other = F.year("bar_date").isNull() | ~F.year("bar_date").isin(years)
+        if CALENDAR in wh.tables() and not moved.limit(1).count():
+            rest = wh.read(CALENDAR).where(other)
+        else:
+            rest = report.trading_calendar(wh.read(BARS).where(other), symbols)
+        return {CALENDAR: rest.unionByName(here).distinct()}
+
+    return derive
+
+
+def top_gainers(wh: Warehouse, exchange: str | int, n: int, unit: str, interval: int, min_price=0) -> DataFrame:
+    """The gainers report on the published state: it reads the stored calendar and the bars of two days."""
+    return report.top_n_by_exchange(wh.read("exchange_dim"), wh.read(BARS), wh.read("symbol_dim"), exchange, n, unit, interval,
+                                    min_price, calendar=wh.read(CALENDAR))
+
+
 def current(wh: Warehouse, stage: Tables | None = None) -> Tables:
     """The published state as :class:`Tables`; staged tables come from ``stage``."""
     frames = {name: wh.read(name) for name in WAREHOUSE_TABLES}
@@ -51,17 +79,21 @@ def _touched_years(dates: DataFrame) -> list[int]:
     return sorted(r[0] for r in dates.select(F.year("bar_date")).distinct().collect() if r[0] is not None)
 
 
-def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit) -> int:
+def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit, undoable: bool = False) -> int:
     """Applies a daily batch to the published state and commits it; returns the version.
 
     Only the bar years of the batch's dates are read and rewritten: a bar
-    outside them can neither be updated nor inserted by this batch."""
+    outside them can neither be updated nor inserted by this batch. An ``undoable``
+    load also keeps what :func:`marketlake.plans.undo.undo_files` needs."""
     t = current(wh)
     years = _touched_years(stage.select("bar_date"))
     bars = wh.read(BARS, years=years).select(*BAR_COLS)
     res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, bars, audit)
-    return wh.publish({"symbol_dim": res.symbols, REJECTS: res.rejects}, bars=res.bars, years=years,
-                      gate=catalog.gate(t.replace(bar_history=bars)))
+    tables = {"symbol_dim": res.symbols, REJECTS: res.rejects}
+    if undoable:
+        tables |= undo.kept(stage, res)
+    return wh.publish(tables, bars=res.bars, years=years, gate=catalog.gate(t.replace(bar_history=bars)),
+                      derived=calendar_after(wh, years))
 
 
 def settle(res: loads.BarLoad) -> loads.BarLoad:
@@ -85,7 +117,7 @@ def run_all_feeds(wh: Warehouse, stage: Tables, audit: Audit) -> int:
     """Every feed applied and published as one commit, with the rows no load could place."""
     state = apply_all_feeds(wh, stage, audit)
     return wh.publish(state.tables | {REJECTS: state.rejects}, bars=state.bars, years=state.years,
-                      gate=catalog.gate(state.before))
+                      gate=catalog.gate(state.before), derived=calendar_after(wh, state.years))
 
 
 def apply_all_feeds(wh: Warehouse, stage: Tables, audit: Audit, files: DataFrame | None = None) -> FeedsState:
@@ -190,5 +222,6 @@ def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audi
     for extra in quarantine[1:]:
         q = q.unionByName(extra)
     version = wh.publish({"file_log": files, "symbol_dim": res.symbols, REJECTS: res.rejects, "quarantine": q},
-                         bars=res.bars, years=years, gate=catalog.gate(t.replace(bar_history=bars)))
+                         bars=res.bars, years=years, gate=catalog.gate(t.replace(bar_history=bars)),
+                      derived=calendar_after(wh, years))
     return IngestResult(version, new_files, unrouted, rejected, q)

@@ -120,6 +120,22 @@ def file_bar_counts(files: DataFrame, bars: DataFrame, *staged: DataFrame) -> Da
                     F.coalesce("n_staged", F.lit(0)).cast("long").alias("n_staged")))
 
 
+def symbol_closes(bars: DataFrame) -> DataFrame:
+    """One close per symbol and date: the greatest of all sources, if above 0."""
+    return bars.where("symbol_id is not null").groupBy("symbol_id", "bar_date").agg(F.max("close").alias("close")).where("close > 0")
+
+
+def exchange_index(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """A daily index per exchange from the growth of its symbols' closes, each with the same weight; 100 before the first day."""
+    before = F.lag("close").over(Window.partitionBy("symbol_id").orderBy("bar_date"))
+    growth = symbol_closes(bars).withColumn("close", F.col("close").cast("double")).withColumn("_old", before).where("_old is not null")
+    listed = symbols.where("exchange_id is not null").select("symbol_id", "exchange_id").distinct()
+    days = (growth.join(listed, "symbol_id").groupBy("exchange_id", "bar_date")
+            .agg(F.count("*").alias("n_symbols"), F.avg((F.col("close") - F.col("_old")) / F.col("_old")).alias("avg_growth")))
+    upto = Window.partitionBy("exchange_id").orderBy("bar_date")  # one row per trading day
+    return days.withColumn("index_level", 100 * F.product(1 + F.col("avg_growth")).over(upto))
+
+
 def symbol_history_gaps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Runs of trading sessions without a bar between two bars of a (source, symbol), to find missing files.
 

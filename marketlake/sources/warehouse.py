@@ -12,10 +12,10 @@ manifest file listing, for every table, the version that holds it; for bars
 a base version plus per-year replacements. Readers take the newest manifest,
 so they see the state before or after a publish, never a mixture. A stopped
 publish leaves an unreferenced folder and the old state in force; rerunning
-it writes a newer version. Bars are hash-partitioned on (date, symbol), so a
-year - or a hot symbol - is written by many tasks, never one, and sorted by
-date and symbol within each file, so Parquet min/max statistics let
-date-filtered reports skip row groups.
+it writes a newer version. Each task writes a stretch of the year, and several
+tasks share a stretch by symbol, so that neither a hot day nor a hot symbol is
+one task's work. Files are sorted by date and symbol: a report on two days
+skips all other stretches by their Parquet min/max statistics.
 One writer at a time is assumed.
 """
 
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BARS = "bar_history"
@@ -32,6 +32,16 @@ MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "table string, year int, data_version long, version long"
 
 
+DEALT = 4  # tasks that share a stretch of the year, at least
+
+
+def part_of_year(n: int) -> Column:
+    """Which of ``n`` tasks writes a bar: by its day of the year, then by its symbol. It needs no sampling of the bars."""
+    share = min(n, max(DEALT, -(-n // 366)))
+    stretch = F.floor((F.dayofyear("bar_date") - 1) * (n // share) / 366)
+    return (F.coalesce(stretch, F.lit(0)) * share + F.pmod(F.xxhash64("symbol_id"), F.lit(share))).cast("int")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -89,7 +99,7 @@ class Warehouse:
         if full:
             df = self.spark.read.parquet(f"{base}/version={full[0]['data_version']}")
             if years:
-                df = df.where(~F.col("year").isin([r["year"] for r in years]))
+                df = df.where(F.col("year").isNull() | ~F.col("year").isin([r["year"] for r in years]))
             if wanted is not None:
                 df = df.where(F.col("year").isin(sorted(wanted)))   # partition pruning
             parts.append(df)
@@ -109,32 +119,34 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
     def publish(self, tables: dict[str, DataFrame], bars: DataFrame | None = None, years: list[int] | None = None,
-                gate: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
+                gate: Callable[[dict[str, DataFrame]], None] | None = None,
+                derived: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None) -> int:
         """Writes ``tables`` whole and ``bars`` for ``years`` (every year when None), then commits.
 
         With ``years``, ``bars`` must hold every bar of those years (it may hold
         others, which are not written); the remaining years keep their current
         version. ``gate`` gets the tables as written, before the commit; when it raises,
-        nothing is published. Checking what was written saves computing a load twice.
+        nothing is published. ``derived`` gives further tables from the written ones.
+        Working on what was written saves computing a load twice.
         Returns the committed version."""
         current = self._read_manifest()
         v = max((r["version"] for r in current), default=0) + 1
         entries = {(r["table"], r["year"]): r["data_version"] for r in current}
         written = {}
-        for name, df in tables.items():
+
+        def put(name: str, df: DataFrame) -> None:
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/version={v}")
             written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}/version={v}")
-            entries = {k: dv for k, dv in entries.items() if k[0] != name}
             entries[(name, None)] = v
+
+        for name, df in tables.items():
+            put(name, df)
         if bars is not None:
             out = bars.withColumn("year", F.year("bar_date"))
             if years is not None:  # a bar without a date is in no year: written for the gate to see, never read
                 out = out.where(F.col("year").isin([int(y) for y in years]) | F.col("year").isNull())
-            # hash on (date, symbol): a key is one bar per source, so no task gets a hot
-            # symbol's whole year, and no sampling pass recomputes the input; sorted
-            # within each file by date, so row groups cover narrow date ranges
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (out.repartition(n, "bar_date", "symbol_id").sortWithinPartitions("year", "bar_date", "symbol_id")
+            (out.repartitionById(n, part_of_year(n)).sortWithinPartitions("year", "bar_date", "symbol_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "static")  # clears what a stopped attempt left
              .partitionBy("year").parquet(f"{self.root}/{BARS}/version={v}"))
             written[BARS] = self.spark.read.schema(out.schema).parquet(f"{self.root}/{BARS}/version={v}")
@@ -147,6 +159,9 @@ class Warehouse:
                     entries[(BARS, int(y))] = v if int(y) in filled else NO_BARS
         if gate is not None:
             gate(written)
+        if derived is not None:
+            for name, df in derived(written).items():
+                put(name, df)
         rows = [(t, y, dv, v) for (t, y), dv in sorted(entries.items(), key=lambda kv: (kv[0][0], kv[0][1] or -1))]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/version={v}"))

@@ -6,16 +6,19 @@ state is one row per key, checkpointed by the state store. Each trigger
 rewrites the (small) result table through the versioned warehouse, so
 readers see whole results.
 
-``stream_eod_files`` loads rows continuously. The load rules are not
-incremental - the row with the highest row_seq per key wins, a ticker is
-placed by its lowest-row_seq row, and locks are judged against the stored
-bar - so applying batches one by one on top of each other could differ from
-one load of everything. Each micro-batch is therefore appended idempotently
-(one folder per batch id, overwritten on replay) to a staged table, and the
-published state is recomputed as the daily load of all staged rows over the
-fixed starting state, rewriting only the bar years those rows touch. The
-result after any sequence of batches and restarts equals one batch load of
-everything that arrived.
+``stream_eod_load`` loads daily rows continuously, and its result always equals
+one load of everything that has arrived. The load rules look back - the row with
+the highest row_seq wins a bar, a ticker is placed by its lowest-row_seq row, and
+locks are judged on the bar that was stored at the start - so a batch can't simply
+be applied on top of the last one. Instead every batch is kept, sorted by date,
+and each trigger settles only the trading days it touches: their kept rows are
+loaded over their starting bars. The first row of every unknown ticker is kept as
+well. When an earlier one arrives late and moves a ticker to another exchange, the
+days of that ticker's rows are settled anew too. So a trigger's work depends on the
+days in its batch, not on what arrived before.
+
+A batch is published in one commit with its number; one that is replayed after a
+restart is recognised by it.
 """
 
 from __future__ import annotations
@@ -24,12 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import keys, paths
+from marketlake.operators.ids import assign_ids, max_id
 from marketlake.operators.upsert import BAR_COLS, Audit
 from marketlake.plans import catalog, loads
+from marketlake.session import checkpoint_dir
 from marketlake.sources.tables import Tables
 from marketlake.sources.warehouse import BARS, Warehouse
 
 LAST_CLOSE = "last_close"
+REJECTS = "eod_rejects"        # staged rows that no symbol takes, with the reason
+FIRST_ROWS = "first_rows"      # the row that places each ticker unknown at the start
+PROGRESS = "stream_progress"   # the last batch published
 
 
 def stage_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -66,23 +74,64 @@ def stream_last_close(spark: SparkSession, stream: DataFrame, files: DataFrame,
     return w.start()
 
 
+def placed_tickers(found: DataFrame, known: DataFrame | None, last_id: int) -> tuple[DataFrame, DataFrame]:
+    """First rows of unknown tickers after a batch, with a lasting symbol id where they are placed, and the tickers
+    that the batch moves from, to or between exchanges although they have occurred before."""
+    cols = ("ticker", "row_seq", "exchange_id", "source_id", "file_id")
+    if known is None:
+        first, moved = found.select(*cols, F.lit(None).cast("long").alias("symbol_id")), found.limit(0).select("ticker")
+    else:
+        both = found.select(*cols, F.lit(None).cast("long").alias("symbol_id")).unionByName(known)
+        first = (both.groupBy("ticker").agg(F.min_by(F.struct(*cols[1:]), "row_seq").alias("_f"), F.max("symbol_id").alias("symbol_id"))
+                 .select("ticker", "_f.*", "symbol_id"))
+        old = known.select("ticker", F.col("exchange_id").alias("_old"))
+        moved = first.join(old, "ticker").where(~F.col("exchange_id").eqNullSafe(F.col("_old"))).select("ticker")
+    new = F.col("exchange_id").isNotNull() & F.col("symbol_id").isNull()
+    numbered = assign_ids(first.where(new).drop("symbol_id"), ["row_seq"], "symbol_id", last_id)
+    return first.where(~new).unionByName(numbered).checkpoint(), moved
+
+
 def stream_eod_load(spark: SparkSession, stream: DataFrame, base: Tables, out: Warehouse, staged_root: str,
                     checkpoint: str, audit: Audit, available_now: bool = True):
     """Starts the continuous daily load from ``base`` into ``out``.
 
-    Each micro-batch lands in ``staged_root/batch_id=<id>`` (overwritten if the
-    batch is replayed after a restart), then the daily load of every staged
-    row over ``base`` is checked and published, with the rejected rows."""
+    Each micro-batch lands in ``staged_root/batch_id=<id>`` (overwritten if the batch is replayed after a
+    restart); then the days it touches are settled, checked and published, with the rejected rows."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
-        staged = spark.read.parquet(staged_root).drop("batch_id")
-        # only the years of the staged dates can differ from the starting state
-        years = sorted(r[0] for r in staged.select(F.year("bar_date")).distinct().collect() if r[0] is not None)
-        bars = base.bar_history.where(F.year("bar_date").isin(years))
-        res = loads.load_eod_bars(staged, base.file_log, base.exchange_dim, base.symbol_dim, bars, audit)
-        out.publish({"symbol_dim": res.symbols, "eod_rejects": res.rejects}, bars=res.bars.select(*BAR_COLS),
-                    years=years, gate=catalog.gate(base.replace(bar_history=bars)))
-
+        tables = out.tables()
+        if PROGRESS in tables and out.read(PROGRESS).first()["batch_id"] >= batch_id:
+            return
+        batch.sortWithinPartitions("bar_date").write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
+        staged = spark.read.parquet(staged_root)
+        own = staged.where(F.col("batch_id") == batch_id)
+
+        known = out.read(FIRST_ROWS) if FIRST_ROWS in tables else None
+        found = loads.first_eod_rows(loads.eod_rows(own, base.file_log, base.exchange_dim), base.symbol_dim)
+        last_id = max(max_id(base.symbol_dim, "symbol_id"), -1 if known is None else max_id(known, "symbol_id"))
+        first, moved = placed_tickers(found, known, last_id)
+        added = first.where(F.col("exchange_id").isNotNull())
+        symbols = base.symbol_dim.select(*loads.SYMBOL_COLS).unionByName(loads.symbol_rows(added, audit))
+
+        dates = own.select("bar_date")
+        if moved.limit(1).count():
+            late = staged.select("bar_date", keys.ticker_or_null("ticker").alias("ticker")).join(moved, "ticker", "left_semi")
+            dates = dates.unionByName(late.select("bar_date"))
+        days = [r[0] for r in dates.where("bar_date is not null").distinct().collect()]  # at most the trading calendar
+        years = sorted({d.year for d in days})
+
+        rows = staged.where(F.col("bar_date").isin(days)).drop("batch_id")
+        start = base.bar_history.where(F.col("bar_date").isin(days))
+        res = loads.load_eod_bars(rows, base.file_log, base.exchange_dim, symbols, start, audit, discover=False)
+        stored = out.read(BARS, years=years).select(*BAR_COLS)
+        bars = stored.where(~F.col("bar_date").isin(days)).unionByName(res.bars.select(*BAR_COLS))
+        rejects = res.rejects
+        if REJECTS in tables:
+            rejects = out.read(REJECTS).join(rows.select("row_seq"), "row_seq", "left_anti").unionByName(rejects)
+        progress = spark.createDataFrame([(batch_id,)], "batch_id long")
+        out.publish({"symbol_dim": symbols, REJECTS: rejects, FIRST_ROWS: first, PROGRESS: progress}, bars=bars, years=years,
+                    gate=catalog.gate(base.replace(bar_history=stored)))
+
+    checkpoint_dir(spark)
     if BARS not in out.tables():
         # the starting bars are published once; micro-batches then rewrite only touched years
         out.publish({}, bars=base.bar_history.select(*BAR_COLS))

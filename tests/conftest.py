@@ -17,7 +17,8 @@ from marketlake.session import build_session
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "marketlake" / "plans" / "sql"
 TABLES = ("feed_sources", "file_log", "landed_files", "exchange_dim", "exchange_stage", "symbol_dim",
-          "bar_history", "eod_stage", "ticker_stage", "crypto_stage", "listing_stage", "manual_stage")
+          "bar_history", "eod_stage", "ticker_stage", "crypto_stage", "listing_stage", "manual_stage",
+          "portal_series", "portal_bars")
 
 
 def data_dir(name: str) -> str:
@@ -74,6 +75,13 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()]
 
 
+def _close(a: Counter, b: Counter) -> bool:
+    """Whether rows differ only where rounding doubles to 12 digits falls apart."""
+    order = lambda rows: sorted(rows.elements(), key=lambda r: [str(x) for x in r if not isinstance(x, float)])
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-11))
+               for r, s in zip(order(a), order(b), strict=True) for x, y in zip(r, s, strict=True))
+
+
 def assert_same_rows(df, con, sql: str, ordered: bool = False):
     got = rows_of_df(df)
     want = rows_of_sql(con, sql)
@@ -84,5 +92,7 @@ def assert_same_rows(df, con, sql: str, ordered: bool = False):
     if cg != cw:
         missing = list((cw - cg).elements())[:5]
         extra = list((cg - cw).elements())[:5]
+        if len(got) == len(want) and _close(cw - cg, cg - cw):
+            return
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"missing {missing}; unexpected {extra}")
