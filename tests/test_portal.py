@@ -83,7 +83,7 @@ def test_series_is_loaded_in_todays_shares(spark):
     like = lambda frame, rows: spark.createDataFrame([tuple((stamp | r).get(f.name) for f in frame.schema) for r in rows], frame.schema)
     stored, traded = [], []
     for i in range(60):
-        price = (price * Decimal(rng.choice(["0.95", "1.03", "1.07"]))).quantize(Decimal("1e-8"))
+        price = (price * Decimal("1.01" if i == 40 else rng.choice(["0.95", "1.03", "1.07"]))).quantize(Decimal("1e-8"))
         shown = price if i < 40 else (price / 3).quantize(Decimal("1e-8"))  # three shares for one on day 40
         p = dict.fromkeys(("open", "high", "low", "close"), shown)
         traded.append({"row_seq": i, "series_id": 8, "bar_date": day + timedelta(i), "volume": Decimal(9)} | p)
