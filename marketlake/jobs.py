@@ -469,21 +469,6 @@ def undo_file_load_job(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("bar_history").select(*BAR_OUT)
 
 
-def historic_rows(stage: DataFrame, files: DataFrame) -> DataFrame:
-    """Staged daily rows that came from the yearly history archives."""
-    hist = files.where(F.instr(F.col("path"), "\\History\\") > 0).select("file_id")
-    return stage.join(hist, "file_id", "left_semi")
-
-
-def load_historic_archives_job(spark: SparkSession, root: str) -> DataFrame:
-    """History archives loaded like a daily batch; only the touched years are rewritten."""
-    t = _t(spark, root)
-    wh = Warehouse(spark, work_root(spark, "load_historic_archives"))
-    runs.bootstrap(wh, t)
-    runs.run_eod_load(wh, historic_rows(t.eod_stage, t.file_log), LOAD_AUDIT)
-    return wh.read("bar_history").select(*BAR_OUT)
-
-
 def load_all_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     """Every feed applied in dependency order and published together; returns the bars."""
     t = _t(spark, root)

@@ -231,7 +231,7 @@ def route_files(landed: DataFrame, daily_root: str = DAILY_ROOT, history_root: s
     p = F.lower(F.col("path"))
     name = F.lower(paths.short_name("path"))
     daily = p.startswith(daily_root.lower()) & name.endswith(".csv")
-    rest = F.substring(p, len(history_root) + 1, 1 << 20)
+    rest = F.substring(p, F.lit(len(history_root) + 1), F.length(p))
     historic = p.startswith(history_root.lower()) & rest.rlike(r"^[^\\]+\\[^\\]*\.zip$")
     kind = F.when(daily, F.lit("daily")).when(historic, F.lit("historic"))
 

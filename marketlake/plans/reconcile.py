@@ -135,7 +135,7 @@ def merge_unknown_symbols(symbols: DataFrame, bars: DataFrame, audit: Audit) ->
     Returns (symbols, bars) afterwards. Bars move to the real symbol. Where several symbols then
     have a bar with one source and date, only one symbol's bars stay: the real symbol's own, else
     those of the smallest old id. A symbol with no or several counterparts stays as it is."""
-    s = symbols.select("symbol_id", keys.key("ticker").alias("_k"), "exchange_id")
+    s = symbols.select("symbol_id", keys.key("ticker").alias("_k"), "exchange_id").distinct()
     real = (s.where(F.col("exchange_id") != 0).groupBy("_k")
             .agg(F.min("symbol_id").alias("_to"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1))
     moves = s.where(F.col("exchange_id") == 0).join(real, "_k").select("symbol_id", "_to")
@@ -162,7 +162,7 @@ def feed_disagreements(bars: DataFrame, symbols: DataFrame, exchanges: DataFrame
     feeds = closes.groupBy("symbol_id", "bar_date").agg(F.collect_list(F.struct("source_id", "close")).alias("feeds"))
     pairs = (feeds.where(F.size("feeds") > 1).withColumn("a", F.explode("feeds")).withColumn("b", F.explode("feeds"))
              .where((F.col("a.source_id") < F.col("b.source_id")) & (F.col("a.close") != F.col("b.close"))))
-    return (pairs.join(symbols.select("symbol_id", "ticker", "exchange_id"), "symbol_id")
+    return (pairs.join(symbols.select("symbol_id", "ticker", "exchange_id").distinct(), "symbol_id")
             .join(exchanges.select("exchange_id", F.col("name").alias("exchange_name")), "exchange_id", "left")
             .select("ticker", "exchange_name", "bar_date", F.col("a.source_id").alias("source_a"),
                     F.col("b.source_id").alias("source_b"), F.col("a.close").alias("close_a"),

@@ -96,6 +96,22 @@ def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit, undoable: bool =
                       derived=calendar_after(wh, years))
 
 
+def run_history_load(wh: Warehouse, archives: DataFrame, audit: Audit, arrival: DataFrame | None = None) -> int:
+    """Expands the yearly archives of registered files and applies their rows like a daily batch.
+
+    ``archives`` gives each file's file_id, source_id and the ``location`` of its archive. Later rows win. Rows count in
+    the order of file, member and line, unless ``arrival`` states a ``row_seq`` by location, member and line_no."""
+    plain = lambda c: F.regexp_replace(c, "^file:/*", "/")
+    places = [r["location"] for r in archives.select("location").collect()]  # one row per archive: the read list
+    rows = readers.expand_archives(wh.spark, places).rows.withColumn("_at", plain("archive_path"))
+    rows = rows.join(archives.select("file_id", "source_id", plain("location").alias("_at")), "_at")
+    if arrival is None:
+        stage = assign_ids(rows, ["file_id", "member", "line_no"], "row_seq", 0)
+    else:
+        stage = rows.join(arrival.select(plain("location").alias("_at"), "member", "line_no", "row_seq"), ["_at", "member", "line_no"]).checkpoint()
+    return run_eod_load(wh, stage.drop("_at", "archive_path", "archive", "member", "line_no"), audit)
+
+
 def settle(res: loads.BarLoad) -> loads.BarLoad:
     """Materialises a load's outputs in the checkpoint folder (bars: the touched years only)."""
     return loads.BarLoad(res.bars.checkpoint(), res.symbols.checkpoint(), res.new_symbols, res.inserted,
