@@ -13,7 +13,7 @@ locks are judged on the bar that was stored at the start - so a batch can't simp
 be applied on top of the last one. Instead every batch is kept, sorted by date,
 and each trigger settles only the trading days it touches: their kept rows are
 loaded over their starting bars. The first row of every unknown ticker is kept as
-well. When an earlier one arrives late and moves a ticker to another exchange, the
+well. When an earlier one arrives late and changes a ticker's exchange or number, the
 days of that ticker's rows are settled anew too. So a trigger's work depends on the
 days in its batch, not on what arrived before.
 
@@ -75,20 +75,20 @@ def stream_last_close(spark: SparkSession, stream: DataFrame, files: DataFrame,
 
 
 def placed_tickers(found: DataFrame, known: DataFrame | None, last_id: int) -> tuple[DataFrame, DataFrame]:
-    """First rows of unknown tickers after a batch, with a lasting symbol id where they are placed, and the tickers
-    that the batch moves from, to or between exchanges although they have occurred before."""
+    """First rows of unknown tickers after a batch, and the tickers seen before whose exchange or id it changes.
+
+    Placed tickers are numbered after ``last_id`` in the order of their first rows, as one load of everything would."""
     cols = ("ticker", "row_seq", "exchange_id", "source_id", "file_id")
+    first = found.select(*cols)
+    if known is not None:
+        first = (first.unionByName(known.select(*cols)).groupBy("ticker").agg(F.min_by(F.struct(*cols[1:]), "row_seq").alias("_f"))
+                 .select("ticker", "_f.*"))
+    numbered = assign_ids(first.where("exchange_id is not null"), ["row_seq"], "symbol_id", last_id)
+    first = first.where("exchange_id is null").withColumn("symbol_id", F.lit(None).cast("long")).unionByName(numbered).checkpoint()
     if known is None:
-        first, moved = found.select(*cols, F.lit(None).cast("long").alias("symbol_id")), found.limit(0).select("ticker")
-    else:
-        both = found.select(*cols, F.lit(None).cast("long").alias("symbol_id")).unionByName(known)
-        first = (both.groupBy("ticker").agg(F.min_by(F.struct(*cols[1:]), "row_seq").alias("_f"), F.max("symbol_id").alias("symbol_id"))
-                 .select("ticker", "_f.*", "symbol_id"))
-        old = known.select("ticker", F.col("exchange_id").alias("_old"))
-        moved = first.join(old, "ticker").where(~F.col("exchange_id").eqNullSafe(F.col("_old"))).select("ticker")
-    new = F.col("exchange_id").isNotNull() & F.col("symbol_id").isNull()
-    numbered = assign_ids(first.where(new).drop("symbol_id"), ["row_seq"], "symbol_id", last_id)
-    return first.where(~new).unionByName(numbered).checkpoint(), moved
+        return first, first.limit(0).select("ticker")
+    old = known.select("ticker", F.struct("exchange_id", "symbol_id").alias("_old"))
+    return first, first.join(old, "ticker").where(~F.struct("exchange_id", "symbol_id").eqNullSafe(F.col("_old"))).select("ticker")
 
 
 def stream_eod_load(spark: SparkSession, stream: DataFrame, base: Tables, out: Warehouse, staged_root: str,
@@ -107,8 +107,7 @@ def stream_eod_load(spark: SparkSession, stream: DataFrame, base: Tables, out: W
 
         known = out.read(FIRST_ROWS) if FIRST_ROWS in tables else None
         found = loads.first_eod_rows(loads.eod_rows(own, base.file_log, base.exchange_dim), base.symbol_dim)
-        last_id = max(max_id(base.symbol_dim, "symbol_id"), -1 if known is None else max_id(known, "symbol_id"))
-        first, moved = placed_tickers(found, known, last_id)
+        first, moved = placed_tickers(found, known, max_id(base.symbol_dim, "symbol_id"))
         added = first.where(F.col("exchange_id").isNotNull())
         symbols = base.symbol_dim.select(*loads.SYMBOL_COLS).unionByName(loads.symbol_rows(added, audit))
 
