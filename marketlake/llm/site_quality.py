@@ -15,7 +15,7 @@ kinds the classifier gives every document the same probability and none is rejec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import saved, table
 from marketlake.llm.words import Words, affix, mix, words
+from marketlake.operators.joins import join_hot
 
 SAMPLE = 5_000  # labelled documents the classifier is fitted on
+BROADCAST_SITES = 100_000  # paths whose shares are sent to every task; beyond, documents are dealt to them by hash
 CLEAR = 6  # bad documents in the sample that a listed word is in, at least
 _SYMBOLS = [*b"#%&*$!|<>{}[]=_^~@\\+"]
 
@@ -166,12 +168,21 @@ def posterior(p: Column, path_share: Column, overall: float) -> Column:
     return both / (1 + both)
 
 
-def with_quality(docs: DataFrame, model: Classifier, host: str, path: str, text: str = "text") -> DataFrame:
-    """(row, evidence, host_share, path_share, quality): each row of ``docs`` as a struct, with its probabilities of being good."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host_"), F.col(path).alias("path_"), document_evidence(F.col(text), model).alias("p"))
-    shares, overall = site_shares(rows.select(F.col("host_").alias("host"), F.col("path_").alias("path"), "p"))
-    return rows.join(shares, F.col("host_").eqNullSafe(F.col("host")) & F.col("path_").eqNullSafe(F.col("path"))).select(
-        "row", F.col("p").alias("evidence"), "host_share", "path_share", posterior(F.col("p"), F.col("path_share"), overall).alias("quality"))
+def with_quality(docs: DataFrame, model: Classifier, host: str, path: str, text: str = "text", columns: Sequence[str] | None = None) -> DataFrame:
+    """(row, evidence, host_share, path_share, quality): each row of ``docs`` as a struct, with its probabilities of being good.
+
+    ``columns`` are those of ``docs`` that the struct holds, all by default. Without the text among them, the
+    classifier's results are stored, so that every text is read and judged once. Repeated rows count each."""
+    columns = docs.columns if columns is None else columns
+    site = F.struct(F.col(host).alias("host"), F.col(path).alias("path"))  # structs match where both hold a null
+    rows = docs.select(F.struct(*columns).alias("row"), site.alias("site"), document_evidence(F.col(text), model).alias("p"))
+    if text not in columns:
+        rows = saved(rows)
+    shares, overall = site_shares(rows.select("site.*", "p"))
+    shares = saved(shares.select(F.struct("host", "path").alias("site"), "host_share", "path_share"))
+    small = shares.count() <= BROADCAST_SITES
+    found = rows.join(F.broadcast(shares), "site") if small else join_hot(rows, shares, "site", ["row"])
+    return found.select("row", F.col("p").alias("evidence"), "host_share", "path_share", posterior(F.col("p"), F.col("path_share"), overall).alias("quality"))
 
 
 def fit_documents(spark: SparkSession, root: str) -> Classifier:
@@ -183,5 +194,5 @@ def fit_documents(spark: SparkSession, root: str) -> Classifier:
 def classify_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's evidence, its site's shares, its posterior quality and whether it is kept."""
     docs = table(spark, root, "documents").select("doc_id", "text", "source", "lang")
-    found = with_quality(docs, fit_documents(spark, root), "source", "lang")
+    found = with_quality(docs, fit_documents(spark, root), "source", "lang", columns=["doc_id"])
     return found.select("row.doc_id", "evidence", "host_share", "path_share", "quality", (F.col("quality") >= 0.5).alias("kept"))

@@ -35,3 +35,24 @@ def test_odd_rows(spark):
     rows = sq.with_quality(docs, model, "host", "p").collect()
     assert len(rows) == 3 and all(r.quality > 0.5 for r in rows)
     assert sq.with_quality(docs.limit(0), model, "host", "p").count() == 0
+
+
+def test_each_document_by_hand(spark, monkeypatch):
+    """Posteriors against the formulas written out, with shares sent to every task and dealt by hash, texts kept or not."""
+    rows = [(i, "Fine words here. " * (1 + i % 9) if i % 3 else "$$$ WIN WIN " * (1 + i % 5), "hot" if i % 3 else None, f"p{i % 4}" if i % 5 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:7], "doc_id long, text string, host string, p string").repartition(5)
+    model = sq.fit(docs, docs.select("doc_id").distinct(), "doc_id", F.col("doc_id") % 3 != 0)
+    runs = []
+    for limit, columns in [(100_000, None), (0, None), (100_000, ["doc_id", "host", "p"]), (0, ["doc_id", "host", "p"])]:
+        monkeypatch.setattr(sq, "BROADCAST_SITES", limit)
+        found = sq.with_quality(docs, model, "host", "p", columns=columns).select("row.doc_id", "row.host", "row.p", "evidence", "path_share", "quality").collect()
+        runs.append(sorted(found, key=lambda r: (r.doc_id, r.evidence)))
+    assert len(runs[0]) == 307
+    overall = sum(r.evidence for r in runs[0]) / 307
+    odds = lambda x: x / (1 - x)
+    for r in runs[0]:
+        both = odds(r.evidence) * odds(r.path_share) / odds(overall)
+        assert r.quality == pytest.approx(both / (1 + both), rel=1e-6)
+    for other in runs[1:]:
+        assert [(r.doc_id, r.host, r.p) for r in other] == [(r.doc_id, r.host, r.p) for r in runs[0]]
+        assert [r.quality for r in other] == pytest.approx([r.quality for r in runs[0]], rel=1e-9)
