@@ -8,6 +8,7 @@ NASDAQ, top 37 over six months with a minimum price of 2.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -287,32 +288,41 @@ def locked_bar_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return loads.locked_bar_conflicts(_eod_winners_on_stored_symbols(t), t.bar_history, t.file_log)
 
 
-def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables) -> Warehouse:
+def _publish_load(spark: SparkSession, purpose: str, result: loads.BarLoad, t: Tables, years: list[int] | None = None) -> Warehouse:
     wh = Warehouse(spark, work_root(spark, purpose))
     tables = {"symbol_dim": result.symbols}
     if result.files is not None:
         tables["file_log"] = result.files
     if result.rejects is not None:
         tables[runs.REJECTS] = result.rejects
-    wh.publish(tables, bars=result.bars, gate=catalog.gate(t))
+    wh.publish(tables, bars=result.bars, years=years, gate=catalog.gate(t))
     return wh
 
 
+def _load_days(spark: SparkSession, purpose: str, t: Tables, load: Callable[[Tables], loads.BarLoad]) -> DataFrame:
+    """All bars after a daily batch. Only the years of its dates are loaded, checked and published: no other bar can change."""
+    years = runs.touched_years(t.eod_stage)
+    rest = t.bar_history.where(~runs.in_years(years)).select(*BAR_OUT)
+    if not years:
+        return rest
+    t = t.replace(bar_history=t.bar_history.where(runs.in_years(years)))
+    return _publish_load(spark, purpose, load(t), t, years).read("bar_history").select(*BAR_OUT).unionByName(rest)
+
+
 def _eod_load(t: Tables, stage: DataFrame | None = None) -> loads.BarLoad:
     return loads.load_eod_bars(t.eod_stage if stage is None else stage, t.file_log, t.exchange_dim,
                                t.symbol_dim, t.bar_history, LOAD_AUDIT)
 
 
 def load_eod_bars_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    wh = _publish_load(spark, "load_eod_bars", _eod_load(t), t)
-    return wh.read("bar_history").select(*BAR_OUT)
+    return _load_days(spark, "load_eod_bars", _t(spark, root), _eod_load)
 
 
 def load_eod_bars_by_ticker_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    res = loads.load_eod_bars_by_ticker(t.eod_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT)
-    return _publish_load(spark, "load_eod_bars_by_ticker", res, t).read("bar_history").select(*BAR_OUT)
+    def load(t: Tables) -> loads.BarLoad:
+        return loads.load_eod_bars_by_ticker(t.eod_stage, t.file_log, t.symbol_dim, t.bar_history, LOAD_AUDIT)
+
+    return _load_days(spark, "load_eod_bars_by_ticker", _t(spark, root), load)
 
 
 def load_ticker_files_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.ids import assign_ids
@@ -74,11 +77,17 @@ def current(wh: Warehouse, stage: Tables | None = None) -> Tables:
     return t
 
 
-def _touched_years(dates: DataFrame) -> list[int]:
+def touched_years(dates: DataFrame) -> list[int]:
     """Years of the batch's dates: at most one row per trading day, read on the driver."""
     return sorted(r[0] for r in dates.select(F.year("bar_date")).distinct().collect() if r[0] is not None)
 
 
+def in_years(years: list[int]) -> Column:
+    """Whether a bar's date lies in one of ``years``, as date ranges that a Parquet scan can skip by."""
+    ranges = [F.col("bar_date").between(date(y, 1, 1), date(y, 12, 31)) for y in years]
+    return F.coalesce(reduce(or_, ranges, F.lit(False)), F.lit(False))
+
+
 def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit, undoable: bool = False) -> int:
     """Applies a daily batch to the published state and commits it; returns the version.
 
@@ -86,7 +95,7 @@ def run_eod_load(wh: Warehouse, stage: DataFrame, audit: Audit, undoable: bool =
     outside them can neither be updated nor inserted by this batch. An ``undoable``
     load also keeps what :func:`marketlake.plans.undo.undo_files` needs."""
     t = current(wh)
-    years = _touched_years(stage.select("bar_date"))
+    years = touched_years(stage.select("bar_date"))
     bars = wh.read(BARS, years=years).select(*BAR_COLS)
     res = loads.load_eod_bars(stage, t.file_log, t.exchange_dim, t.symbol_dim, bars, audit)
     tables = {"symbol_dim": res.symbols, REJECTS: res.rejects}
@@ -145,7 +154,7 @@ def apply_all_feeds(wh: Warehouse, stage: Tables, audit: Audit, files: DataFrame
     dates = (stage.eod_stage.select("bar_date").unionByName(stage.ticker_stage.select("bar_date"))
              .unionByName(stage.crypto_stage.where(F.col("end_ts").isNotNull())
                           .select(F.to_date("end_ts").alias("bar_date"))))
-    years = _touched_years(dates)
+    years = touched_years(dates)
     t = before = t.replace(bar_history=wh.read(BARS, years=years).select(*BAR_COLS))
     if files is not None:
         t = t.replace(file_log=files)
@@ -231,7 +240,7 @@ def run_ingest(wh: Warehouse, landed: DataFrame, storage: DataFrame, audit: Audi
                                          "bar_date date, open decimal(38,8), high decimal(38,8), low decimal(38,8), "
                                          "close decimal(38,8), volume decimal(38,8), open_interest decimal(38,8)")
     stage = assign_ids(rows, ["file_id", "member", "line_no"], "row_seq", 0).drop("member", "line_no")
-    years = _touched_years(stage.select("bar_date"))
+    years = touched_years(stage.select("bar_date"))
     bars = wh.read(BARS, years=years).select(*BAR_COLS)
     res = loads.load_eod_bars(stage, files, t.exchange_dim, t.symbol_dim, bars, audit)
     q = quarantine[0] if quarantine else spark.createDataFrame([], "file_path string, line_no int, line string")
