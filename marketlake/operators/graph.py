@@ -5,7 +5,8 @@ side, shared keys on the other) with the smallest node id reachable through
 keys. Each round is two aggregations - min label per key, then min label per
 node - both of which combine map-side, so a key shared by a large share of
 the nodes does not become one oversized task - followed by a shortcut join
-(a node takes its label's label). Rounds repeat until no label changes.
+(a node takes its label's label), in which the members of a large component are
+dealt to several tasks. Rounds repeat until no label changes.
 Lineage is cut after every round with a reliable ``checkpoint()`` into the
 session's checkpoint folder, so a lost executor recomputes one round, not
 the whole loop.
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_hot
 from marketlake.session import checkpoint_dir
 
 
@@ -36,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
         # shortcut: a label is itself a node of the same component, so a node may take its
         # label's label; chains then shrink geometrically instead of by one key per round
         hop = step.select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop"))
-        new = (step.join(hop, "group_id", "left")
+        new = (join_hot(step, hop, "group_id", [node_col], how="left")
                .select(node_col, F.least("group_id", F.coalesce("_hop", "group_id")).alias("group_id"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("group_id", "_old"), node_col)
