@@ -10,9 +10,11 @@ that are joined on their own:
 2. Inside a region, documents serve as pivots in turn. A pivot is compared with all documents
    not known to be in its group; distances to the first pivots give triangle-inequality
    windows that spare later comparisons. A region of copies is done after one pivot.
-3. A region above ``limit`` shingles is split first. Every document is compared with one
-   pivot. Those within the threshold are one group already. The rest is joined block by block
-   with itself and with those of the group that the triangle inequality leaves within reach.
+3. A region above ``limit`` shingles is split first, recursively. Several pivots create Voronoi
+   cells, and triangle-inequality windows copy documents near a boundary into the cell across it.
+   Documents within the threshold of a pivot are one group already; of them only those stay that
+   may reach another document. A cell still above the limit is split again around new pivots. If
+   pivots do not tell its documents apart, it is joined block by block with itself.
 
 Cells that hold only frequent shingles (or nothing) would join unrelated documents. They take
 part only for documents that have more of them than the number of cells allows for, which
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,9 @@ FLUSH = 1_500_000  # cells a task holds before it hands them on
 SAMPLE = 10_000  # documents sampled for frequent shingles
 OFTEN = 10  # sampled documents that make a shingle frequent
 LIMIT = 8_000_000  # shingles of a region that one task joins
+PIVOTS = 8  # pivots that split a large region
+HOME = 0.5  # largest distance between a document and the pivot whose cell is its home
+SHRINK = 0.9  # a cell with more of its region's shingles than this is not split further
 
 
 def shingle_sets(w: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -249,33 +255,95 @@ def _sets(k: int):
     return work
 
 
-def _distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        both = [len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                for a, b in zip(batch["shingles"].to_pylist(), batch["pivot_shingles"].to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("region", "doc", "size", "shingles", "pivot", "pivot_size")), pa.array(both, pa.int64())],
-                                         ["region", "doc", "size", "shingles", "pivot", "pivot_size", "both"])
-
-
-def _split(large: DataFrame, part: int, whole: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Links to one pivot per region, and the rest as blocks: rows (region, doc, shingles) with new regions."""
-    pivots = large.groupBy("region").agg(F.min(F.struct("doc", "size", "shingles")).alias("p")).select(
-        "region", F.col("p.doc").alias("pivot"), F.col("p.size").alias("pivot_size"), F.col("p.shingles").alias("pivot_shingles"))
-    either = F.col("size") + F.col("pivot_size") - F.col("both")
-    rows = saved(large.join(pivots, "region").mapInArrow(
-        _distance, "region bigint, doc bigint, size bigint, shingles binary, pivot bigint, pivot_size bigint, both bigint")
-        .withColumn("near", F.col("both") * whole >= either * part).withColumn("distance", 1 - F.col("both") / either))
-    far = rows.where(~F.col("near")).groupBy("region").agg(F.min("distance").alias("least"))
-    rest = rows.join(far, "region").where(F.col("distance") >= F.col("least") - F.lit(1 - part / whole + 1e-9))
-    blocks = rest.groupBy("region").agg(*(F.ceil(F.sum(F.when(c, F.col("size")).otherwise(0)) * 2 / limit).cast("int").alias(n)
+def _apart(pivots: list[np.ndarray], least: float) -> list[int]:
+    """Which pivots lie farther than ``least`` from all those before them that stay."""
+    kept: list[int] = []
+    for i, own in enumerate(pivots):
+        if all(_distance(own, pivots[k])[2] > least for k in kept):
+            kept.append(i)
+    return kept
+
+
+def _distance(a: np.ndarray, b: np.ndarray) -> tuple[int, int, float]:
+    """Sizes of the intersection and the union of two sets, and their Jaccard distance."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    either = len(a) + len(b) - both
+    return both, either, 1 - both / either
+
+
+def _deal(part: int, whole: int):
+    """Deals documents to the cells of their region's pivots: one row per document and cell it takes part in.
+
+    A document's home is the cell of its nearest pivot, or cell -1 if no pivot is within ``HOME``. If x has its home with
+    pivot p and y is within the threshold e of x, then d(y, p) <= d(x, p) + e, so y is at most HOME + e from p; and
+    at most 2 e farther from p than from its own pivot. Documents in these windows join as guests, in one of two cells."""
+    eps = 1 - part / whole + 1e-9
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, list] = {}
+        for batch in batches:
+            row, cell, pivot, distance, near = [], [], [], [], []
+            for n, (region, own) in enumerate(zip(batch["region"].to_pylist(), batch["shingles"].to_pylist(), strict=True)):
+                if region not in known:
+                    if len(known) > PIVOTS:
+                        known.clear()
+                    found = [(p["doc"], np.frombuffer(p["shingles"], np.uint64)) for p in batch["pivots"][n].as_py()]
+                    known[region] = [found[i] for i in _apart([s for _, s in found], 2 * eps)]
+                own = np.frombuffer(own, np.uint64)
+                to = [_distance(own, s) for _, s in known[region]]
+                far = [d for *_, d in to]
+                home = int(np.argmin(far))
+                reach, others = (min(HOME, far[home] + eps) + eps, range(home)) if far[home] <= HOME else (HOME + eps, range(len(to)))
+                for i in [home if far[home] <= HOME else -1, *(i for i in others if far[i] <= reach)]:
+                    row.append(n)
+                    cell.append(i)
+                    pivot.append(known[region][i][0] if i >= 0 else None)
+                    distance.append(far[i] if i >= 0 else 1.0)
+                    near.append(i >= 0 and to[i][0] * whole >= to[i][1] * part)
+            same = batch.select(["region", "doc", "size", "shingles"]).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*same.columns, pa.array(cell, pa.int32()), pa.array(pivot, pa.int64()), pa.array(distance, pa.float64()),
+                                              pa.array(near, pa.bool_())], [*same.schema.names, "cell", "pivot", "distance", "near"])
+
+    return work
+
+
+def _blocks(rows: DataFrame, limit: int) -> DataFrame:
+    """Regions as blocks that are joined pair by pair; those near one pivot are a group already and join only the others."""
+    blocks = rows.groupBy("region").agg(*(F.ceil(F.sum(F.when(c, F.col("size")).otherwise(0)) * 2 / limit).cast("int").alias(n)
                                           for n, c in (("far_blocks", ~F.col("near")), ("near_blocks", F.col("near")))))
     spread = lambda n: F.pmod(F.xxhash64("doc"), F.greatest(F.lit(1), F.col(n))).cast("int")
     own = F.when(F.col("near"), F.col("far_blocks") + spread("near_blocks")).otherwise(spread("far_blocks"))
     reach = F.when(F.col("near"), F.col("far_blocks")).otherwise(F.col("far_blocks") + F.col("near_blocks"))
-    blocked = (rest.join(blocks, "region").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(reach, F.lit(1)) - 1)))
-               .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc", "shingles"))
-    return rows.where("near").select("doc", F.col("pivot").alias("key")), blocked
+    return (rows.join(blocks, "region").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(reach, F.lit(1)) - 1)))
+            .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc", "shingles"))
+
+
+def split_regions(rows: DataFrame, part: int, whole: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Splits regions above ``limit`` shingles: links to pivots, and what is left to join as rows (region, doc, shingles).
+
+    ``rows``: (region, doc, size, shingles). Every pair within the threshold meets in a new region or is linked through a pivot."""
+    eps, level, links, parts = 1 - part / whole + 1e-9, 0, [], []
+    while True:
+        totals = rows.groupBy("region").agg(F.sum("size").alias("before"), F.avg("size").alias("mean"))
+        pivots = (rows.join(totals, "region").where("size <= 2 * mean").groupBy("region", F.pmod(F.xxhash64("doc", F.lit(level)), F.lit(PIVOTS)).alias("slot"))
+                  .agg(F.min_by(F.struct("doc", "shingles"), F.xxhash64(F.lit(level), "doc")).alias("pivot"))
+                  .groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots")))
+        dealt = saved(rows.join(pivots, "region").select("region", "doc", "size", "shingles", "pivots").mapInArrow(
+            _deal(part, whole), "region bigint, doc bigint, size bigint, shingles binary, cell int, pivot bigint, distance double, near boolean"))
+        links.append(dealt.where("near and doc != pivot").select("doc", F.col("pivot").alias("key")))
+        # a cell whose documents are all near its pivot is done; otherwise those far inside the group reach no other document
+        least = dealt.where("not near").groupBy("region", "cell").agg(F.min("distance").alias("least"))
+        rest = dealt.join(least, ["region", "cell"]).where(F.col("distance") >= F.col("least") - eps)
+        sizes = saved(rest.groupBy("region", "cell").agg(F.sum("size").alias("total")).join(totals.select("region", "before"), "region"))
+        cells = rest.join(sizes, ["region", "cell"]).withColumn("region", F.xxhash64("region", "cell", F.lit(level)))
+        shrunk = F.col("total") <= SHRINK * F.col("before")
+        parts.append(cells.where(F.col("total") <= limit).select("region", "doc", "shingles"))
+        if sizes.where((F.col("total") > limit) & ~shrunk).limit(1).count():
+            parts.append(_blocks(cells.where((F.col("total") > limit) & ~shrunk), limit))
+        if not sizes.where((F.col("total") > limit) & shrunk).limit(1).count():
+            return reduce(DataFrame.union, links), reduce(DataFrame.union, parts)
+        rows, level = cells.where((F.col("total") > limit) & shrunk).select("region", "doc", "size", "shingles"), level + 1
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -301,7 +369,7 @@ def similar_groups(docs: DataFrame, id_col: str, text: str = "text", shingle: in
     large = sets.groupBy("region").agg(F.sum("size").alias("total")).where(F.col("total") > limit).select("region")
     pairs = members.where("doc != same").select("doc", F.col("same").alias("key"))
     if large.limit(1).count():
-        near, blocked = _split(sets.join(large, "region"), part, whole, limit)
+        near, blocked = split_regions(sets.join(large, "region"), part, whole, limit)
         pairs, sets = pairs.union(near), sets.join(large, "region", "left_anti").select("region", "doc", "shingles").union(blocked)
     joined = (sets.select("region", "doc", "shingles").repartition(parts, "region").sortWithinPartitions("region")
               .mapInArrow(_join(part, whole), "doc bigint, key bigint"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from marketlake.llm import similar_texts as st
@@ -39,7 +40,7 @@ def texts(seed: int) -> dict:
     return dict(enumerate(docs, 100))
 
 
-@pytest.mark.parametrize(("seed", "k", "part", "whole", "limit"), [(1, 3, 9, 10, 8_000_000), (2, 5, 4, 5, 8_000_000), (3, 3, 4, 5, 400)])
+@pytest.mark.parametrize(("seed", "k", "part", "whole", "limit"), [(1, 3, 9, 10, 8_000_000), (2, 5, 4, 5, 8_000_000), (3, 3, 4, 5, 400), (4, 5, 4, 5, 60)])
 def test_equals_all_pairs(spark, seed, k, part, whole, limit):
     docs = texts(seed)
     df = spark.createDataFrame([(i, t, "x", 1) for i, t in docs.items()], "doc_id long, text string, region string, key int").repartition(4)
@@ -53,3 +54,43 @@ def test_nothing_to_join(spark):
     df = spark.createDataFrame([(None, "a b c"), (1, None)], "doc_id long, text string")
     assert st.similar_groups(df, "doc_id").count() == 0
     assert st.similar_groups(df.limit(0), "doc_id").count() == 0
+
+
+@pytest.mark.parametrize("shared", [0, 60])
+def test_large_region_is_split_around_pivots(spark, shared):
+    """Twelve large groups of near copies, with or without a passage they all share: every pair within the threshold is
+    linked through a pivot or meets again, without comparing each block with every other."""
+    rng = np.random.default_rng(shared)
+    draw = lambda n: rng.integers(0, 1 << 62, n, dtype=np.uint64)
+    passage, sets = draw(shared), []
+    for _ in range(12):
+        base = draw(100)
+        sets += [np.sort(np.concatenate([base[rng.permutation(100)[:rng.integers(88, 101)]], passage, draw(int(rng.integers(0, 4)))])) for _ in range(60)]
+    order = rng.permutation(len(sets))
+    rows = [(7, int(i), len(sets[i]), bytearray(sets[i].tobytes())) for i in order]
+    df = spark.createDataFrame(rows, "region long, doc long, size long, shingles binary").repartition(6)
+    total = sum(map(len, sets))
+    links, rest = st.split_regions(df, 4, 5, total // 20)
+    near = {(r.doc, r.key) for r in links.collect()}
+    regions, work = {}, 0
+    for r in rest.collect():
+        regions.setdefault(r.region, []).append(r.doc)
+        work += len(r.shingles) // 8
+    for own in regions.values():
+        first = st.join_region([sets[i] for i in own], 4, 5)
+        near |= {(i, own[f]) for i, f in zip(own, first, strict=True)}
+    find = {i: i for i in range(len(sets))}
+
+    def top(i):
+        while find[i] != i:
+            i = find[i]
+        return i
+
+    for i, j in near:
+        a, b = sorted((top(i), top(j)))
+        find[b] = a
+    within = lambda a, b: 5 * (both := len(np.intersect1d(a, b))) >= 4 * (len(a) + len(b) - both)
+    assert all(within(sets[i], sets[j]) for i, j in links.select("doc", "key").distinct().collect())
+    assert all(top(i) == top(j) for i in range(len(sets)) for j in range(i // 60 * 60, i) if within(sets[i], sets[j]))
+    assert len({top(i) for i in range(len(sets))}) == 12
+    assert work < 8 * total  # forty blocks compared with each other would take forty copies
