@@ -32,17 +32,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
         key_min = e.join(labels, node_col).groupBy(key_col).agg(F.min("group_id").alias("_m"))
         node_min = e.join(key_min, key_col).groupBy(node_col).agg(F.min("_m").alias("_m"))
         step = (labels.join(node_min, node_col, "left")
-                .select(node_col, F.least("group_id", F.coalesce("_m", "group_id")).alias("group_id")))
+                .select(node_col, F.col("group_id").alias("_old"), F.least("group_id", F.coalesce("_m", "group_id")).alias("group_id"))
+                .checkpoint())
         # shortcut: a label is itself a node of the same component, so a node may take its
-        # label's label; chains then shrink geometrically instead of by one key per round
-        hop = step.select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop"))
+        # label's label; chains then shrink geometrically instead of by one key per round.
+        # Only labels that have a smaller one take part: soon few, so that the join needs no
+        # task that holds all members of a large component
+        used = step.select(F.col("group_id").alias(node_col)).distinct()
+        hop = (step.where(F.col("group_id") != F.col(node_col)).join(used, node_col, "left_semi")
+               .select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop")))
         new = (step.join(hop, "group_id", "left")
-               .select(node_col, F.least("group_id", F.coalesce("_hop", "group_id")).alias("group_id"))
+               .select(node_col, "_old", F.coalesce("_hop", "group_id").alias("group_id"))
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("group_id", "_old"), node_col)
-                   .where(F.col("group_id") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = new.select(node_col, "group_id")
+        if new.where(F.col("group_id") != F.col("_old")).limit(1).count() == 0:
             return labels
 
 
