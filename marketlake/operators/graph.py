@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from marketlake.session import checkpoint_dir
 
+BROADCAST_LABELS = 100_000  # rows of two ids that may be sent to every task
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_col: str) -> DataFrame:
     """``nodes(node_col)``, ``edges(node_col, key_col)`` -> ``(node_col, group_id)``."""
@@ -36,14 +38,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
                 .checkpoint())
         # shortcut: a label is itself a node of the same component, so a node may take its
         # label's label; chains then shrink geometrically instead of by one key per round.
-        # Only labels that have a smaller one take part: soon few, so that the join needs no
-        # task that holds all members of a large component
+        # Only labels that have a smaller one take part: soon few, which are then sent to every
+        # task, so that no task receives all members of a large component
         used = step.select(F.col("group_id").alias(node_col)).distinct()
         hop = (step.where(F.col("group_id") != F.col(node_col)).join(used, node_col, "left_semi")
-               .select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop")))
-        new = (step.join(hop, "group_id", "left")
-               .select(node_col, "_old", F.coalesce("_hop", "group_id").alias("group_id"))
-               .checkpoint())
+               .select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop")).checkpoint())
+        n, new = hop.count(), step
+        if n:
+            new = (step.join(F.broadcast(hop) if n <= BROADCAST_LABELS else hop, "group_id", "left")
+                   .select(node_col, "_old", F.coalesce("_hop", "group_id").alias("group_id"))
+                   .checkpoint())
         labels = new.select(node_col, "group_id")
         if new.where(F.col("group_id") != F.col("_old")).limit(1).count() == 0:
             return labels

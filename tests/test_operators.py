@@ -6,9 +6,11 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions import paths
+from marketlake.operators import graph
 from marketlake.operators.graph import connected_components, walk_to_root
 from marketlake.operators.ids import assign_ids
 from marketlake.operators.ranking import top_k_per_group
@@ -61,7 +63,9 @@ def _components_brute(edges):
     return {x: min(g) for g in groups.values() for x in g}
 
 
-def test_connected_components_match_union_find(spark):
+@pytest.mark.parametrize("sent", [100_000, 0])
+def test_connected_components_match_union_find(spark, monkeypatch, sent):
+    monkeypatch.setattr(graph, "BROADCAST_LABELS", sent)
     rng = random.Random(7)
     nodes = list(range(1, 120))
     edges = [(n, f"k{rng.randint(0, 60)}") for n in nodes for _ in range(rng.randint(0, 2))]
