@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ PRICES = ("open", "high", "low", "close")
 PORTAL_SOURCE = 11
 MIN_DATES = 20      # common dates with a price change that a match needs
 MIN_EQUAL = 80      # per cent of them with the same change
+MONDAY = "1970-01-05"
 LONG_NAME = 64      # characters beyond which names are compared by their thirds
 #: Split ratios (new shares for old) with their powers of 2, 3 and 5; each also occurs the other way round.
 RATIOS = {(3, 2): (-1, 1, 0), (2, 1): (1, 0, 0), (3, 1): (0, 1, 0), (4, 1): (2, 0, 0), (5, 1): (0, 0, 1), (10, 1): (1, 0, 1)}
@@ -87,33 +90,52 @@ def price_changes(closes: DataFrame, id_col: str) -> DataFrame:
     return rows.join(rows.groupBy("id").count().where(F.col("count") >= MIN_DATES).select("id"), "id", "left_semi")
 
 
-def weekly_keys(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What a history can be found by: (id, key) for every two changes of a week, and (id, key, sparse) for every single one.
+def is_regular(days: np.ndarray) -> bool:
+    """Whether a history has changes on Mondays to Fridays only, and on over 3.75 days a week (and 0.625 more) in any 8 or more weeks of it.
 
-    ``sparse`` weeks have at most four changes."""
-    week = F.floor(F.datediff("bar_date", F.lit("1970-01-05").cast("date")) / 7)
+    ``days`` count from a Monday."""
+    per_week = np.bincount(days // 7 - days.min() // 7)
+    ahead = np.concatenate([[0], np.cumsum(per_week - 3.75)])
+    return bool((days % 7 < 5).all() and (len(ahead) <= 8 or (ahead[8:] - np.maximum.accumulate(ahead)[:-8]).min() > 0.625))
+
+
+def with_regular(changes: DataFrame) -> DataFrame:
+    """Adds ``regular``, see :func:`is_regular`."""
+    def check(days: pd.Series) -> pd.Series:
+        return days.map(is_regular)
+
+    days = F.collect_list(F.datediff("bar_date", F.lit(MONDAY).cast("date")))
+    return changes.join(changes.groupBy("id").agg(days.alias("days")).select("id", F.pandas_udf(check, "boolean")("days").alias("regular")), "id")
+
+
+def weekly_keys(changes: DataFrame) -> DataFrame:
+    """(id, key) for every three changes of a week."""
+    week = F.floor(F.datediff("bar_date", F.lit(MONDAY).cast("date")) / 7)
     weeks = changes.groupBy("id", week.alias("week")).agg(F.sort_array(F.collect_list(F.struct("bar_date", "change"))).alias("days"))
-    two = F.flatten(F.transform("days", lambda a: F.transform(F.filter("days", lambda b: b["bar_date"] > a["bar_date"]), lambda b: F.xxhash64(a, b))))
-    one = F.transform("days", lambda a: F.xxhash64(a))
-    return weeks.select("id", F.explode(two).alias("key")), weeks.select("id", F.explode(one).alias("key"), (F.size("days") <= 4).alias("sparse"))
+    after = lambda a: F.filter("days", lambda b: b["bar_date"] > a["bar_date"])
+    three = F.transform("days", lambda a: F.flatten(F.transform(after(a), lambda b: F.transform(after(b), lambda c: F.xxhash64(a, b, c)))))
+    return weeks.select("id", F.explode(F.flatten(three)).alias("key"))
+
+
+def meetings(left: DataFrame, right: DataFrame, on: list[str], least: int) -> DataFrame:
+    """(series_id, symbol_id) of histories that have at least ``least`` rows in common."""
+    pairs = left.select(F.col("id").alias("series_id"), *on).join(right.select(F.col("id").alias("symbol_id"), *on).hint("merge"), on)
+    return pairs.groupBy("series_id", "symbol_id").count().where(F.col("count") >= least).drop("count")
 
 
 def match_price_histories(series_closes: DataFrame, stored_closes: DataFrame) -> DataFrame:
     """(series_id, symbol_id, n_common, n_equal) for all pairs whose changes agree on enough common dates.
 
-    No match is missed. If two changes of some week are equal, the pair meets on them. Otherwise every week has at
-    most one equal change, and as a match differs on at most a fifth of its dates, three fifths or more of them are
-    alone in their week, at least two fifths (eight) of them equal. Two histories with a single common date in a week
-    of seven days can't both have more than four, so the pair meets eight times on single changes of sparse weeks."""
+    No match is missed. Say that two regular histories overlap in w weeks. They have more than 2.5 w + 1.25 common dates:
+    20 are enough for that in up to 7 weeks, and in more weeks each lacks fewer than 1.25 w - 0.625 of the 5 w days. In a
+    match, more than 2 w + 1 changes are then equal, so two weeks have three equal ones or one week has four. Either way
+    the pair meets on two threes of a week. Where a history is not regular, all its equal changes are counted."""
     checkpoint_dir(series_closes.sparkSession)
-    left, right = price_changes(series_closes, "series_id").checkpoint(), price_changes(stored_closes, "symbol_id").checkpoint()
-    (two_l, one_l), (two_r, one_r) = weekly_keys(left), weekly_keys(right)
-    other = lambda df: df.select(F.col("id").alias("symbol_id"), "key", *[F.col(c).alias(f"_{c}") for c in df.columns if c == "sparse"])
-    often = two_l.join(other(two_r), "key").select(F.col("id").alias("series_id"), "symbol_id").distinct()
-    apart = [one_l.where("sparse").join(other(one_r), "key"), one_l.where("not sparse").join(other(one_r.where("sparse")), "key")]
-    seldom = (apart[0].select("id", "symbol_id").unionByName(apart[1].select("id", "symbol_id")).groupBy(F.col("id").alias("series_id"), "symbol_id").count()
-              .where(F.col("count") >= MIN_DATES * 2 // 5).drop("count"))
-    pairs = often.unionByName(seldom).distinct()
+    left, right = (with_regular(price_changes(df, c)).checkpoint() for df, c in ((series_closes, "series_id"), (stored_closes, "symbol_id")))
+    least, day = MIN_DATES * MIN_EQUAL // 100, ["bar_date", "change"]
+    pairs = (meetings(weekly_keys(left.where("regular")), weekly_keys(right.where("regular")), ["key"], 2)
+             .unionByName(meetings(left.where("not regular"), right, day, least))
+             .unionByName(meetings(left.where("regular"), right.where("not regular"), day, least)))
     both = (pairs.join(left.select(F.col("id").alias("series_id"), "bar_date", "change"), "series_id")
             .join(right.select(F.col("id").alias("symbol_id"), "bar_date", F.col("change").alias("_change")), ["symbol_id", "bar_date"]))
     counts = both.groupBy("series_id", "symbol_id").agg(F.count("*").alias("n_common"), F.count_if(F.col("change") == F.col("_change")).alias("n_equal"))

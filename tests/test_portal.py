@@ -49,16 +49,8 @@ def test_names_against_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
-@pytest.mark.parametrize("every", [1, 2, 7])
-def test_histories_against_all_pairs(spark, every):
-    """Also where histories have few days a week, or never two common ones."""
-    rng = random.Random(every)
-    start, series, symbols = date(2024, 1, 1), {}, {}
-    for k in range(12):
-        changes = {start + timedelta(every * d + rng.randrange(every)): rng.choice([-30, -20, -10, 10, 20, 30]) for d in range(rng.choice([25, 60]))}
-        own = {d: c if rng.random() < 0.9 else 5 for d, c in changes.items()}
-        extra = {start + timedelta(rng.randrange(60 * every)): 7 for _ in range(10)}
-        series[k], symbols[k] = changes, extra | own
+def check_matches(spark, series, symbols):
+    """Matches of histories given as changes by date, against a comparison of all pairs."""
     frame = lambda found, name: spark.createDataFrame([(k, d, c) for k, x in found.items() for d, c in x.items()], "id long, bar_date date, change long")
     want = set()
     for i, a in series.items():
@@ -76,6 +68,44 @@ def test_histories_against_all_pairs(spark, every):
         portal.price_changes = original
 
 
+@pytest.mark.parametrize("every", [1, 2, 7])
+def test_histories_against_all_pairs(spark, every):
+    """Also where histories have few days a week, or never two common ones."""
+    rng = random.Random(every)
+    start, series, symbols = date(2024, 1, 1), {}, {}
+    for k in range(12):
+        changes = {start + timedelta(every * d + rng.randrange(every)): rng.choice([-30, -20, -10, 10, 20, 30]) for d in range(rng.choice([25, 60]))}
+        own = {d: c if rng.random() < 0.9 else 5 for d, c in changes.items()}
+        extra = {start + timedelta(rng.randrange(60 * every)): 7 for _ in range(10)}
+        series[k], symbols[k] = changes, extra | own
+    check_matches(spark, series, symbols)
+
+
+def test_regular_histories_against_all_pairs(spark):
+    """Daily histories of many lengths that overlap in part, lack some days and agree on about four of five."""
+    rng = random.Random(5)
+    days = [date(2024, 1, 1) + timedelta(d) for d in range(420) if d % 7 < 5]
+    series, symbols = {}, {}
+    for k in range(40):
+        first, n = rng.randrange(150), rng.choice([24, 30, 36, 45, 60, 150])
+        whole = {d: rng.choice([-20, -10, 10, 20]) for d in days[first:first + n]}
+        series[k] = {d: c for d, c in whole.items() if rng.random() < 0.95}
+        cut = rng.randrange(n - 22)
+        symbols[k] = {d: c if rng.random() < 0.82 else 5 for d, c in whole.items() if d >= days[first + cut] and rng.random() < 0.95}
+    check_matches(spark, series, symbols)
+
+
+def test_unrelated_histories_seldom_meet(spark):
+    """Candidates must not grow with the product of the tables: of 90,000 pairs of unrelated histories, few are compared."""
+    rng = random.Random(6)
+    days = [date(2024, 1, 1) + timedelta(d) for d in range(280) if d % 7 < 5]
+    rows = [(k, d, rng.choice([-1, 1]) * rng.randint(1, 30)) for k in range(600) for d in days]
+    found = portal.with_regular(spark.createDataFrame(rows, "id long, bar_date date, change long"))
+    assert not found.where("not regular").count()
+    keys = portal.weekly_keys(found).checkpoint()
+    assert portal.meetings(keys.where("id < 300"), keys.where("id >= 300"), ["key"], 2).count() < 90
+
+
 def test_series_is_loaded_in_todays_shares(spark):
     t = Tables(spark, data_dir("sf0.001"))
     rng, day, price = random.Random(5), date(2024, 1, 1), Decimal("90.00000000")
