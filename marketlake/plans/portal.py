@@ -162,7 +162,8 @@ def match_company_names(series: DataFrame, symbols: DataFrame) -> DataFrame:
     """For each series with a stored name at most two characters away: the nearest one's distance and symbols.
 
     Two names at most two edits apart become equal when each loses up to two characters. Long names, which have too
-    many such remains, share one of three parts unchanged, moved by at most two places."""
+    many such remains, share one of three parts unchanged, moved by at most two places. A name has hundreds of remains,
+    so they are joined by merging: Spark would take them for a small table and broadcast them."""
     clean = F.upper(F.trim("name"))
     named = series.withColumn("_key", clean).where("_key != ''")
     left = named.select(F.col("_key").alias("name")).distinct()
@@ -175,11 +176,11 @@ def match_company_names(series: DataFrame, symbols: DataFrame) -> DataFrame:
     none = F.array().cast("array<bigint>")
     left_keys = left.select("name", F.explode(F.array_distinct(F.concat(F.when(own <= LONG_NAME + 2, shortened(F.col("name"))).otherwise(none),
                                                                         F.when(own > LONG_NAME - 2, moved).otherwise(none)))).alias("key"))
-    near = (left_keys.join(right_keys, "key").select("name", "stored", "n", "symbol_id").distinct()
+    near = (left_keys.join(right_keys.hint("merge"), "key").select("name", "stored", "n", "symbol_id").distinct()
             .withColumn("distance", F.levenshtein("name", "stored")).where("distance <= 2"))
     by_distance = near.groupBy("name", "distance").agg(F.sum("n").alias("n_symbols"), F.min("symbol_id").alias("symbol_id"))
     best = latest_per_key(by_distance.withColumn("_o", -F.col("distance")), ["name"], "_o").withColumnRenamed("name", "_key")
-    return named.join(best, "_key").select("series_id", "name", "distance", "n_symbols", "symbol_id")
+    return named.join(best.hint("merge"), "_key").select("series_id", "name", "distance", "n_symbols", "symbol_id")
 
 
 # ---------------------------------------------------------------- load

@@ -49,6 +49,12 @@ def test_names_against_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_remains_of_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([(1, "Groton Vincor ETF")], "id long, name string")
+    found = portal.match_company_names(names.withColumnRenamed("id", "series_id"), names.withColumnRenamed("id", "symbol_id"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def check_matches(spark, series, symbols):
     """Matches of histories given as changes by date, against a comparison of all pairs."""
     frame = lambda found, name: spark.createDataFrame([(k, d, c) for k, x in found.items() for d, c in x.items()], "id long, bar_date date, change long")
