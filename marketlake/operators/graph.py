@@ -30,10 +30,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
     checkpoint_dir(nodes.sparkSession)
     e = edges.select(node_col, key_col).distinct().checkpoint()
     labels = nodes.select(node_col).distinct().withColumn("group_id", F.col(node_col)).checkpoint()
+    # Spark judges tables by the files they come from, and would broadcast those of a large graph in every round
+    large = labels.count() > BROADCAST_LABELS
+    merged = lambda df: df.hint("merge") if large else df
     while True:
-        key_min = e.join(labels, node_col).groupBy(key_col).agg(F.min("group_id").alias("_m"))
-        node_min = e.join(key_min, key_col).groupBy(node_col).agg(F.min("_m").alias("_m"))
-        step = (labels.join(node_min, node_col, "left")
+        key_min = e.join(merged(labels), node_col).groupBy(key_col).agg(F.min("group_id").alias("_m"))
+        node_min = e.join(merged(key_min), key_col).groupBy(node_col).agg(F.min("_m").alias("_m"))
+        step = (labels.join(merged(node_min), node_col, "left")
                 .select(node_col, F.col("group_id").alias("_old"), F.least("group_id", F.coalesce("_m", "group_id")).alias("group_id"))
                 .checkpoint())
         # shortcut: a label is itself a node of the same component, so a node may take its
@@ -41,11 +44,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str, key_
         # Only labels that have a smaller one take part: soon few, which are then sent to every
         # task, so that no task receives all members of a large component
         used = step.select(F.col("group_id").alias(node_col)).distinct()
-        hop = (step.where(F.col("group_id") != F.col(node_col)).join(used, node_col, "left_semi")
+        hop = (step.where(F.col("group_id") != F.col(node_col)).join(merged(used), node_col, "left_semi")
                .select(F.col(node_col).alias("group_id"), F.col("group_id").alias("_hop")).checkpoint())
         n, new = hop.count(), step
         if n:
-            new = (step.join(F.broadcast(hop) if n <= BROADCAST_LABELS else hop, "group_id", "left")
+            new = (step.join(F.broadcast(hop) if n <= BROADCAST_LABELS else hop.hint("merge"), "group_id", "left")
                    .select(node_col, "_old", F.coalesce("_hop", "group_id").alias("group_id"))
                    .checkpoint())
         labels = new.select(node_col, "group_id")

@@ -113,7 +113,7 @@ def symbol_identity_groups(symbols: DataFrame) -> DataFrame:
              .where(F.col("key").isNotNull()))
     labels = connected_components(s.select("symbol_id"), edges, "symbol_id", "key")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "group_id").select("symbol_id", "group_id", "group_size")
+    return labels.join(sizes.hint("merge"), "group_id").select("symbol_id", "group_id", "group_size")
 
 
 def approx_tickers_per_exchange(eod_stage: DataFrame, files: DataFrame, lg_k: int = 14) -> DataFrame:

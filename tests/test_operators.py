@@ -85,6 +85,13 @@ def test_connected_components_match_union_find(spark, monkeypatch, sent):
     assert got == want
 
 
+def test_sizes_of_identity_groups_are_not_broadcast(spark):
+    symbols = spark.createDataFrame([(1, "A", "One"), (2, "a ", "Two"), (3, "B", "two"), (4, "C", None)], "symbol_id long, ticker string, name string")
+    found = reconcile.symbol_identity_groups(symbols)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+
+
 def test_walk_to_root_chains_cycles_and_missing_parents(spark):
     rows = [(1, None, "root"), (2, 1, "a"), (3, 2, "b"), (4, 99, "orphan"), (5, 4, "under orphan"),
             (6, 7, "c1"), (7, 6, "c2")]
