@@ -90,19 +90,15 @@ def price_changes(closes: DataFrame, id_col: str) -> DataFrame:
     return rows.join(rows.groupBy("id").count().where(F.col("count") >= MIN_DATES).select("id"), "id", "left_semi")
 
 
-def is_regular(days: np.ndarray) -> bool:
-    """Whether a history has changes on Mondays to Fridays only, and on over 3.75 days a week (and 0.625 more) in any 8 or more weeks of it.
-
-    ``days`` count from a Monday."""
-    per_week = np.bincount(days // 7 - days.min() // 7)
-    ahead = np.concatenate([[0], np.cumsum(per_week - 3.75)])
-    return bool((days % 7 < 5).all() and (len(ahead) <= 8 or (ahead[8:] - np.maximum.accumulate(ahead)[:-8]).min() > 0.625))
-
-
 def with_regular(changes: DataFrame) -> DataFrame:
-    """Adds ``regular``, see :func:`is_regular`."""
+    """Adds ``regular``: whether a history has changes on Mondays to Fridays only, and on more than 3.75 w + 0.625 days in any w weeks of it from w = 8."""
+    def regular(days: np.ndarray) -> bool:  # counted from a Monday
+        per_week = np.bincount(days // 7 - days.min() // 7)
+        ahead = np.concatenate([[0], np.cumsum(per_week - 3.75)])
+        return bool((days % 7 < 5).all() and (len(ahead) <= 8 or (ahead[8:] - np.maximum.accumulate(ahead)[:-8]).min() > 0.625))
+
     def check(days: pd.Series) -> pd.Series:
-        return days.map(is_regular)
+        return days.map(regular)
 
     days = F.collect_list(F.datediff("bar_date", F.lit(MONDAY).cast("date")))
     return changes.join(changes.groupBy("id").agg(days.alias("days")).select("id", F.pandas_udf(check, "boolean")("days").alias("regular")), "id")
