@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import mixing, packing, repeated_lines, similar_texts, site_quality
-from marketlake.llm.common import table
+from marketlake.llm.common import sent_if_few, table
 from marketlake.session import work_root
 
 
@@ -34,7 +34,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     groups = similar_texts.similar_groups(docs, "doc_id").where("doc_id != component_id").select("doc_id")
-    kept = docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(sent_if_few(groups), "doc_id", "left_anti").select(docs.columns)
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
     return kept.dropDuplicates(["doc_id"]) if repeated else kept
 

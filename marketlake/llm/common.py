@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlake.session import checkpoint_dir
 
+FEW_IDS = 500_000  # rows of one or two ids that may be sent to every task
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -31,6 +33,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """Marks a stored table of ids to be sent to every task, unless it is large. Texts that it is joined to then stay where they are."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` equal hash ranges each 64-bit hash lies in."""
     return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)

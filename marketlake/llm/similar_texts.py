@@ -5,8 +5,10 @@ that are joined on their own:
 
 1. Any two sets within the threshold differ in at most D elements, with D known from their
    size class. Each document's shingles are dealt into more than D cells by hash, so two such
-   sets agree on a cell. Documents that share a cell's content are candidates; candidates of
-   candidates form one *region*. No pair within the threshold lies in two regions.
+   sets agree on a cell. Documents that share a cell's content meet. In large tables most of them
+   share no more than a phrase, so their shingles are also counted by hash: sets differ in at least
+   as many shingles as these counters do. Documents that may be within the threshold by that are
+   candidates; candidates of candidates form one *region*. No pair within the threshold lies in two regions.
 2. Inside a region, documents serve as pivots in turn. A pivot is compared with all documents
    not known to be in its group; distances to the first pivots give triangle-inequality
    windows that spare later comparisons. A region of copies is done after one pivot.
@@ -35,13 +37,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import by_part, packed_rows, part_of, partitions, saved, table, unpacked
+from marketlake.llm.common import by_part, packed_rows, part_of, partitions, saved, sent_if_few, table, unpacked
 from marketlake.llm.words import Words, mix, pair, words
 from marketlake.operators.graph import connected_components
 
 FLUSH = 1_500_000  # cells a task holds before it hands them on
 SAMPLE = 10_000  # documents sampled for frequent shingles
 OFTEN = 10  # sampled documents that make a shingle frequent
+MEETING = 2_000  # documents with a signature in common that are compared by their counters; beyond, all are candidates
 LIMIT = 8_000_000  # shingles of a region that one task joins
 PIVOTS = 8  # pivots that split a large region
 HOME = 0.5  # largest distance between a document and the pivot whose cell is its home
@@ -134,27 +137,15 @@ def _frequent(rows: DataFrame, k: int, parts: int) -> np.ndarray:
     return np.sort(np.frombuffer(b"".join(r.value for r in found), np.uint64))
 
 
-def _candidates(k: int, part: int, whole: int, parts: int, frequent: np.ndarray):
+def _signed(k: int, part: int, whole: int, parts: int, frequent: np.ndarray):
+    """Signatures of texts with their documents."""
     def flush(held: list) -> Iterator[pa.RecordBatch]:
         sign, doc = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.lexsort((doc, sign))
-        sign, doc = sign[order], doc[order]
-        heads = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
-        first = np.repeat(doc[heads], np.diff(np.append(heads, len(sign))))
-        yield from packed_rows(part_of(sign[heads], parts), sign=sign[heads], doc=doc[heads])
-        other = first != doc
-        if other.any():  # candidates met here need not meet again
-            links = np.unique(np.stack([doc[other], first[other]], 1), axis=0)
-            to = part_of(mix(links[:, 0].astype(np.uint64)), parts)
-            order = np.argsort(to, kind="stable")
-            for rows in packed_rows(to[order], link=links[order]):
-                none = pa.array([b""] * len(rows), pa.binary())
-                yield pa.RecordBatch.from_arrays([rows["part"], none, none, rows["link"]], ["part", "sign", "doc", "link"])
+        order = np.argsort(sign)
+        yield from packed_rows(part_of(sign[order], parts), sign=sign[order], doc=doc[order])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, held, n = Cells(part, whole), [], 0
-        whole_rows = lambda found: (pa.RecordBatch.from_arrays([*(b[c] for c in ("part", "sign", "doc")), b["link"] if "link" in b.schema.names
-                                    else pa.array([b""] * len(b), pa.binary())], ["part", "sign", "doc", "link"]) for b in found)
         for batch in batches:
             docs = batch["id"].to_numpy()
             for w in words(batch["text"]):
@@ -162,22 +153,105 @@ def _candidates(k: int, part: int, whole: int, parts: int, frequent: np.ndarray)
                 held.append((sign, docs[w.first + text]))
                 n += len(sign)
                 if n > FLUSH:
-                    yield from whole_rows(flush(held))
+                    yield from flush(held)
                     held, n = [], 0
         if n:
-            yield from whole_rows(flush(held))
+            yield from flush(held)
 
     return work
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    got = unpacked(batches, sign=np.uint64, doc=np.int64, link=np.int64)
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents that share a signature, once for each set of them; in a set above ``MEETING``, each with its ``first``."""
+    got = unpacked(batches, sign=np.uint64, doc=np.int64)
     order = np.lexsort((got["doc"], got["sign"]))
     sign, doc = got["sign"][order], got["doc"][order]
+    new = np.append(True, (sign[1:] != sign[:-1]) | (doc[1:] != doc[:-1]))[:len(sign)]
+    sign, doc = sign[new], doc[new]
     heads = np.flatnonzero(np.append(True, sign[1:] != sign[:-1])[:len(sign)])
-    first = np.repeat(doc[heads], np.diff(np.append(heads, len(sign))))
-    links = np.unique(np.concatenate([np.stack([doc, first], 1)[first != doc], got["link"].reshape(-1, 2)]), axis=0)
-    yield pa.RecordBatch.from_pydict({"doc": links[:, 0], "key": links[:, 1]})
+    size = np.diff(np.append(heads, len(sign)))
+    key = np.add.reduceat(mix(doc.astype(np.uint64)), heads) if len(heads) else np.zeros(0, np.uint64)
+    several = np.flatnonzero(size > 1)
+    own = several[np.unique(key[several], return_index=True)[1]]
+    n = size[own]
+    at = np.repeat(heads[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    yield pa.RecordBatch.from_pydict({"meeting": np.repeat(key[own], n).astype(np.int64), "doc": doc[at],
+                                      "first": pa.array(np.repeat(doc[heads[own]], n), mask=np.repeat(n <= MEETING, n))})
+
+
+def counters(flat: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """How many shingles of each set fall to each of its counters by hash: eight on average, at most."""
+    size = np.diff(bounds)
+    width = 1 << np.ceil(np.log2(np.maximum(size / 8, 32))).astype(np.int64)
+    text, start = np.repeat(np.arange(len(size)), size), np.append(0, np.cumsum(width))
+    at = start[text] + (flat & (width[text] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=start[-1]), 255).astype(np.uint8)
+    return [counts[a:b].tobytes() for a, b in zip(start[:-1], start[1:], strict=True)]
+
+
+def may_be_near(size: np.ndarray, counts: list[bytes], part: int, whole: int) -> np.ndarray:
+    """For each set, the first set of its group: sets linked by chains of pairs that may be within the threshold.
+
+    Two sets differ in at least as many shingles as their counters differ by."""
+    width = min(map(len, counts))
+    held = np.stack([np.frombuffer(c, np.uint8).reshape(-1, width).sum(0, np.int32) for c in counts])
+    group = np.arange(len(size))
+    for i in range(len(size) - 1):
+        other = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        near = np.abs(held[other] - held[i]).sum(1) * (whole + part) <= (size[other] + size[i]) * (whole - part)
+        for g in np.unique(group[other[near]]):
+            a, b = sorted((g, group[i]))
+            group[group == b] = a
+    return group
+
+
+def _counted(k: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words(batch["text"]):
+                flat, bounds = shingle_sets(w, k)
+                yield pa.RecordBatch.from_pydict({"doc": batch["id"].slice(w.first, len(bounds) - 1), "size": np.diff(bounds),
+                                                  "counts": pa.array(counters(flat, bounds), pa.binary())})
+
+    return work
+
+
+def _likely(part: int, whole: int):
+    """Links within each meeting; rows come sorted by meeting."""
+    def one(rows: list) -> tuple[np.ndarray, np.ndarray]:
+        docs, size, counts = zip(*rows, strict=True)
+        return np.array(docs), np.array(docs)[may_be_near(np.array(size), counts, part, whole)]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, rows, found = None, [], []
+        for batch in batches:
+            for m, *row in zip(*(batch[c].to_pylist() for c in ("meeting", "doc", "size", "counts")), strict=True):
+                if m != meeting and rows:
+                    found.append(one(rows))
+                    rows = []
+                meeting = m
+                rows.append(row)
+            if found:
+                doc, key = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_pydict({"doc": doc[doc != key], "key": key[doc != key]})
+                found = []
+        if rows:
+            doc, key = one(rows)
+            yield pa.RecordBatch.from_pydict({"doc": doc[doc != key], "key": key[doc != key]})
+
+    return work
+
+
+def candidates(rows: DataFrame, k: int, part: int, whole: int) -> DataFrame:
+    """(doc, key) links that join any two documents within the threshold by a chain; ``rows``: (id, text)."""
+    parts = partitions(rows.sparkSession)
+    signed = rows.mapInArrow(_signed(k, part, whole, parts, _frequent(rows, k, parts)), "part int, sign binary, doc binary")
+    met = saved(by_part(signed, parts, _meetings, "meeting bigint, doc bigint, first bigint"))
+    few = met.where("first is null").select("meeting", "doc").distinct()
+    counted = rows.mapInArrow(_counted(k), "doc bigint, size bigint, counts binary")
+    likely = (few.join(counted, "doc").repartition(parts, "meeting").sortWithinPartitions("meeting")
+              .mapInArrow(_likely(part, whole), "doc bigint, key bigint"))
+    return saved(likely.union(met.where("doc != first").select("doc", "first")).distinct())
 
 
 def join_region(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
@@ -358,11 +432,9 @@ def similar_groups(docs: DataFrame, id_col: str, text: str = "text", shingle: in
     ``shingle``-word shingles. component_id is the smallest id reachable by links."""
     parts = partitions(docs.sparkSession)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    frequent = _frequent(rows, shingle, parts)
-    found = rows.mapInArrow(_candidates(shingle, part, whole, parts, frequent), "part int, sign binary, doc binary, link binary")
-    links = saved(by_part(found, parts, _links, "doc bigint, key bigint"))
+    links = candidates(rows, shingle, part, whole)
     nodes = links.select("doc").union(links.select("key"))
-    regions = _components(nodes, links)
+    regions = sent_if_few(_components(nodes, links))
     members = saved(rows.join(regions, rows["id"] == regions["doc"]).select("id", F.col("group_id").alias("region"), "text")
                     .mapInArrow(_sets(shingle), "region bigint, doc bigint, same bigint, size bigint, shingles binary"))
     sets = members.where(F.col("shingles").isNotNull()).select("region", "doc", "size", "shingles")

@@ -50,6 +50,31 @@ def test_equals_all_pairs(spark, seed, k, part, whole, limit):
     assert len(set(want.values())) < len(docs) - 10
 
 
+def test_shared_phrases_make_no_candidates(spark):
+    """Invented texts of a hundred sayings each share many of them without being similar; each has one near copy."""
+    rng = random.Random(5)
+    sayings = [" ".join(f"w{rng.randrange(900)}" for _ in range(6)) for _ in range(3000)]
+    docs = []
+    for i in range(200):
+        own = rng.sample(sayings, 100)
+        docs += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own[:-2]))]
+    df = spark.createDataFrame(docs, "id long, text string").repartition(4)
+    links = {(min(r), max(r)) for r in st.candidates(df, 5, 4, 5).collect()}
+    assert links == {(2 * i, 2 * i + 1) for i in range(200)}
+
+
+def test_counters_never_rule_out_a_near_set():
+    rng = np.random.default_rng(1)
+    for n in (1, 5, 250, 260, 2100, 5000):
+        own = np.sort(rng.integers(0, 1 << 62, n, dtype=np.uint64))
+        other = own[: -(-n * 4 // 5)]  # exactly at the threshold, where n allows it
+        apart = np.sort(rng.integers(0, 1 << 62, n, dtype=np.uint64))
+        sets = [own, apart, other]
+        size = np.array([len(s) for s in sets])
+        counts = st.counters(np.concatenate(sets), np.append(0, np.cumsum(size)))
+        assert list(st.may_be_near(size, counts, 4, 5)) == [0, 1, 0]
+
+
 def test_nothing_to_join(spark):
     df = spark.createDataFrame([(None, "a b c"), (1, None)], "doc_id long, text string")
     assert st.similar_groups(df, "doc_id").count() == 0
