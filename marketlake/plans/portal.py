@@ -28,6 +28,7 @@ PORTAL_SOURCE = 11
 MIN_DATES = 20      # common dates with a price change that a match needs
 MIN_EQUAL = 80      # per cent of them with the same change
 MONDAY = "1970-01-05"
+FEW_SERIES = 500_000  # recognised series whose symbols may be sent to every task
 LONG_NAME = 64      # characters beyond which names are compared by their thirds
 #: Split ratios (new shares for old) with their powers of 2, 3 and 5; each also occurs the other way round.
 RATIOS = {(3, 2): (-1, 1, 0), (2, 1): (1, 0, 0), (3, 1): (0, 1, 0), (4, 1): (2, 0, 0), (5, 1): (0, 0, 1), (10, 1): (1, 0, 1)}
@@ -36,8 +37,11 @@ RATIOS = {(3, 2): (-1, 1, 0), (2, 1): (1, 0, 0), (3, 1): (0, 1, 0), (4, 1): (2,
 # ---------------------------------------------------------------- splits
 
 def portal_closes(bars: DataFrame) -> DataFrame:
-    """One row per series and date, the last delivered; dates whose close is not above 0 are left out."""
-    return latest_per_key(bars.select("series_id", "bar_date", "row_seq", *PRICES, "volume"), ["series_id", "bar_date"], "row_seq").where("close > 0")
+    """One row per series and date, the last delivered; dates whose close is not above 0 are left out.
+
+    Bars are dealt out by series once, which also serves all later steps along a series."""
+    rows = bars.select("series_id", "bar_date", "row_seq", *PRICES, "volume").repartition("series_id")
+    return latest_per_key(rows, ["series_id", "bar_date"], "row_seq").where("close > 0")
 
 
 def with_splits(closes: DataFrame) -> DataFrame:
@@ -191,7 +195,7 @@ class PortalLoad:
 def load_portal_histories(series: DataFrame, portal_bars: DataFrame, symbols: DataFrame, bars: DataFrame, audit: Audit) -> PortalLoad:
     """Inserts the bars that each recognised series adds to its symbol, in today's shares; stored bars never change."""
     checkpoint_dir(bars.sparkSession)
-    found = with_splits(portal_closes(portal_bars)).checkpoint()
+    found = with_factor(with_splits(portal_closes(portal_bars))).checkpoint()
     others = bars.where(F.coalesce(F.col("source_id") != PORTAL_SOURCE, F.lit(True))).join(symbols.select("symbol_id"), "symbol_id", "left_semi")
     matches = match_price_histories(found, symbol_closes(others))
     order = F.struct("n_equal", (-F.col("symbol_id")).alias("_s"))
@@ -200,7 +204,8 @@ def load_portal_histories(series: DataFrame, portal_bars: DataFrame, symbols: Da
     def exact(c: str, by: str, over: str) -> Column:
         return F.round(F.col(c).cast("decimal(24,8)") * F.col(by).cast("decimal(8,0)") / F.col(over).cast("decimal(8,0)"), 8).cast("decimal(38,8)").alias(c)
 
-    rows = with_factor(found).join(series.select("series_id").distinct(), "series_id", "left_semi").join(placed, "series_id")
+    listed = placed.join(series.select("series_id").distinct(), "series_id", "left_semi")
+    rows = found.join(F.broadcast(listed) if placed.count() <= FEW_SERIES else listed, "series_id")  # the bars then stay where they are
     rows = rows.select("symbol_id", "bar_date", "row_seq", *[exact(c, "down", "up") for c in PRICES], exact("volume", "up", "down"))
     rows = latest_per_key(rows, ["symbol_id", "bar_date"], "row_seq").withColumns({
         "source_id": F.lit(PORTAL_SOURCE).cast("long"), "file_id": F.lit(0).cast("long"), "open_interest": F.lit(None).cast("decimal(38,8)"),

@@ -137,3 +137,11 @@ def test_series_is_loaded_in_todays_shares(spark):
     assert new[day].close == (traded[0]["close"] / 3).quantize(Decimal("1e-8")) and new[day].volume == 27 and new[day + timedelta(50)].close == traded[50]["close"]
     again = portal.load_portal_histories(*args, res.bars, Audit("other", datetime(2031, 1, 1)))
     assert again.bars.exceptAll(res.bars).count() == 0 and again.bars.count() == 95
+
+
+def test_bars_are_dealt_out_by_series_once(spark):
+    prices = [Decimal(1)] * 5
+    bars = spark.createDataFrame([(1, date(2024, 1, 1), 1, *prices)], "series_id long, bar_date date, row_seq long, " + ", ".join(
+        f"{c} decimal(38,8)" for c in (*portal.PRICES, "volume")))
+    plan = portal.with_factor(portal.with_splits(portal.portal_closes(bars)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
