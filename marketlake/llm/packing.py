@@ -31,7 +31,8 @@ from marketlake.llm.language_model import END, with_ends
 from marketlake.llm.words import words
 
 MERGE = 256
-KNOWN = 2_000_000  # distinct words whose ids a worker keeps
+KNOWN = 600_000  # distinct words at which a worker forgets those it has not met again
+ROWS = 1024  # pieces handed back at once: 8 MB of ids at most
 
 
 class Piece(NamedTuple):
@@ -42,18 +43,30 @@ class Piece(NamedTuple):
 
 
 class WordIds:
-    """Token ids of words, encoded once per distinct word.
+    """Token ids of words, encoded once per distinct word while it is kept.
 
-    For tokenizers that lower-case, drop white space and encode each word by itself."""
+    For tokenizers that lower-case, drop white space and encode each word by itself. Words that come back are
+    kept, so memory does not grow with the many words that occur once."""
 
     def __init__(self, definition: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
-        self.reset()
-
-    def reset(self) -> None:
-        self.keys, self.ids = np.array([END]), np.array([self.end_id], np.uint32)
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.keys, self.ids = np.array([END]), np.array([end_id], np.uint32)
         self.start, self.length = np.array([0]), np.array([1])
+        self.again = np.array([False])  # met in a later slice than the one it was learned from
+
+    def ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places in a row, and where each word's end."""
+        length = self.length[at]
+        ends = np.cumsum(length)
+        return self.ids[np.repeat(self.start[at] - (ends - length), length) + np.arange(ends[-1])], ends
+
+    def forget(self) -> None:
+        """Drops the words not met again since the last time."""
+        kept = np.flatnonzero(self.again | (self.keys == END))
+        self.ids, ends = self.ids_of(kept)
+        self.keys, self.length, self.again = self.keys[kept], self.length[kept], np.zeros(len(kept), bool)
+        self.start = ends - self.length
 
     def learn(self, keys: np.ndarray, texts: list[str]) -> None:
         found = [x.ids for i in range(0, len(texts), 8192) for x in self.tokenizer.encode_batch_fast(texts[i:i + 8192], add_special_tokens=False)]
@@ -61,24 +74,24 @@ class WordIds:
         start = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
         at = np.searchsorted(self.keys, keys)
-        self.keys, self.start, self.length = (np.insert(a, at, b) for a, b in ((self.keys, keys), (self.start, start), (self.length, length)))
+        self.keys, self.start, self.length, self.again = (np.insert(a, at, b) for a, b in (
+            (self.keys, keys), (self.start, start), (self.length, length), (self.again, False)))
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         for w in words(column):
             if len(self.keys) > KNOWN:
-                self.reset()
+                self.forget()
             distinct, first = np.unique(w.hashes, return_index=True)
             at = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
-            new = np.flatnonzero(self.keys[at] != distinct)
+            known = self.keys[at] == distinct
+            self.again[at[known]] = True
+            new = np.flatnonzero(~known)
             if len(new):
                 raw = w.data.tobytes()
                 self.learn(distinct[new], [raw[a:b].decode() for a, b in zip(w.starts[first[new]], w.ends[first[new]], strict=True)])
             _, token, text = with_ends(w)
-            at = np.searchsorted(self.keys, token)
-            length = self.length[at]
-            ends = np.cumsum(length)
-            flat = self.ids[np.repeat(self.start[at] - (ends - length), length) + np.arange(ends[-1])]
+            flat, ends = self.ids_of(np.searchsorted(self.keys, token))
             yield from np.split(flat, ends[np.flatnonzero(np.diff(text))])
 
 
@@ -109,7 +122,7 @@ class Packer:
             else:
                 best = min(self.open, key=lambda w: w[0])
             head, piece = self.cut(piece, best[0])
-            best[1].append(head)
+            best[1].append(head._replace(ids=head.ids.copy()))  # a view would keep the ids of all its neighbours
             best[0] -= len(head.ids)
             if not best[0]:
                 self.open = [w for w in self.open if w is not best]
@@ -150,7 +163,7 @@ def _pack(size: int, windows: int, level: int, pieces_of, keep_ids: bool, last:
             for piece in pieces_of(batch):
                 for sequence in packer.add(piece):
                     put(sequence)
-                if len(rows) >= 4096:
+                if len(rows) >= ROWS:
                     yield flush()
         for sequence in packer.merge():
             put(sequence)

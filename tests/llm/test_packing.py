@@ -7,10 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marketlake.llm.packing import pack
+from marketlake.llm import packing
+from marketlake.llm.packing import Packer, Piece, WordIds, pack
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [None, "", "  \n\t", "Hello World", "it's 12345 CAFÉ x ÀÉ <|endoftext|> don't!! ###", "é" * 500, "word " * 9000,
@@ -47,3 +49,23 @@ def test_every_id_lies_in_one_piece(docs, parts, size, windows):
 
 def test_no_documents(docs):
     assert pack(docs.limit(0), PATH, "doc_id").count() == 0
+
+
+def test_words_that_do_not_come_back_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN", 300)
+    tokenizer, encoded = Tokenizer.from_file(PATH), []
+    known = WordIds(tokenizer.to_str(), 1)
+    learn = known.learn
+    monkeypatch.setattr(known, "learn", lambda keys, texts: (encoded.extend(texts), learn(keys, texts)))
+    for i in range(20):
+        text = "common words " + " ".join(f"once{i}x{j}" for j in range(100))
+        assert next(known.texts(pa.array([text]))).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert len(known.keys) <= 300 + 102
+    assert encoded.count("common") == 1 and len(encoded) == 20 * 100 + 2
+
+
+def test_open_sequences_hold_only_their_own_ids():
+    packer, ids = Packer(64, 4), np.arange(1000, dtype=np.uint32)
+    assert not list(packer.add(Piece(0, 0, ids[10:20], 10)))
+    held = packer.open[0][1][0].ids
+    assert held.tolist() == list(range(10, 20)) and not np.shares_memory(held, ids)
